@@ -53,6 +53,10 @@ GROUP BY 1, 2
 """
 
 
+CUSTOMER_DAY_SUMMARY_ALL_DAYS_SQL = CUSTOMER_DAY_SUMMARY_SQL.replace(
+    "FROM valid WHERE created_at < TIMESTAMP '2025-10-01 00:00:00'", "FROM valid")
+
+
 def customer_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct days with a transaction per customer before the cutoff."""
     return txo.active_days(load(spark, data_dir, "point_txns"), AS_OF)
