@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 DIALECT = {"sep": ";", "quote": '"', "escape": '"', "header": "true", "encoding": "UTF-8"}
 
 
+#: Stands for NULL when reading, so that only an unquoted empty field is NULL
+#: and a quoted empty field stays an empty string.
+NULL_MARK = "\u0000"
+
+
 def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export with the declared schema, failing on malformed records.
 
@@ -24,6 +29,8 @@ def load_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("enforceSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", NULL_MARK)
+            .option("emptyValue", "")
             .schema(schema)
             .csv(path))
 

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
@@ -57,16 +58,18 @@ def clear_partitions(spark: SparkSession, path: str, schema, dates: list[dt.date
         return
     name = f"pulsekit_clear_{uuid.uuid4().hex[:10]}"
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data_cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != partition_col)
+    data_fields = [f for f in schema.fields if f.name != partition_col]
+    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(f"{name}_none")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({partition_col}) "
               f"LOCATION '{path}'")
     try:
         spark.sql(f"MSCK REPAIR TABLE {name}")
         for day in dates:
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
-                      f"SELECT {data_cols} FROM {name} WHERE false")
+                      f"SELECT * FROM {name}_none")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_none")
 
 
 def ledger_path(path: str) -> str:
