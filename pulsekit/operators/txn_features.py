@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.joins import broadcast_if_small
 from pulsekit.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, elapsed_micros, in_window, midnight,
-    window_start)
+    MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, elapsed_micros, in_window)
 from pulsekit.operators.transactions import active_days, customer_days, valid_transactions
 
 
@@ -57,11 +56,27 @@ def _sum0(cond: F.Column, value: F.Column) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, value)), F.lit(0))
 
 
-def feature_aggregates(as_of: dt.date | str) -> list[F.Column]:
-    """The aggregate expressions over customer-day rows, one per feature input."""
-    as_of = as_date(as_of)
-    win = {w: in_window("day", as_of, n) for w, n in WINDOWS.items()}
-    d28 = F.lit(window_start(as_of, 28))
+def _cutoff(as_of) -> F.Column:
+    """The cutoff as a date column: a literal, or a column of cutoffs."""
+    return as_of if isinstance(as_of, F.Column) else F.lit(as_date(as_of))
+
+
+def _since(as_of, days: int | None) -> F.Column:
+    """Whether ``day`` lies in the ``days``-day window before the cutoff."""
+    if days is None:
+        return F.lit(True)
+    if isinstance(as_of, F.Column):
+        return F.col("day") >= F.date_sub(as_of, days)
+    return in_window("day", as_of, days)
+
+
+def feature_aggregates(as_of) -> list[F.Column]:
+    """The aggregate expressions over customer-day rows, one per feature input.
+
+    ``as_of`` is a cutoff date or a column holding each row's cutoff.
+    """
+    win = {w: _since(as_of, n) for w, n in WINDOWS.items()}
+    in_d28 = win["d28"]
     aggs = [F.min("first_at").alias("_first_at"),
             F.min("day").alias("_first_day"),
             F.max("day").alias("_last_day")]
@@ -76,9 +91,9 @@ def feature_aggregates(as_of: dt.date | str) -> list[F.Column]:
         ]
     aggs += [F.sum(f"txns_{p}").alias(f"txns_{p}") for p in DAYPARTS]
     aggs += [
-        F.max(F.when(F.col("day") < d28, F.col("day"))).alias("_before_d28"),
-        F.min(F.when(F.col("day") >= d28, F.col("day"))).alias("_first_d28"),
-        F.max(F.when(F.col("day") >= d28, F.col("day"))).alias("_last_d28"),
+        F.max(F.when(~in_d28, F.col("day"))).alias("_before_d28"),
+        F.min(F.when(in_d28, F.col("day"))).alias("_first_d28"),
+        F.max(F.when(in_d28, F.col("day"))).alias("_last_d28"),
     ]
     return aggs
 
@@ -87,10 +102,9 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def feature_columns(as_of: dt.date | str) -> list[F.Column]:
+def feature_columns(as_of) -> list[F.Column]:
     """Final feature columns computed from :func:`feature_aggregates`."""
-    as_of = as_date(as_of)
-    anchor = midnight(as_of - dt.timedelta(days=1))
+    anchor = F.date_sub(_cutoff(as_of), 1).cast("timestamp_ntz")
     cols = [(elapsed_micros(anchor, F.col("_first_at")) / F.lit(float(MICROS_PER_DAY))).alias("age_days")]
     for kind in ("active_days", "txns", "balance", "earned", "spent"):
         cols += [F.col(f"{kind}_{w}") for w in WINDOWS]
@@ -210,3 +224,41 @@ def transaction_features(tx: DataFrame, lines: DataFrame, products: DataFrame, a
     shares = product_shares(tx, lines, products, as_of, rules)
     return (base.join(shares, "customer_id", "left")
             .select(F.lit(as_of - dt.timedelta(days=1)).alias("ref_date"), "*"))
+
+
+def _product_days(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
+                  rules: tuple[ProductRule, ...]) -> DataFrame:
+    """Joined product rows and rule matches per (customer_id, day)."""
+    txns = valid_transactions(tx, as_of)
+    catalogue = broadcast_if_small(products.select("product_id", "name", "category"))
+    joined = (txns.join(lines.select("txn_id", "product_id"), "txn_id", "left")
+              .join(catalogue, "product_id", "left"))
+    return (joined.groupBy("customer_id", F.to_date("created_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.count(F.when(F.col(r.field) == F.lit(r.value), 1)).alias(f"_n_{r.name}") for r in rules]))
+
+
+def transaction_features_series(tx: DataFrame, lines: DataFrame, products: DataFrame,
+                                cutoffs: list, rules: tuple[ProductRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """:func:`transaction_features` for many cutoffs in one job.
+
+    The input is scanned and de-duplicated once, up to the last cutoff, and
+    reduced to customer-days with their product matches.  Each customer-day
+    then joins every later cutoff (at most ``len(cutoffs)`` copies of a row
+    that is already bounded by customers x days) and one aggregate per
+    (customer, cutoff) yields all feature rows.  Equal to the union of the
+    single-cutoff tables.
+    """
+    cutoffs = sorted({as_date(c) for c in cutoffs})
+    last = cutoffs[-1]
+    days = customer_days(tx, last)
+    prods = _product_days(tx, lines, products, last, rules)
+    merged = days.join(prods, ["customer_id", "day"], "left")
+    cutoff = F.col("cutoff")
+    later = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c > F.col("day"))
+    exploded = merged.withColumn("cutoff", F.explode(later))
+    share_aggs = [F.sum("_rows").alias("_rows")] + [F.sum(f"_n_{r.name}").alias(f"_n_{r.name}") for r in rules]
+    return (exploded.groupBy("customer_id", "cutoff")
+            .agg(*feature_aggregates(cutoff), *share_aggs)
+            .select(F.date_sub(cutoff, 1).alias("ref_date"), "customer_id", *feature_columns(cutoff),
+                    *[_ratio(F.col(f"_n_{r.name}"), F.col("_rows")).alias(f"share_{r.name}") for r in rules]))

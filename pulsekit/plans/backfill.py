@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pulsekit.functions.time import as_date, date_range
 from pulsekit.operators.lifecycle import lifecycle_history
 from pulsekit.operators.transactions import usable
-from pulsekit.operators.txn_features import DEFAULT_RULES, transaction_features
+from pulsekit.operators.txn_features import DEFAULT_RULES, transaction_features_series
 from pulsekit.schemas import HISTORY
 from pulsekit.sources.partitioned import (
     clear_partitions, committed_dates, read_watermark, record_dates, store_watermark,
@@ -104,17 +104,15 @@ def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: Dat
                                   resume: bool = False, rules=DEFAULT_RULES) -> list[dt.date]:
     """Write the transaction feature table for each cutoff, partitioned by ref date.
 
-    Cutoffs already recorded are skipped with ``resume``; a rerun of some
-    cutoffs replaces only their dates.  Each cutoff is one job whose scan is
-    pruned to rows before it.  Returns the ref dates written.
+    All pending cutoffs are computed in one job; with ``resume`` the cutoffs
+    already recorded in the ledger are skipped, and a rerun of some cutoffs
+    replaces only their dates.  Returns the ref dates written.
     """
     done = committed_dates(spark, path) if resume else set()
-    written = []
-    for cutoff in sorted(as_date(c) for c in cutoffs):
-        ref = cutoff - dt.timedelta(days=1)
-        if ref in done:
-            continue
-        write_partitions(transaction_features(tx, lines, products, cutoff, rules), path)
-        record_dates(spark, path, [ref])
-        written.append(ref)
-    return written
+    pending = [c for c in sorted({as_date(c) for c in cutoffs}) if c - dt.timedelta(days=1) not in done]
+    if not pending:
+        return []
+    write_partitions(transaction_features_series(tx, lines, products, pending, rules), path)
+    refs = [c - dt.timedelta(days=1) for c in pending]
+    record_dates(spark, path, refs)
+    return refs

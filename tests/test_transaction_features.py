@@ -98,3 +98,17 @@ def test_rolling_active_users_example(spark):
     assert rows == [(1, 1), (2, 2), (1, 2)]
     sticky = [r["stickiness"] for r in act.daily_stickiness(tx).collect()]
     assert sticky == [1.0, 0.5, 1.0]
+
+
+def test_series_equals_single_cutoff_tables(spark):
+    rows = [(i, f"c{i % 5}", f"2025-{6 + i % 4:02d}-{1 + (i * 7) % 28:02d} {(i * 5) % 24:02d}:00:00",
+             (i * 13) % 90 - 30) for i in range(1, 90)]
+    tx = make_tx(spark, rows)
+    lines = make_table(spark, "txn_products", [(i, i, 10 + i % 3, 1) for i in range(1, 90, 2)])
+    products = make_table(spark, "products", [(10, "Chat Ping", None, "game"), (11, "Roll Call", None, "x")])
+    cutoffs = [dt.date(2025, 7, 1), dt.date(2025, 8, 1), dt.date(2025, 8, 15), dt.date(2025, 10, 1)]
+    series = tf.transaction_features_series(tx, lines, products, cutoffs)
+    for c in cutoffs:
+        one = tf.transaction_features(tx, lines, products, c)
+        part = series.where(series.ref_date == c - dt.timedelta(days=1)).select(one.columns)
+        assert one.exceptAll(part).count() == 0 and part.exceptAll(one).count() == 0, c
