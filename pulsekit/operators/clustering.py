@@ -24,15 +24,18 @@ def _squared_distance(cols: tuple[str, ...], centre) -> F.Column:
 
 def fit_centres(df: DataFrame, cols: tuple[str, ...], k: int = 5, seed: int = 42,
                 max_iter: int = 1000, n_init: int = 3, key: str = "customer_id",
-                partitions: int = 8) -> list[tuple[float, ...]]:
+                partitions: int | None = None) -> list[tuple[float, ...]]:
     """Centres of the best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...).
 
     Rows are hash-partitioned on ``key`` and sorted within partitions first, so
     a fit does not depend on how the input happened to be split.  Fits run
     until no centre moves (``tol = 0``) or ``max_iter`` rounds.  Centres that
     own no row are dropped, so fewer than ``k`` distinct points give fewer
-    centres.  Returns an empty list for empty input.
+    centres.  Returns an empty list for empty input.  ``partitions`` defaults
+    to the session's shuffle partitions.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     assembled = (VectorAssembler(inputCols=list(cols), outputCol="_features")
                  .transform(df.select(key, *cols))
                  .repartition(partitions, key).sortWithinPartitions(key)

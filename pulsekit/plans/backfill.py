@@ -39,6 +39,19 @@ def _contiguous_runs(dates: list[dt.date]) -> list[list[dt.date]]:
     return runs
 
 
+#: Target rows per file of a history date.
+ROWS_PER_FILE = 2_000_000
+
+
+def files_per_date(tx: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files (and write tasks) per history date: one date holds every customer.
+
+    Sized from a sketch of the distinct customers, one cheap aggregate.
+    """
+    customers = usable(tx).agg(F.approx_count_distinct("customer_id").alias("n")).first()["n"] or 0
+    return max(1, -(-customers // rows_per_file))
+
+
 def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: str,
                        resume: bool = False, chunk_days: int | None = None) -> list[dt.date]:
     """Write the lifecycle snapshots for cutoffs ``start..stop`` to ``path``.
@@ -55,9 +68,10 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
         done = committed_dates(spark, path)
         cutoffs = [d for d in cutoffs if d - dt.timedelta(days=1) not in done]
     written: list[dt.date] = []
+    files = files_per_date(tx)
     for run in _contiguous_runs(cutoffs):
         for chunk in _chunks(run, chunk_days):
-            write_partitions(lifecycle_history(tx, chunk[0], chunk[-1]), path)
+            write_partitions(lifecycle_history(tx, chunk[0], chunk[-1]), path, files_per_partition=files)
             ref_dates = [d - dt.timedelta(days=1) for d in chunk]
             # A snapshot is empty exactly when nobody had a valid row before
             # its cutoff; such dates would otherwise keep older rows.
@@ -112,7 +126,8 @@ def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: Dat
     pending = [c for c in sorted({as_date(c) for c in cutoffs}) if c - dt.timedelta(days=1) not in done]
     if not pending:
         return []
-    write_partitions(transaction_features_series(tx, lines, products, pending, rules), path)
+    write_partitions(transaction_features_series(tx, lines, products, pending, rules), path,
+                     files_per_partition=files_per_date(tx))
     refs = [c - dt.timedelta(days=1) for c in pending]
     record_dates(spark, path, refs)
     return refs

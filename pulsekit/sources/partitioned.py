@@ -30,16 +30,21 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str = "ref_date",
-                     files_per_partition: int = 1, max_records_per_file: int = 5_000_000) -> None:
+                     files_per_partition: int | None = None,
+                     max_records_per_file: int = 5_000_000) -> None:
     """Replace the partitions of ``path`` present in ``df``; leave the others.
 
-    Rows are first grouped by partition value (spread over
-    ``files_per_partition`` tasks by a hash of the row's other key), so each
-    date is written as a few large files rather than one file per task.
+    With ``files_per_partition`` the rows are first grouped by partition value
+    and spread over that many tasks per value (by a hash of the other
+    columns), so a table of many dates is written as a few large files per
+    date rather than one small file per task and date.  Without it the rows
+    keep their distribution, which suits a write of a single date.
     """
-    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), F.lit(files_per_partition))
-    (df.repartition(partition_col, salt)
-     .write.mode("overwrite")
+    out = df
+    if files_per_partition:
+        salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != partition_col]), F.lit(files_per_partition))
+        out = df.repartition(partition_col, salt)
+    (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col)
