@@ -85,3 +85,16 @@ def month_starts(start: dt.date | str, stop: dt.date | str) -> list[dt.date]:
         out.append(day)
         day = (day + dt.timedelta(days=32)).replace(day=1)
     return out
+
+
+def date_spine(spark, start: dt.date | str, stop: dt.date | str):
+    """``as_of, ref_date``: one row per cutoff from ``start`` to ``stop`` inclusive.
+
+    ``ref_date`` is the day each cutoff describes (``as_of - 1``).  Empty when
+    ``start`` is after ``stop``.
+    """
+    start, stop = as_date(start), as_date(stop)
+    n = max(0, (stop - start).days + 1)
+    return (spark.range(n)
+            .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("as_of"))
+            .select("as_of", F.date_sub("as_of", 1).alias("ref_date")))

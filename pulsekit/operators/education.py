@@ -14,14 +14,16 @@ from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_mic
 MAX_PIVOT_COURSES = 1000
 
 
-def episodes_completed(completions: DataFrame, as_of) -> DataFrame:
+def episodes_completed(completions: DataFrame, as_of, distinct_episodes: bool = False) -> DataFrame:
     """``user_id, course, done``: completion rows with an episode before ``as_of``.
 
-    Rewatches and repeated rows all count; a pair whose rows all lack an
-    episode has ``done = 0``.
+    Rewatches and repeated rows all count, so progress can pass 1; with
+    ``distinct_episodes`` each episode counts once.  A pair whose rows all
+    lack an episode has ``done = 0``.
     """
+    done = F.count_distinct("episode") if distinct_episodes else F.count("episode")
     return (completions.where(before("created_at", as_of))
-            .groupBy("user_id", "course").agg(F.count("episode").alias("done")))
+            .groupBy("user_id", "course").agg(done.alias("done")))
 
 
 def course_lengths(episodes: DataFrame) -> DataFrame:
@@ -29,14 +31,15 @@ def course_lengths(episodes: DataFrame) -> DataFrame:
     return episodes.groupBy("course").agg(F.count("title").alias("total"))
 
 
-def course_progress(completions: DataFrame, episodes: DataFrame, as_of) -> DataFrame:
+def course_progress(completions: DataFrame, episodes: DataFrame, as_of,
+                    distinct_episodes: bool = False) -> DataFrame:
     """``user_id, course, progress = done / total``; NULL for an unknown or empty course.
 
     Repeats can push progress above 1.  The per-course lengths are broadcast
     after a size check.
     """
     lengths = broadcast_if_small(course_lengths(episodes))
-    return (episodes_completed(completions, as_of).join(lengths, "course", "left")
+    return (episodes_completed(completions, as_of, distinct_episodes).join(lengths, "course", "left")
             .select("user_id", "course",
                     F.try_divide(F.col("done").cast("double"), F.col("total").cast("double"))
                     .alias("progress")))

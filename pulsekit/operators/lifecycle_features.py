@@ -57,6 +57,7 @@ def peer_frequency_ratio(history: DataFrame, as_of) -> DataFrame:
     table has one row per state label, a handful of rows, and is broadcast.
     """
     now = current_state(history, as_of)
+    # One row per state label (a handful), so the broadcast is bounded.
     peers = peer_frequency(history, as_of).where(F.col("state").isNotNull())
     joined = now.join(F.broadcast(peers), "state", "left")
     return joined.select(
@@ -64,17 +65,30 @@ def peer_frequency_ratio(history: DataFrame, as_of) -> DataFrame:
         F.try_divide(F.col("frequency").cast("double"), F.col("peer_frequency")).alias("peer_ratio"))
 
 
-def lifecycle_features(history: DataFrame, as_of) -> DataFrame:
-    """One row per customer in the snapshot dated ``as_of - 1``: 14 columns."""
+def lifecycle_features(history: DataFrame, as_of, current: DataFrame | None = None) -> DataFrame:
+    """One row per customer in the snapshot dated ``as_of - 1``: 14 columns.
+
+    The current and lagged state and the state shares come from a single
+    aggregate per customer over the history (already partitioned by customer
+    when it comes from the history job).  Peer means need the current
+    snapshot only; pass it as ``current`` when it is cheaper to get than a
+    second pass over ``history`` (any frame holding that date's rows).
+    """
     as_of = as_date(as_of)
-    now = current_state(history, as_of)
-    lag = lagged_state(history, as_of)
-    shares = state_shares(history, as_of)
-    peers = peer_frequency_ratio(history, as_of)
-    return (now.join(lag, "customer_id", "left")
-            .join(shares, "customer_id", "left")
-            .join(peers, "customer_id", "left")
-            .select(F.lit(as_of - dt.timedelta(days=1)).alias("ref_date"),
+    now_day = as_of - dt.timedelta(days=1)
+    lag_day = as_of - dt.timedelta(days=29)
+    day = F.col("ref_date")
+    per = (history.where(day < F.lit(as_of)).groupBy("customer_id")
+           .agg(F.max(F.when(day == F.lit(now_day), F.struct("frequency", "state"))).alias("_now"),
+                F.max(F.when(day == F.lit(lag_day), F.struct("state"))).alias("_lag"),
+                *_share_aggs()))
+    rows = per.where(F.col("_now").isNotNull()).select(
+        "customer_id", F.col("_now.frequency").alias("frequency"), F.col("_now.state").alias("state"),
+        F.col("_lag.state").alias("state_d28"), *[f"share_{name}" for name, _ in STATE_SHARES])
+    peers = peer_frequency(history if current is None else current, as_of).where(F.col("state").isNotNull())
+    return (rows.join(F.broadcast(peers), "state", "left")
+            .select(F.lit(now_day).alias("ref_date"),
                     "customer_id", "frequency", "state", "state_d28",
                     *[f"share_{name}" for name, _ in STATE_SHARES],
-                    "peer_frequency", "peer_ratio"))
+                    "peer_frequency",
+                    F.try_divide(F.col("frequency").cast("double"), F.col("peer_frequency")).alias("peer_ratio")))

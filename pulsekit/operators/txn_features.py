@@ -172,9 +172,17 @@ def daypart_shares(tx: DataFrame, as_of) -> DataFrame:
     return _pick(tx, as_of, [f"share_{p}" for p in DAYPARTS])
 
 
-def activation_ratio(tx: DataFrame, as_of) -> DataFrame:
-    """``txns_d28 / 28``: counts transactions, not days, so it may exceed 1."""
-    return _pick(tx, as_of, ["activation_ratio"])
+def activation_ratio(tx: DataFrame, as_of, basis: str = "transactions") -> DataFrame:
+    """``txns_d28 / 28``: counts transactions, not days, so it may exceed 1.
+
+    With ``basis="active_days"`` it is the share of the 28 days with activity.
+    """
+    if basis == "transactions":
+        return _pick(tx, as_of, ["activation_ratio"])
+    if basis == "active_days":
+        return _pick(tx, as_of, ["active_days_d28"]).select(
+            "customer_id", (F.col("active_days_d28") / F.lit(28.0)).alias("activation_ratio"))
+    raise ValueError(f"unknown basis {basis!r}")
 
 
 def mean_activation_gap(tx: DataFrame, as_of) -> DataFrame:

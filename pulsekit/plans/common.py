@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.operators.lifecycle import lifecycle_history, lifecycle_snapshot
 from pulsekit.sources.tables import table
 
 #: Cutoff of the point-in-time reports (exclusive): results describe 2025-09-30.
@@ -30,3 +30,21 @@ def history_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP
     history while computing less.
     """
     return lifecycle_history(load(spark, data_dir, "point_txns"), HISTORY_START, min(stop, HISTORY_STOP))
+
+
+def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date]) -> DataFrame:
+    """The history rows of the given dates only, without building the rest.
+
+    Each snapshot is computed for its own cutoff (``ref_date + 1``); dates
+    whose cutoff lies outside the history range have no rows, as in the
+    stored history.
+    """
+    tx = load(spark, data_dir, "point_txns")
+    parts = [lifecycle_snapshot(tx, r + dt.timedelta(days=1)) for r in sorted(set(ref_dates))
+             if HISTORY_START <= r + dt.timedelta(days=1) <= HISTORY_STOP]
+    if not parts:
+        return lifecycle_history(tx, HISTORY_STOP, HISTORY_START)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

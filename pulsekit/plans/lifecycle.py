@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsekit.operators import lifecycle as lc
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.backfill import backfill_lifecycle
-from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, history_for, load
+from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, history_for, history_on, load
 from pulsekit.plans.segments import _SEGMENT_CASE_SQL
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
@@ -50,8 +50,11 @@ def lifecycle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per non-churned state on the latest history date."""
-    return lc.state_report(history_for(spark, data_dir))
+    """Customers per non-churned state on the latest history date.
+
+    The latest stored date is the last cutoff's, so only that snapshot is built.
+    """
+    return lc.state_report(history_on(spark, data_dir, [HISTORY_STOP - dt.timedelta(days=1)]))
 
 
 def lifecycle_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves from the state 28 days earlier to the current state."""
-    return lc.state_transitions(history_for(spark, data_dir, AS_OF), AS_OF)
+    days = [AS_OF - dt.timedelta(days=1), AS_OF - dt.timedelta(days=29)]
+    return lc.state_transitions(history_on(spark, data_dir, days), AS_OF)
 
 
 def snapshot_sql(cutoffs_sql: str) -> str:

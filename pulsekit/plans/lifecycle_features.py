@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.functions.rules import STATE_SHARES
 from pulsekit.operators import lifecycle_features as lf
-from pulsekit.plans.common import AS_OF, history_for
+from pulsekit.plans.common import AS_OF, history_for, history_on
 from pulsekit.plans.lifecycle import HISTORY_SQL
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
@@ -16,14 +18,18 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_for(spark, data_dir, AS_OF)
 
 
+def _today(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_on(spark, data_dir, [AS_OF - dt.timedelta(days=1)])
+
+
 def current_lifecycle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored state and 28-day frequency on the day before the cutoff."""
-    return lf.current_state(_history(spark, data_dir), AS_OF)
+    return lf.current_state(_today(spark, data_dir), AS_OF)
 
 
 def lagged_lifecycle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored state 29 days before the cutoff."""
-    return lf.lagged_state(_history(spark, data_dir), AS_OF)
+    return lf.lagged_state(history_on(spark, data_dir, [AS_OF - dt.timedelta(days=29)]), AS_OF)
 
 
 def lifecycle_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +44,18 @@ def population_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 28-day frequency per current state."""
-    return lf.peer_frequency(_history(spark, data_dir), AS_OF)
+    return lf.peer_frequency(_today(spark, data_dir), AS_OF)
 
 
 def peer_frequency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own 28-day frequency over the mean of the same state."""
-    return lf.peer_frequency_ratio(_history(spark, data_dir), AS_OF)
+    return lf.peer_frequency_ratio(_today(spark, data_dir), AS_OF)
 
 
 def lifecycle_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle feature row per customer, written keyed by date and read back."""
     path = fresh_path(spark, "lifecycle_features")
-    features = lf.lifecycle_features(_history(spark, data_dir), AS_OF)
+    features = lf.lifecycle_features(_history(spark, data_dir), AS_OF, current=_today(spark, data_dir))
     write_partitions(features, path)
     return spark.read.parquet(path).select(*features.columns)
 

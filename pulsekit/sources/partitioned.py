@@ -77,6 +77,21 @@ def clear_partitions(spark: SparkSession, path: str, schema, dates: list[dt.date
         spark.catalog.dropTempView(f"{name}_none")
 
 
+def write_snapshots(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
+                    dates: list[dt.date] | None = None, files_per_partition: int | None = None) -> None:
+    """Store dated snapshots: replace the dates in ``df``, keep all others.
+
+    ``dates`` lists every date the caller recomputed; those among them with
+    no rows in ``df`` are cleared, so a date that became empty does not keep
+    its old rows.  Listing the dates costs one pass over ``df``'s dates only
+    when ``dates`` is given.
+    """
+    write_partitions(df, path, files_per_partition=files_per_partition)
+    if dates:
+        present = {r["ref_date"] for r in df.select("ref_date").distinct().collect()}
+        clear_partitions(spark, path, schema, [d for d in dates if d not in present])
+
+
 def ledger_path(path: str) -> str:
     return f"{path.rstrip('/')}/_ledger"
 

@@ -111,3 +111,10 @@ def test_delimited_record_with_separator_blank_line_and_quotes(spark):
     assert len(rows) == 2
     assert rows[0]["description"] == 'one; two\n\nsaid "hi"' and rows[0]["title"] == "Título ✓"
     assert rows[1]["title"] == " spaced " and rows[1]["description"] == "" and rows[1]["year"] is None
+
+
+def test_distinct_episodes_caps_rewatches(spark, course_tables):
+    episodes, completions = course_tables[:2]
+    got = {(r["user_id"], r["course"]): r["progress"]
+           for r in ed.course_progress(completions, episodes, D, distinct_episodes=True).collect()}
+    assert got[("u1", "z")] == 1.0

@@ -95,3 +95,21 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     st.ingest_stream(st.point_stream(spark, f"{landing}/*"), clean, quarantine, ckpt).awaitTermination()
     expect, _ = split_clean(raw)
     assert _same(spark.read.parquet(clean).drop("batch_id"), expect)
+
+
+def test_date_spine_and_snapshot_writes(spark):
+    from pulsekit.functions.time import date_spine
+    from pulsekit.schemas import HISTORY
+    from pulsekit.sources.partitioned import write_snapshots
+    spine = [tuple(r) for r in date_spine(spark, "2025-01-30", "2025-02-02").collect()]
+    assert spine[0] == (dt.date(2025, 1, 30), dt.date(2025, 1, 29)) and len(spine) == 4
+    assert date_spine(spark, "2025-02-02", "2025-01-30").count() == 0
+    path = f"{_scratch()}/h"
+    tx = make_tx(spark, ROWS)
+    write_snapshots(spark, lifecycle_history(tx, "2025-09-01", "2025-09-03"), path, HISTORY)
+    write_snapshots(spark, lifecycle_history(tx, "2025-09-02", "2025-09-02"), path, HISTORY)
+    assert spark.read.parquet(path).select("ref_date").distinct().count() == 3
+    empty = lifecycle_history(tx, "2025-09-02", "2025-09-02").limit(0)
+    write_snapshots(spark, empty, path, HISTORY, dates=[dt.date(2025, 9, 1)])
+    dates = {r["ref_date"] for r in spark.read.parquet(path).select("ref_date").distinct().collect()}
+    assert dates == {dt.date(2025, 8, 31), dt.date(2025, 9, 2)}

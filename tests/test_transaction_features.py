@@ -112,3 +112,9 @@ def test_series_equals_single_cutoff_tables(spark):
         one = tf.transaction_features(tx, lines, products, c)
         part = series.where(series.ref_date == c - dt.timedelta(days=1)).select(one.columns)
         assert one.exceptAll(part).count() == 0 and part.exceptAll(one).count() == 0, c
+
+
+def test_activation_ratio_on_active_days(spark):
+    tx = make_tx(spark, WORKED)
+    got = {r["customer_id"]: r["activation_ratio"] for r in tf.activation_ratio(tx, D, basis="active_days").collect()}
+    assert got["a"] == pytest.approx(2 / 28) and got["b"] == pytest.approx(1 / 28)
