@@ -27,19 +27,31 @@ def daily_active_users(tx: DataFrame) -> DataFrame:
 
 
 def _covered_dates(days: DataFrame, key: str, window_days: int) -> DataFrame:
-    """Expand each (key, day) into the dates it covers for that key."""
+    """Expand each (key, day) into the dates it covers for that key, keeping ``day``."""
     nxt = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
     last = F.least(F.date_add("day", window_days - 1), F.date_sub(nxt, 1))
     return (days.withColumn("cover_end", last)
-            .select(key, F.explode(F.sequence("day", "cover_end")).alias("ref_date")))
+            .select(key, "day", F.explode(F.sequence("day", "cover_end")).alias("ref_date")))
 
 
-def _days_with_activity(days: DataFrame, window_days: int) -> DataFrame:
-    """Distinct active dates in the window ending on each active date."""
-    active = days.select("day").distinct()
-    return (active.select(F.explode(F.sequence(
-                "day", F.date_add("day", window_days - 1))).alias("ref_date"))
-            .groupBy("ref_date").agg(F.count(F.lit(1)).alias("days_with_activity")))
+def _rolling(tx: DataFrame, window_days: int) -> DataFrame:
+    """``ref_date, dau, mau, days_with_activity`` for every active date, from one scan.
+
+    One aggregate over the cover rows gives, per date, ``mau`` (all cover
+    rows) and ``dau`` (cover rows that start on that date).  The active dates
+    in each window are then a range-window sum over that per-date table,
+    whose size is bounded by the number of calendar days, not by the data.
+    """
+    per_date = (_covered_dates(active_days(tx), "customer_id", window_days)
+                .groupBy("ref_date")
+                .agg(F.count(F.lit(1)).alias("mau"),
+                     F.count(F.when(F.col("ref_date") == F.col("day"), 1)).alias("dau")))
+    day_no = F.datediff("ref_date", F.lit("1970-01-01").cast("date"))
+    window = Window.orderBy(day_no).rangeBetween(-(window_days - 1), 0)
+    return (per_date.withColumn("days_with_activity",
+                                F.sum(F.when(F.col("dau") > 0, 1).otherwise(0)).over(window).cast("long"))
+            .where(F.col("dau") > 0)
+            .select("ref_date", "dau", "mau", "days_with_activity"))
 
 
 def rolling_active_users(tx: DataFrame, window_days: int = 28) -> DataFrame:
@@ -48,22 +60,12 @@ def rolling_active_users(tx: DataFrame, window_days: int = 28) -> DataFrame:
     ``mau`` counts distinct customers active on ``[d - window_days + 1, d]``;
     ``days_with_activity`` counts the active dates in that range.
     """
-    days = active_days(tx)
-    mau = (_covered_dates(days, "customer_id", window_days)
-           .groupBy("ref_date").agg(F.count(F.lit(1)).alias("mau")))
-    dwa = _days_with_activity(days, window_days)
-    active = days.select(F.col("day").alias("ref_date")).distinct()
-    return (active.join(mau, "ref_date").join(dwa, "ref_date")
-            .select("ref_date", "mau", "days_with_activity").orderBy("ref_date"))
+    return _rolling(tx, window_days).select("ref_date", "mau", "days_with_activity").orderBy("ref_date")
 
 
 def daily_stickiness(tx: DataFrame, window_days: int = 28) -> DataFrame:
     """``ref_date, dau, mau, stickiness = dau / mau`` for every date with activity."""
-    days = active_days(tx)
-    dau = days.groupBy(F.col("day").alias("ref_date")).agg(F.count(F.lit(1)).alias("dau"))
-    mau = (_covered_dates(days, "customer_id", window_days)
-           .groupBy("ref_date").agg(F.count(F.lit(1)).alias("mau")))
-    return (dau.join(mau, "ref_date")
+    return (_rolling(tx, window_days)
             .select("ref_date", "dau", "mau",
                     (F.col("dau") / F.col("mau")).cast("double").alias("stickiness"))
             .orderBy("ref_date"))
@@ -92,17 +94,16 @@ def approx_rolling_active_users(tx: DataFrame, window_days: int = 28,
 
     Each day's sketch is sent to the ``window_days`` dates whose window holds
     it and merged there; the data moved is ``window_days`` sketches per day,
-    independent of the number of customers.
+    independent of the number of customers.  A date keeps its row only if it
+    had activity itself.
     """
-    sketches = daily_sketches(tx, lg_k)
-    merged = (sketches.select(
-                  F.explode(F.sequence("day", F.date_add("day", window_days - 1))).alias("ref_date"),
-                  "sketch")
-              .groupBy("ref_date")
-              .agg(F.hll_union_agg("sketch", True).alias("sketch"),
-                   F.count(F.lit(1)).alias("days_with_activity")))
-    active = sketches.select(F.col("day").alias("ref_date"))
-    return (active.join(merged, "ref_date")
-            .select("ref_date", F.hll_sketch_estimate("sketch").alias("mau_approx"),
-                    "days_with_activity")
+    return (daily_sketches(tx, lg_k)
+            .select(F.explode(F.sequence("day", F.date_add("day", window_days - 1))).alias("ref_date"),
+                    "day", "sketch")
+            .groupBy("ref_date")
+            .agg(F.hll_union_agg("sketch", True).alias("sketch"),
+                 F.count(F.lit(1)).alias("days_with_activity"),
+                 F.max(F.col("ref_date") == F.col("day")).alias("_active"))
+            .where("_active")
+            .select("ref_date", F.hll_sketch_estimate("sketch").alias("mau_approx"), "days_with_activity")
             .orderBy("ref_date"))

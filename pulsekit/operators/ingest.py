@@ -132,41 +132,40 @@ def quality_report(tx: DataFrame, lines: DataFrame, products: DataFrame,
                    late_after_hours: int = 24) -> DataFrame:
     """``check, rows``: nine defect counts over the raw exports.
 
-    The column checks come from one aggregate over the transactions; the three
-    referential checks are anti joins on ``txn_id`` and ``product_id``.
+    Each export is scanned once.  Transactions are summarised per ``txn_id``
+    and product lines per ``txn_id`` (with unknown products counted through
+    the size-checked catalogue broadcast); a full outer join of the two,
+    co-partitioned on ``txn_id``, gives every count in one final aggregate.
     Fails when a required column is missing or mistyped.
     """
     tx = check_schema(tx, POINT_TXNS, "point_txns")
     lines = check_schema(lines, TXN_PRODUCTS, "txn_products")
     products = check_schema(products, PRODUCTS, "products")
     late = F.col("ingested_at") > F.col("created_at") + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    ids = tx.select("txn_id").distinct()
-    column_checks = tx.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(F.col("customer_id").isNull(), 1)).alias("null_customer_id"),
-        F.count(F.when(F.col("created_at").isNull(), 1)).alias("null_created_at"),
-        F.count(F.when(F.col("points").isNull(), 1)).alias("null_points"),
-        F.count(F.when(late, 1)).alias("late_rows"),
-    )
-    repeated = tx.agg((F.count(F.lit(1)) - F.count_distinct("txn_id")).alias("rows"))
-    unpivot = column_checks.select(F.expr(
-        "stack(5, 'total_rows', total_rows, 'null_customer_id', null_customer_id, "
-        "'null_created_at', null_created_at, 'null_points', null_points, "
-        "'late_rows', late_rows) AS (check, rows)"))
-    line_ids = lines.select("txn_id", "product_id")
-    catalogue = broadcast_if_small(products.select("product_id"))
-
-    def count_of(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("check"), "rows")
-
-    parts = [
-        unpivot,
-        repeated.select(F.lit("repeated_rows").alias("check"), "rows"),
-        count_of(line_ids.join(ids, "txn_id", "left_anti"), "lines_without_txn"),
-        count_of(line_ids.join(catalogue, "product_id", "left_anti"), "lines_unknown_product"),
-        count_of(ids.join(line_ids.select("txn_id"), "txn_id", "left_anti"), "txns_without_lines"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("check").cast("string"), F.col("rows").cast("long"))
+    per_txn = tx.groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("customer_id").isNull(), 1)).alias("no_customer"),
+        F.count(F.when(F.col("created_at").isNull(), 1)).alias("no_time"),
+        F.count(F.when(F.col("points").isNull(), 1)).alias("no_points"),
+        F.count(F.when(late, 1)).alias("late"))
+    catalogue = broadcast_if_small(products.select("product_id").distinct()
+                                   .withColumn("known", F.lit(True)))
+    per_line = (lines.select("txn_id", "product_id").join(catalogue, "product_id", "left")
+                .groupBy("txn_id").agg(F.count(F.lit(1)).alias("lines"),
+                                       F.count(F.when(F.col("known").isNull(), 1)).alias("unknown")))
+    both = per_txn.join(per_line, "txn_id", "full")
+    has_txn = F.col("n").isNotNull()
+    totals = both.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+        F.coalesce(F.sum("no_customer"), F.lit(0)).alias("null_customer_id"),
+        F.coalesce(F.sum("no_time"), F.lit(0)).alias("null_created_at"),
+        F.coalesce(F.sum("no_points"), F.lit(0)).alias("null_points"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_rows"),
+        F.coalesce(F.sum("late"), F.lit(0)).alias("late_rows"),
+        F.coalesce(F.sum(F.when(~has_txn, F.col("lines"))), F.lit(0)).alias("lines_without_txn"),
+        F.coalesce(F.sum("unknown"), F.lit(0)).alias("lines_unknown_product"),
+        F.count(F.when(has_txn & F.col("lines").isNull(), 1)).alias("txns_without_lines"))
+    checks = ["total_rows", "null_customer_id", "null_created_at", "null_points", "repeated_rows",
+              "late_rows", "lines_without_txn", "lines_unknown_product", "txns_without_lines"]
+    stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in checks)
+    return totals.select(F.expr(f"stack({len(checks)}, {stack}) AS (check, rows)"))

@@ -180,11 +180,16 @@ def lifecycle_history(tx: DataFrame, start: dt.date | str, stop: dt.date | str,
 def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,)) -> DataFrame:
     """``ref_date, state, customers`` on the latest stored date.
 
-    The latest date is taken before any filter; churned and NULL states are
-    then left out.  Ordered by date and state.
+    The latest date is taken before any filter (one global aggregate, a
+    single value); churned and NULL states are then left out.  Filtering on
+    that date as a literal lets a stored history prune to one partition.
+    Ordered by date and state.
     """
-    latest = history.agg(F.max("ref_date").alias("ref_date"))
-    rows = history.join(F.broadcast(latest), "ref_date")
+    latest = history.agg(F.max("ref_date").alias("d")).first()["d"]
+    if latest is None:
+        return history.where(F.lit(False)).groupBy("ref_date", "state").agg(
+            F.count(F.lit(1)).alias("customers"))
+    rows = history.where(F.col("ref_date") == F.lit(latest))
     return (rows.where(F.col("state").isNotNull() & ~F.col("state").isin(*exclude))
             .groupBy("ref_date", "state").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy("ref_date", "state"))
