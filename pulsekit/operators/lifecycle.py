@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.rules import (
-    ZUMBI, LifecycleThresholds, SegmentThresholds, lifecycle_state_expr, segment_expr)
+    STATE_SHARES, ZUMBI, LifecycleThresholds, SegmentThresholds, lifecycle_state_expr, segment_expr)
 from pulsekit.functions.time import as_date, window_start
 from pulsekit.operators.transactions import active_days, customer_days
 from pulsekit.schemas import HISTORY
@@ -177,6 +177,82 @@ def lifecycle_history(tx: DataFrame, start: dt.date | str, stop: dt.date | str,
     return frame.select(*SNAPSHOT_COLUMNS)
 
 
+def state_spans(tx: DataFrame, start, stop,
+                lifecycle: LifecycleThresholds = LifecycleThresholds()) -> DataFrame:
+    """``customer_id, state, span_start, span_end``: runs of one state in the history.
+
+    Covers the ref dates of cutoffs ``start..stop`` like
+    :func:`lifecycle_history`, without one row per customer and date.  Within
+    the dates an active day owns (up to the next active day), the gap to the
+    previous active day is fixed and days-since-last grows by one per day, so
+    the state can change only where days-since-last passes a recency bound or
+    days-since-first passes the new-customer bound.  Cutting each owned
+    interval at those points gives at most five spans per customer-day, and
+    the state of a span is the rule applied at its first date.
+    """
+    start, stop = as_date(start), as_date(stop)
+    lo, hi = start - dt.timedelta(days=1), stop - dt.timedelta(days=1)
+    ordered = Window.partitionBy("customer_id").orderBy("day")
+    days = (active_days(tx, stop).select(
+        "customer_id", "day",
+        F.first("day").over(ordered).alias("first_day"),
+        F.lag("day").over(ordered).alias("previous_day"),
+        F.lead("day").over(ordered).alias("next_day")))
+    own_from = F.greatest(F.col("day"), F.lit(lo))
+    own_to = F.least(F.date_sub("next_day", 1), F.lit(hi))
+    t = lifecycle
+    cuts = F.array(F.date_add("day", t.active_max_days), F.date_add("day", t.drifting_max_days),
+                   F.date_add("day", t.at_risk_max_days), F.date_add("first_day", t.new_max_days))
+    starts = F.array_sort(F.array_union(
+        F.array(own_from), F.filter(cuts, lambda c: (c > own_from) & (c <= own_to))))
+    spans = (days.where(own_from <= own_to)
+             .select("customer_id", "day", "first_day", "previous_day", own_to.alias("own_to"),
+                     F.posexplode(starts).alias("i", "span_start"), starts.alias("_starts"))
+             .withColumn("span_end", F.coalesce(
+                 F.date_sub(F.try_element_at("_starts", F.col("i") + 2), 1), F.col("own_to"))))
+
+    def since(c: str) -> F.Column:
+        return (F.datediff("span_start", c) + 1).cast("int")
+
+    state = lifecycle_state_expr(since("first_day"), since("day"), since("previous_day"), lifecycle)
+    return spans.select("customer_id", state.alias("state"), "span_start", "span_end")
+
+
+def span_state_counts(spans: DataFrame) -> DataFrame:
+    """``ref_date, state, customers`` from :func:`state_spans`, for every date with rows.
+
+    Each span adds one at its start and removes one after its end; a running
+    sum per state over the change dates gives the count, which holds until the
+    next change.  Work is proportional to spans plus the output.
+    """
+    deltas = (spans.select("state", F.explode(F.array(
+                  F.struct(F.col("span_start").alias("at"), F.lit(1).alias("d")),
+                  F.struct(F.date_add("span_end", 1).alias("at"), F.lit(-1).alias("d")))).alias("x"))
+              .groupBy("state", F.col("x.at").alias("at")).agg(F.sum("x.d").alias("d")))
+    by_state = Window.partitionBy("state").orderBy("at")
+    levels = deltas.select(
+        "state", "at",
+        F.sum("d").over(by_state.rowsBetween(Window.unboundedPreceding, 0)).alias("customers"),
+        F.lead("at").over(by_state).alias("next_at"))
+    return (levels.where(F.col("customers") > 0)
+            .select(F.explode(F.sequence("at", F.date_sub("next_at", 1))).alias("ref_date"),
+                    "state", F.col("customers").cast("long").alias("customers")))
+
+
+def span_state_shares(spans: DataFrame, as_of, by: str | None = "customer_id") -> DataFrame:
+    """Share of history rows before ``as_of`` in each state, from spans.
+
+    A span contributes its number of dates before ``as_of``; NULL states count
+    in the denominator only.
+    """
+    end = F.least(F.col("span_end"), F.lit(as_date(as_of) - dt.timedelta(days=1)))
+    length = F.greatest(F.datediff(end, "span_start") + 1, F.lit(0))
+    sized = spans.select("customer_id", "state", length.alias("n")).where("n > 0")
+    aggs = [(F.sum(F.when(F.col("state") == F.lit(label), F.col("n")).otherwise(0)) / F.sum("n"))
+            .cast("double").alias(f"share_{name}") for name, label in STATE_SHARES]
+    return sized.agg(*aggs) if by is None else sized.groupBy(by).agg(*aggs)
+
+
 def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,)) -> DataFrame:
     """``ref_date, state, customers`` on the latest stored date.
 

@@ -65,30 +65,35 @@ def peer_frequency_ratio(history: DataFrame, as_of) -> DataFrame:
         F.try_divide(F.col("frequency").cast("double"), F.col("peer_frequency")).alias("peer_ratio"))
 
 
-def lifecycle_features(history: DataFrame, as_of, current: DataFrame | None = None) -> DataFrame:
-    """One row per customer in the snapshot dated ``as_of - 1``: 14 columns.
+def assemble_features(as_of, today: DataFrame, lagged: DataFrame, shares: DataFrame) -> DataFrame:
+    """The 14 lifecycle feature columns for the customers of ``today``.
 
-    The current and lagged state and the state shares come from a single
-    aggregate per customer over the history (already partitioned by customer
-    when it comes from the history job).  Peer means need the current
-    snapshot only; pass it as ``current`` when it is cheaper to get than a
-    second pass over ``history`` (any frame holding that date's rows).
+    ``today`` holds the snapshot rows dated ``as_of - 1``, ``lagged`` the
+    columns of :func:`lagged_state` and ``shares`` those of
+    :func:`state_shares`.  Each input may come from the stored history or be
+    computed directly; all are keyed by ``customer_id``.
     """
     as_of = as_date(as_of)
-    now_day = as_of - dt.timedelta(days=1)
-    lag_day = as_of - dt.timedelta(days=29)
-    day = F.col("ref_date")
-    per = (history.where(day < F.lit(as_of)).groupBy("customer_id")
-           .agg(F.max(F.when(day == F.lit(now_day), F.struct("frequency", "state"))).alias("_now"),
-                F.max(F.when(day == F.lit(lag_day), F.struct("state"))).alias("_lag"),
-                *_share_aggs()))
-    rows = per.where(F.col("_now").isNotNull()).select(
-        "customer_id", F.col("_now.frequency").alias("frequency"), F.col("_now.state").alias("state"),
-        F.col("_lag.state").alias("state_d28"), *[f"share_{name}" for name, _ in STATE_SHARES])
-    peers = peer_frequency(history if current is None else current, as_of).where(F.col("state").isNotNull())
-    return (rows.join(F.broadcast(peers), "state", "left")
-            .select(F.lit(now_day).alias("ref_date"),
+    now = today.select("customer_id", "frequency", "state")
+    # One row per state label (a handful), so the broadcast is bounded.
+    peers = peer_frequency(today, as_of).where(F.col("state").isNotNull())
+    return (now.join(lagged, "customer_id", "left")
+            .join(shares, "customer_id", "left")
+            .join(F.broadcast(peers), "state", "left")
+            .select(F.lit(as_of - dt.timedelta(days=1)).alias("ref_date"),
                     "customer_id", "frequency", "state", "state_d28",
                     *[f"share_{name}" for name, _ in STATE_SHARES],
                     "peer_frequency",
                     F.try_divide(F.col("frequency").cast("double"), F.col("peer_frequency")).alias("peer_ratio")))
+
+
+def lifecycle_features(history: DataFrame, as_of) -> DataFrame:
+    """One row per customer in the snapshot dated ``as_of - 1``: 14 columns.
+
+    Reads three slices of the history: the current date, the date 28 days
+    earlier (both one partition of a stored history) and all dates before
+    ``as_of`` for the shares.
+    """
+    as_of = as_date(as_of)
+    today = history.where(F.col("ref_date") == F.lit(as_of - dt.timedelta(days=1)))
+    return assemble_features(as_of, today, lagged_state(history, as_of), state_shares(history, as_of))

@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsekit.operators.lifecycle import lifecycle_history, lifecycle_snapshot
+from pulsekit.operators import lifecycle_features as lf
+from pulsekit.operators.lifecycle import (
+    lifecycle_history, lifecycle_snapshot, span_state_shares, state_spans)
 from pulsekit.sources.tables import table
 
 #: Cutoff of the point-in-time reports (exclusive): results describe 2025-09-30.
@@ -48,3 +50,21 @@ def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date]) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def spans_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP) -> DataFrame:
+    """State spans of the history from ``HISTORY_START`` up to cutoff ``stop``."""
+    return state_spans(load(spark, data_dir, "point_txns"), HISTORY_START, min(stop, HISTORY_STOP))
+
+
+def lifecycle_features_at(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
+    """The lifecycle feature rows for ``as_of`` without building the dense history.
+
+    The current and lagged snapshots are computed for their own cutoffs and
+    the shares from state spans; the result equals reading those slices of
+    the stored history.
+    """
+    today = history_on(spark, data_dir, [as_of - dt.timedelta(days=1)])
+    lagged = lf.lagged_state(history_on(spark, data_dir, [as_of - dt.timedelta(days=29)]), as_of)
+    shares = span_state_shares(spans_for(spark, data_dir, as_of), as_of)
+    return lf.assemble_features(as_of, today, lagged, shares)

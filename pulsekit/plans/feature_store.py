@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import education as ed
 from pulsekit.operators import feature_store as fs
-from pulsekit.operators import lifecycle_features as lf
 from pulsekit.operators import txn_features as tf
-from pulsekit.plans.common import AS_OF, history_for, history_on, load
+from pulsekit.plans.common import AS_OF, lifecycle_features_at, load
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
 
@@ -20,8 +17,7 @@ def customer_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = load(spark, data_dir, "point_txns")
     transactions = tf.transaction_features(tx, load(spark, data_dir, "txn_products"),
                                            load(spark, data_dir, "products"), AS_OF)
-    today = history_on(spark, data_dir, [AS_OF - dt.timedelta(days=1)])
-    lifecycle = lf.lifecycle_features(history_for(spark, data_dir, AS_OF), AS_OF, current=today)
+    lifecycle = lifecycle_features_at(spark, data_dir, AS_OF)
     education = ed.education_features(
         load(spark, data_dir, "episode_completions"), load(spark, data_dir, "course_episodes"),
         load(spark, data_dir, "course_catalog"), load(spark, data_dir, "user_rewards"),

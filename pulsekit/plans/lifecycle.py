@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pulsekit.operators import lifecycle as lc
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.backfill import backfill_lifecycle
-from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, history_for, history_on, load
+from pulsekit.plans.common import (
+    AS_OF, HISTORY_START, HISTORY_STOP, history_for, history_on, load, spans_for)
 from pulsekit.plans.segments import _SEGMENT_CASE_SQL
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
@@ -58,8 +59,8 @@ def lifecycle_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per state on every history date."""
-    return lc.daily_counts(history_for(spark, data_dir), "state")
+    """Customers per state on every history date, counted from state spans."""
+    return lc.span_state_counts(spans_for(spark, data_dir))
 
 
 def segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.functions.rules import STATE_SHARES
 from pulsekit.operators import lifecycle_features as lf
-from pulsekit.plans.common import AS_OF, history_for, history_on
+from pulsekit.operators.lifecycle import span_state_shares
+from pulsekit.plans.common import AS_OF, history_on, lifecycle_features_at, spans_for
 from pulsekit.plans.lifecycle import HISTORY_SQL
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_for(spark, data_dir, AS_OF)
-
-
 def _today(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_on(spark, data_dir, [AS_OF - dt.timedelta(days=1)])
 
@@ -33,13 +30,13 @@ def lagged_lifecycle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer, the share of past snapshots in each state."""
-    return lf.state_shares(_history(spark, data_dir), AS_OF)
+    """Per customer, the share of past snapshots in each state (from state spans)."""
+    return span_state_shares(spans_for(spark, data_dir, AS_OF), AS_OF)
 
 
 def population_state_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of all past snapshot rows in each state."""
-    return lf.state_shares(_history(spark, data_dir), AS_OF, by=None)
+    """Share of all past snapshot rows in each state (from state spans)."""
+    return span_state_shares(spans_for(spark, data_dir, AS_OF), AS_OF, by=None)
 
 
 def peer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def peer_frequency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifecycle_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifecycle feature row per customer, written keyed by date and read back."""
     path = fresh_path(spark, "lifecycle_features")
-    features = lf.lifecycle_features(_history(spark, data_dir), AS_OF, current=_today(spark, data_dir))
+    features = lifecycle_features_at(spark, data_dir, AS_OF)
     write_partitions(features, path)
     return spark.read.parquet(path).select(*features.columns)
 

@@ -138,3 +138,21 @@ def test_feature_laws(spark, rows, cutoff):
         assert seq == sorted(seq)
         assert abs(r["share_morning"] + r["share_afternoon"] + r["share_night"] - 1.0) < 1e-9
         assert r["txns_morning"] + r["txns_afternoon"] + r["txns_night"] == r["txns_life"]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=logs, cutoff=cutoffs)
+def test_state_spans_equal_dense_history(spark, rows, cutoff):
+    from pulsekit.operators import lifecycle_features as lf
+    tx = make_tx(spark, rows)
+    start, stop = dt.date(2025, 6, 3), dt.date(2025, 9, 20)
+    hist = lc.lifecycle_history(tx, start, stop)
+    spans = lc.state_spans(tx, start, stop)
+    dense = sorted(tuple(r) for r in lc.daily_counts(hist, "state").collect())
+    counted = sorted(tuple(r) for r in lc.span_state_counts(spans).select("ref_date", "state", "customers").collect())
+    assert dense == counted
+    a = {r[0]: tuple(r[1:]) for r in lf.state_shares(hist, cutoff).collect()}
+    b = {r[0]: tuple(r[1:]) for r in lc.span_state_shares(spans, cutoff).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert all(abs(x - y) < 1e-12 for x, y in zip(a[k], b[k]))
