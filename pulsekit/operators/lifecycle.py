@@ -218,25 +218,65 @@ def state_spans(tx: DataFrame, start, stop,
     return spans.select("customer_id", state.alias("state"), "span_start", "span_end")
 
 
-def span_state_counts(spans: DataFrame) -> DataFrame:
-    """``ref_date, state, customers`` from :func:`state_spans`, for every date with rows.
+def segment_spans(tx: DataFrame, start, stop, window_days: int = 28,
+                  segments: SegmentThresholds = SegmentThresholds()) -> DataFrame:
+    """``customer_id, segment, span_start, span_end``: runs of one segment in the history.
+
+    The window frequency and value change only on an active day (it enters
+    the window) and ``window_days`` later (it leaves), so a running sum of
+    those changes per customer gives the pair between consecutive change
+    points, and with it the segment (NULL when the window is empty).  At most
+    two spans per customer-day, instead of one row per customer and date.
+    """
+    start, stop = as_date(start), as_date(stop)
+    lo, hi = start - dt.timedelta(days=1), stop - dt.timedelta(days=1)
+    days = customer_days(tx, stop).select("customer_id", "day", "earned")
+    changes = (days.select("customer_id", F.explode(F.array(
+                   F.struct(F.col("day").alias("at"), F.lit(1).alias("df"), F.col("earned").alias("dv")),
+                   F.struct(F.date_add("day", window_days).alias("at"), F.lit(-1).alias("df"),
+                            (-F.col("earned")).alias("dv")))).alias("x"))
+               .groupBy("customer_id", F.col("x.at").alias("at"))
+               .agg(F.sum("x.df").alias("df"), F.sum("x.dv").alias("dv")))
+    ordered = Window.partitionBy("customer_id").orderBy("at")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(
+        "customer_id", "at",
+        F.sum("df").over(running).alias("f"), F.sum("dv").over(running).alias("v"),
+        F.lead("at").over(ordered).alias("next_at"))
+    span_start = F.greatest(F.col("at"), F.lit(lo))
+    span_end = F.least(F.date_sub("next_at", 1), F.lit(hi))
+    active = F.col("f") > 0
+    segment = segment_expr(F.when(active, F.col("f")), F.when(active, F.col("v")), segments)
+    return (levels.where(span_start <= span_end)
+            .select("customer_id", segment.alias("segment"),
+                    span_start.alias("span_start"), span_end.alias("span_end")))
+
+
+def span_counts(spans: DataFrame, label: str = "state") -> DataFrame:
+    """``ref_date, {label}, customers`` from spans, for every date with rows.
 
     Each span adds one at its start and removes one after its end; a running
-    sum per state over the change dates gives the count, which holds until the
-    next change.  Work is proportional to spans plus the output.
+    sum per label over the change dates gives the count, which holds until the
+    next change.  Work is proportional to spans plus the output, and the
+    window per label sees one row per change date.
     """
-    deltas = (spans.select("state", F.explode(F.array(
+    deltas = (spans.select(label, F.explode(F.array(
                   F.struct(F.col("span_start").alias("at"), F.lit(1).alias("d")),
                   F.struct(F.date_add("span_end", 1).alias("at"), F.lit(-1).alias("d")))).alias("x"))
-              .groupBy("state", F.col("x.at").alias("at")).agg(F.sum("x.d").alias("d")))
-    by_state = Window.partitionBy("state").orderBy("at")
+              .groupBy(label, F.col("x.at").alias("at")).agg(F.sum("x.d").alias("d")))
+    by_label = Window.partitionBy(label).orderBy("at")
     levels = deltas.select(
-        "state", "at",
-        F.sum("d").over(by_state.rowsBetween(Window.unboundedPreceding, 0)).alias("customers"),
-        F.lead("at").over(by_state).alias("next_at"))
+        label, "at",
+        F.sum("d").over(by_label.rowsBetween(Window.unboundedPreceding, 0)).alias("customers"),
+        F.lead("at").over(by_label).alias("next_at"))
     return (levels.where(F.col("customers") > 0)
             .select(F.explode(F.sequence("at", F.date_sub("next_at", 1))).alias("ref_date"),
-                    "state", F.col("customers").cast("long").alias("customers")))
+                    label, F.col("customers").cast("long").alias("customers")))
+
+
+def span_state_counts(spans: DataFrame) -> DataFrame:
+    """``ref_date, state, customers`` from :func:`state_spans`."""
+    return span_counts(spans, "state")
 
 
 def span_state_shares(spans: DataFrame, as_of, by: str | None = "customer_id") -> DataFrame:
@@ -271,6 +311,11 @@ def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,)) -> Dat
             .orderBy("ref_date", "state"))
 
 
+def lifecycle_report(history: DataFrame) -> DataFrame:
+    """Customers per lifecycle state on the latest date, churned and unclassified left out."""
+    return state_report(history)
+
+
 def daily_counts(history: DataFrame, label: str) -> DataFrame:
     """``ref_date, {label}, customers``: history rows per date and label value."""
     return history.groupBy("ref_date", label).agg(F.count(F.lit(1)).alias("customers"))

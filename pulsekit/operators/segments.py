@@ -61,6 +61,11 @@ def group_sizes(df: DataFrame, label: str, count_col: str = "customers",
     return df.groupBy(label).agg(F.count(key).alias(count_col))
 
 
+def cluster_sizes(df: DataFrame, label: str = "cluster_id") -> DataFrame:
+    """``{label}, customers``: customers per fitted cluster (or any label column)."""
+    return group_sizes(df, label)
+
+
 def crosstab_counts(df: DataFrame, left: str, right: str,
                     count_col: str = "customers") -> DataFrame:
     """Rows per (left, right) pair that occurs; NULL forms its own group."""

@@ -11,7 +11,7 @@ from pulsekit.operators import lifecycle as lc
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.backfill import backfill_lifecycle
 from pulsekit.plans.common import (
-    AS_OF, HISTORY_START, HISTORY_STOP, history_for, history_on, load, spans_for)
+    AS_OF, HISTORY_START, HISTORY_STOP, history_on, load, spans_for)
 from pulsekit.plans.segments import _SEGMENT_CASE_SQL
 from pulsekit.session import fresh_path
 from pulsekit.sources.partitioned import write_partitions
@@ -55,7 +55,7 @@ def lifecycle_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest stored date is the last cutoff's, so only that snapshot is built.
     """
-    return lc.state_report(history_on(spark, data_dir, [HISTORY_STOP - dt.timedelta(days=1)]))
+    return lc.lifecycle_report(history_on(spark, data_dir, [HISTORY_STOP - dt.timedelta(days=1)]))
 
 
 def lifecycle_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,9 @@ def lifecycle_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per frequency/value segment on every history date."""
-    return lc.daily_counts(history_for(spark, data_dir), "segment")
+    """Customers per frequency/value segment on every history date, counted from segment spans."""
+    spans = lc.segment_spans(load(spark, data_dir, "point_txns"), HISTORY_START, HISTORY_STOP)
+    return lc.span_counts(spans, "segment")
 
 
 def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def kmeans_frequency_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per fitted k-means cluster."""
-    return seg.group_sizes(kmeans_frequency_value(spark, data_dir), "cluster_id")
+    return seg.cluster_sizes(kmeans_frequency_value(spark, data_dir))
 
 
 def rule_segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,10 @@ def model_rolling(rows):
     return out
 
 
+def _ordered(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 row = st.tuples(
     st.integers(1, 40),
     st.one_of(st.none(), st.sampled_from(["a", "b", "c", " a"])),
@@ -148,11 +152,22 @@ def test_state_spans_equal_dense_history(spark, rows, cutoff):
     start, stop = dt.date(2025, 6, 3), dt.date(2025, 9, 20)
     hist = lc.lifecycle_history(tx, start, stop)
     spans = lc.state_spans(tx, start, stop)
-    dense = sorted(tuple(r) for r in lc.daily_counts(hist, "state").collect())
-    counted = sorted(tuple(r) for r in lc.span_state_counts(spans).select("ref_date", "state", "customers").collect())
+    dense = _ordered(lc.daily_counts(hist, "state").collect())
+    counted = _ordered(lc.span_state_counts(spans).select("ref_date", "state", "customers").collect())
     assert dense == counted
     a = {r[0]: tuple(r[1:]) for r in lf.state_shares(hist, cutoff).collect()}
     b = {r[0]: tuple(r[1:]) for r in lc.span_state_shares(spans, cutoff).collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert all(abs(x - y) < 1e-12 for x, y in zip(a[k], b[k]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=logs)
+def test_segment_spans_equal_dense_history(spark, rows):
+    tx = make_tx(spark, rows)
+    start, stop = dt.date(2025, 6, 3), dt.date(2025, 9, 20)
+    dense = _ordered(lc.daily_counts(lc.lifecycle_history(tx, start, stop), "segment").collect())
+    spans = lc.segment_spans(tx, start, stop)
+    counted = _ordered(lc.span_counts(spans, "segment").select("ref_date", "segment", "customers").collect())
+    assert dense == counted
