@@ -246,27 +246,80 @@ def _product_days(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
                  *[F.count(F.when(F.col(r.field) == F.lit(r.value), 1)).alias(f"_n_{r.name}") for r in rules]))
 
 
+_WINDOWED = [w for w, n in WINDOWS.items() if n is not None]
+_SUMS = {"txns": "txns", "balance": "net_points", "earned": "earned", "spent": "spent",
+         "_span": "span_micros"}
+
+
 def transaction_features_series(tx: DataFrame, lines: DataFrame, products: DataFrame,
                                 cutoffs: list, rules: tuple[ProductRule, ...] = DEFAULT_RULES) -> DataFrame:
     """:func:`transaction_features` for many cutoffs in one job.
 
     The input is scanned and de-duplicated once, up to the last cutoff, and
-    reduced to customer-days with their product matches.  Each customer-day
-    then joins every later cutoff (at most ``len(cutoffs)`` copies of a row
-    that is already bounded by customers x days) and one aggregate per
-    (customer, cutoff) yields all feature rows.  Equal to the union of the
+    reduced to customer-days with their product matches, partitioned by
+    customer.  Each customer-day is then sent to a few cutoffs only: its
+    *bucket* (the first cutoff after it), the cutoffs less than the longest
+    window after it, and, for the customer's first day, every later cutoff so
+    that each customer has one row per cutoff.  One aggregate per (customer,
+    cutoff) gives the windowed sums and the per-bucket lifetime sums, and a
+    running window over the customer's cutoffs turns the latter into lifetime
+    totals.  Neither step shuffles again, and the copies per customer-day stay
+    few however many cutoffs there are.  Equal to the union of the
     single-cutoff tables.
     """
     cutoffs = sorted({as_date(c) for c in cutoffs})
     last = cutoffs[-1]
-    days = customer_days(tx, last)
-    prods = _product_days(tx, lines, products, last, rules)
-    merged = days.join(prods, ["customer_id", "day"], "left")
+    longest = max(WINDOWS[w] for w in _WINDOWED)
+    all_cutoffs = F.array(*[F.lit(c) for c in cutoffs])
+    day = F.col("day")
+    merged = (customer_days(tx, last)
+              .join(_product_days(tx, lines, products, last, rules), ["customer_id", "day"], "left")
+              .withColumn("prev_day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))))
+    counts = ["_rows"] + [f"_n_{r.name}" for r in rules]
+
+    later = F.filter(all_cutoffs, lambda c: c > day)
+    bucket = F.array_min(later)
+    near = F.filter(later, lambda c: c <= F.date_add(day, longest))
+    targets = F.when(F.col("prev_day").isNull(), later).otherwise(
+        F.array_distinct(F.concat(near, F.array(bucket))))
     cutoff = F.col("cutoff")
-    later = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c > F.col("day"))
-    exploded = merged.withColumn("cutoff", F.explode(later))
-    share_aggs = [F.sum("_rows").alias("_rows")] + [F.sum(f"_n_{r.name}").alias(f"_n_{r.name}") for r in rules]
-    return (exploded.groupBy("customer_id", "cutoff")
-            .agg(*feature_aggregates(cutoff), *share_aggs)
-            .select(F.date_sub(cutoff, 1).alias("ref_date"), "customer_id", *feature_columns(cutoff),
-                    *[_ratio(F.col(f"_n_{r.name}"), F.col("_rows")).alias(f"share_{r.name}") for r in rules]))
+    own = cutoff == F.col("bucket")
+    in_d28 = day >= F.date_sub(cutoff, 28)
+
+    def in_bucket(col: str, fn=F.sum) -> F.Column:
+        return fn(F.when(own, F.col(col)))
+
+    per_key = (merged.withColumn("bucket", bucket)
+               .withColumn("cutoff", F.explode(targets))
+               .groupBy("customer_id", "cutoff")
+               .agg(in_bucket("first_at", F.min).alias("b_first_at"),
+                    in_bucket("day", F.min).alias("b_first_day"),
+                    in_bucket("day", F.max).alias("b_last_day"),
+                    F.count(F.when(own, 1)).alias("b_active_days"),
+                    *[in_bucket(src).alias(f"b{name}") for name, src in _SUMS.items()],
+                    *[in_bucket(f"txns_{p}").alias(f"b_txns_{p}") for p in DAYPARTS],
+                    *[in_bucket(c).alias(f"b{c}") for c in counts],
+                    *[agg for w in _WINDOWED for agg in (
+                        F.count(F.when(_since(cutoff, WINDOWS[w]), 1)).alias(f"active_days_{w}"),
+                        *[_sum0(_since(cutoff, WINDOWS[w]), F.col(src)).alias(f"{name}_{w}")
+                          for name, src in _SUMS.items()])],
+                    F.min(F.when(in_d28, day)).alias("_first_d28"),
+                    F.max(F.when(in_d28, day)).alias("_last_d28"),
+                    F.min_by(F.col("prev_day"), F.when(in_d28, day)).alias("_before_d28")))
+    upto = Window.partitionBy("customer_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(col: str) -> F.Column:
+        return F.coalesce(F.sum(col).over(upto), F.lit(0))
+
+    rows = per_key.select(
+        "*",
+        F.min("b_first_at").over(upto).alias("_first_at"),
+        F.min("b_first_day").over(upto).alias("_first_day"),
+        F.max("b_last_day").over(upto).alias("_last_day"),
+        total("b_active_days").alias("active_days_life"),
+        *[total(f"b{name}").alias(f"{name}_life") for name in _SUMS],
+        *[total(f"b_txns_{p}").alias(f"txns_{p}") for p in DAYPARTS],
+        *[total(f"b{c}").alias(c) for c in counts])
+    return rows.select(
+        F.date_sub(cutoff, 1).alias("ref_date"), "customer_id", *feature_columns(cutoff),
+        *[_ratio(F.col(f"_n_{r.name}"), F.col("_rows")).alias(f"share_{r.name}") for r in rules])
