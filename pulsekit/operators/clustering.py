@@ -22,28 +22,35 @@ def _squared_distance(cols: tuple[str, ...], centre) -> F.Column:
     return total
 
 
+#: Rows per partition of the cached clustering input.
+ROWS_PER_PARTITION = 1_000_000
+
+
 def fit_centres(df: DataFrame, cols: tuple[str, ...], k: int = 5, seed: int = 42,
                 max_iter: int = 1000, n_init: int = 3, key: str = "customer_id",
                 partitions: int | None = None) -> list[tuple[float, ...]]:
     """Centres of the best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...).
 
-    Rows are hash-partitioned on ``key`` and sorted within partitions first, so
-    a fit does not depend on how the input happened to be split.  Fits run
+    The input is counted once, then hash-partitioned on ``key`` into about one
+    partition per million rows (or ``partitions``), sorted within partitions
+    and cached, so a fit does not depend on how the input happened to be
+    split and each Lloyd round runs as few tasks as the data needs.  Fits run
     until no centre moves (``tol = 0``) or ``max_iter`` rounds.  Centres that
     own no row are dropped, so fewer than ``k`` distinct points give fewer
-    centres.  Returns an empty list for empty input.  ``partitions`` defaults
-    to the session's shuffle partitions.
+    centres.  Returns an empty list for empty input.
     """
+    base = df.select(key, *cols)
+    n = base.count()
+    if n == 0:
+        return []
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, -(-n // ROWS_PER_PARTITION))
     assembled = (VectorAssembler(inputCols=list(cols), outputCol="_features")
-                 .transform(df.select(key, *cols))
+                 .transform(base)
                  .repartition(partitions, key).sortWithinPartitions(key)
                  .select("_features"))
     assembled.persist()
     try:
-        if assembled.limit(1).count() == 0:
-            return []
         best, best_cost = None, None
         for i in range(n_init):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
@@ -52,7 +59,7 @@ def fit_centres(df: DataFrame, cols: tuple[str, ...], k: int = 5, seed: int = 42
             if best is None or cost < best_cost:
                 best, best_cost = model, cost
         sizes = best.summary.clusterSizes
-        centres = [tuple(float(x) for x in c) for c, n in zip(best.clusterCenters(), sizes) if n > 0]
+        centres = [tuple(float(x) for x in c) for c, m in zip(best.clusterCenters(), sizes) if m > 0]
         return sorted(set(centres), key=lambda c: tuple(reversed(c)))
     finally:
         assembled.unpersist()
