@@ -113,3 +113,40 @@ def test_date_spine_and_snapshot_writes(spark):
     write_snapshots(spark, empty, path, HISTORY, dates=[dt.date(2025, 9, 1)])
     dates = {r["ref_date"] for r in spark.read.parquet(path).select("ref_date").distinct().collect()}
     assert dates == {dt.date(2025, 8, 31), dt.date(2025, 9, 2)}
+
+
+def test_stream_snapshots_equal_batch_history(spark):
+    landing, landed, history, ckpt = _scratch(), _scratch() + "/l", _scratch() + "/h", _scratch() + "/k"
+    raw = make_tx(spark, ROWS)
+    raw.where("created_at < '2025-08-20'").write.parquet(f"{landing}/part1")
+    st.lifecycle_snapshot_stream(st.point_stream(spark, f"{landing}/*"), landed, history, ckpt).awaitTermination()
+    first = {r["ref_date"] for r in spark.read.parquet(history).select("ref_date").distinct().collect()}
+    raw.where("created_at >= '2025-08-20'").write.parquet(f"{landing}/part2")
+    st.lifecycle_snapshot_stream(st.point_stream(spark, f"{landing}/*"), landed, history, ckpt).awaitTermination()
+    stored = spark.read.parquet(history).select(*lifecycle_history(raw, "2025-08-02", "2025-08-02").columns)
+    last_cutoff = max(ts(a).date() for _, _, a, _ in ROWS)
+    expect = lifecycle_history(raw.where(F.col("created_at") < F.lit(ts("2025-08-20 00:00:00"))),
+                               "2025-08-02", "2025-08-19")
+    early = stored.where(F.col("ref_date") < F.lit(dt.date(2025, 8, 19)))
+    assert max(first) == dt.date(2025, 8, 18)
+    assert _same(early, expect)
+    later = stored.where(F.col("ref_date") >= F.lit(dt.date(2025, 8, 19)))
+    assert _same(later, lifecycle_history(raw, "2025-08-20", last_cutoff))
+
+
+def test_feature_store_has_one_row_per_customer(spark):
+    from pulsekit.operators.feature_store import customer_feature_store
+    tx_features = spark.createDataFrame([(dt.date(2025, 9, 30), "c1", 1.0), (dt.date(2025, 9, 30), "c2", 2.0)],
+                                        "ref_date date, customer_id string, age_days double")
+    life = spark.createDataFrame([(dt.date(2025, 9, 30), "c1", "02-FIEL")],
+                                 "ref_date date, customer_id string, state string")
+    edu = spark.createDataFrame(
+        [(dt.date(2025, 9, 30), "c1", 1, 0, 1.0, 0.0, 2.5), (dt.date(2025, 9, 30), "c1", 0, 1, 0.5, 0.25, 0.5)],
+        "ref_date date, customer_id string, courses_complete bigint, courses_incomplete bigint, "
+        "progress_x double, progress_y double, days_since_activity double")
+    rows = {r["customer_id"]: r for r in customer_feature_store(tx_features, life, edu).collect()}
+    assert set(rows) == {"c1", "c2"}
+    c1 = rows["c1"]
+    assert (c1["state"], c1["linked_users"], c1["courses_complete"], c1["courses_incomplete"]) == ("02-FIEL", 2, 1, 1)
+    assert (c1["progress_x"], c1["progress_y"], c1["days_since_activity"]) == (1.0, 0.25, 0.5)
+    assert rows["c2"]["state"] is None and rows["c2"]["linked_users"] is None
