@@ -107,3 +107,26 @@ def approx_rolling_active_users(tx: DataFrame, window_days: int = 28,
             .where("_active")
             .select("ref_date", F.hll_sketch_estimate("sketch").alias("mau_approx"), "days_with_activity")
             .orderBy("ref_date"))
+
+
+def weekly_cohort_retention(tx: DataFrame) -> DataFrame:
+    """``cohort_week, week_offset, cohort_size, active_customers, retention``.
+
+    Customers are grouped by the (Monday-starting) week of their first valid
+    transaction; for each later week the share of the cohort active in it.
+    Work is on distinct (customer, week) pairs; the first week is a window per
+    customer over at most one row per week, and cohort sizes come from the
+    offset-0 counts through a window per cohort over its offsets, so no join
+    is needed.
+    """
+    weeks = (active_days(tx).select("customer_id", F.date_trunc("week", "day").cast("date").alias("week"))
+             .distinct())
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    offsets = (weeks.withColumn("cohort_week", first)
+               .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+               .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_customers")))
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_week"))
+    return (offsets.withColumn("cohort_size", size)
+            .select("cohort_week", "week_offset", "cohort_size", "active_customers",
+                    (F.col("active_customers") / F.col("cohort_size")).cast("double").alias("retention")))

@@ -252,6 +252,27 @@ def segment_spans(tx: DataFrame, start, stop, window_days: int = 28,
                     span_start.alias("span_start"), span_end.alias("span_end")))
 
 
+def segment_transitions(spans: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """``ref_date, previous_segment, segment, customers`` between consecutive ``dates``.
+
+    For each listed date after the first, the customers present on it with
+    their segment there and on the previous listed date (NULL when they were
+    not yet seen).  Spans are expanded only at the listed dates, and the
+    previous value is a lag over a customer's listed dates.
+    """
+    dates = sorted(set(dates))
+    listed = F.array(*[F.lit(d) for d in dates])
+    points = (spans.select("customer_id", "segment", F.explode(F.filter(
+                  listed, lambda d: (d >= F.col("span_start")) & (d <= F.col("span_end")))).alias("ref_date")))
+    # A customer has a span on every date from its first active day on, so the
+    # previous listed row, when there is one, is the previous listed date.
+    w = Window.partitionBy("customer_id").orderBy("ref_date")
+    moved = points.select("ref_date", "segment", F.lag("segment").over(w).alias("previous_segment"))
+    return (moved.where(F.col("ref_date") > F.lit(dates[0]))
+            .groupBy("ref_date", "previous_segment", "segment")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def span_counts(spans: DataFrame, label: str = "state") -> DataFrame:
     """``ref_date, {label}, customers`` from spans, for every date with rows.
 

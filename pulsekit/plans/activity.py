@@ -125,3 +125,20 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct customers in the 28 days ending on each active day."""
     return act.approx_rolling_active_users(load(spark, data_dir, "point_txns"))
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-activity weekly cohort that is active in each later week."""
+    return act.weekly_cohort_retention(load(spark, data_dir, "point_txns"))
+
+
+WEEKLY_COHORT_RETENTION_SQL = f"""
+WITH {VALID_SQL},
+wk AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM valid),
+firsts AS (SELECT customer_id, MIN(week) AS cohort_week FROM wk GROUP BY 1),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT f.cohort_week, CAST(date_diff('day', f.cohort_week, w.week) // 7 AS INTEGER) AS week_offset,
+       s.cohort_size, COUNT(*) AS active_customers, CAST(COUNT(*) AS DOUBLE) / s.cohort_size AS retention
+FROM wk w JOIN firsts f USING (customer_id) JOIN sizes s ON s.cohort_week = f.cohort_week
+GROUP BY 1, 2, 3
+"""

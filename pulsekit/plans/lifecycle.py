@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsekit.functions.time import month_starts
 from pulsekit.operators import lifecycle as lc
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.backfill import backfill_lifecycle
@@ -75,6 +76,17 @@ def lifecycle_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.state_transitions(history_on(spark, data_dir, days), AS_OF)
 
 
+def monthly_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between segments from one month-end snapshot to the next.
+
+    Month ends are the ref dates of the first-of-month cutoffs in the history
+    range; segments come from segment spans, expanded at those dates only.
+    """
+    cutoffs = month_starts(HISTORY_START, HISTORY_STOP)
+    spans = lc.segment_spans(load(spark, data_dir, "point_txns"), cutoffs[0], cutoffs[-1])
+    return lc.segment_transitions(spans, [c - dt.timedelta(days=1) for c in cutoffs])
+
+
 def snapshot_sql(cutoffs_sql: str) -> str:
     """DuckDB SQL recomputing the snapshot separately for each cutoff ``D``.
 
@@ -168,3 +180,17 @@ GROUP BY 1, 2
 SEGMENT_STATE_CROSSTAB_SQL = f"""
 SELECT state, segment, COUNT(*) AS customers FROM ({LIFECYCLE_SNAPSHOT_SQL}) GROUP BY 1, 2
 """
+
+_MONTH_CUTOFFS_SQL = ("SELECT CAST(g AS DATE) AS d FROM generate_series(TIMESTAMP '2024-03-01', "
+                      "TIMESTAMP '2025-12-01', INTERVAL 1 MONTH) t(g)")
+
+MONTHLY_SEGMENT_TRANSITIONS_SQL = f"""
+WITH h AS ({snapshot_sql(_MONTH_CUTOFFS_SQL)}),
+months AS (SELECT CAST(d - INTERVAL 1 DAY AS DATE) AS ref_date FROM ({_MONTH_CUTOFFS_SQL})),
+steps AS (SELECT ref_date, LAG(ref_date) OVER (ORDER BY ref_date) AS prev_date FROM months)
+SELECT n.ref_date, p.segment AS previous_segment, n.segment, COUNT(*) AS customers
+FROM h n JOIN steps s ON s.ref_date = n.ref_date
+LEFT JOIN h p ON p.customer_id = n.customer_id AND p.ref_date = s.prev_date
+WHERE s.prev_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
