@@ -112,6 +112,19 @@ def lifecycle_snapshot(tx: DataFrame, as_of: dt.date | str, window_days: int = 2
     """
     as_of = as_date(as_of)
     days = customer_days(tx, as_of).select("customer_id", "day", "earned")
+    return snapshot_from_days(days, as_of, window_days, lifecycle, segments)
+
+
+def snapshot_from_days(days: DataFrame, as_of, window_days: int = 28,
+                       lifecycle: LifecycleThresholds = LifecycleThresholds(),
+                       segments: SegmentThresholds = SegmentThresholds()) -> DataFrame:
+    """:func:`lifecycle_snapshot` from customer-day rows (``customer_id, day, earned``).
+
+    Days on or after ``as_of`` are ignored, so one customer-day table built
+    up to the latest cutoff serves every earlier one.
+    """
+    as_of = as_date(as_of)
+    days = days.where(F.col("day") < F.lit(as_of)).select("customer_id", "day", "earned")
     f = _recency_frame(days, as_of, window_days)
     active = F.col("_frequency") > 0
     frame = f.select(
@@ -190,10 +203,16 @@ def state_spans(tx: DataFrame, start, stop,
     interval at those points gives at most five spans per customer-day, and
     the state of a span is the rule applied at its first date.
     """
+    return spans_from_days(active_days(tx, stop), start, stop, lifecycle)
+
+
+def spans_from_days(days: DataFrame, start, stop,
+                    lifecycle: LifecycleThresholds = LifecycleThresholds()) -> DataFrame:
+    """:func:`state_spans` from customer-day rows (``customer_id, day``); later days are ignored."""
     start, stop = as_date(start), as_date(stop)
     lo, hi = start - dt.timedelta(days=1), stop - dt.timedelta(days=1)
     ordered = Window.partitionBy("customer_id").orderBy("day")
-    days = (active_days(tx, stop).select(
+    days = (days.where(F.col("day") < F.lit(stop)).select(
         "customer_id", "day",
         F.first("day").over(ordered).alias("first_day"),
         F.lag("day").over(ordered).alias("previous_day"),

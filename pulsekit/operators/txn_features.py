@@ -268,12 +268,28 @@ def transaction_features_series(tx: DataFrame, lines: DataFrame, products: DataF
     single-cutoff tables.
     """
     cutoffs = sorted({as_date(c) for c in cutoffs})
-    last = cutoffs[-1]
+    return features_from_days(customer_day_table(tx, lines, products, cutoffs[-1], rules), cutoffs, rules)
+
+
+def customer_day_table(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
+                       rules: tuple[ProductRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """Customer-days before ``as_of`` with their sums and product-rule matches.
+
+    The grain every transaction and lifecycle feature derives from; a job
+    that needs several of them can build it once and cut its lineage.
+    """
+    return (customer_days(tx, as_of)
+            .join(_product_days(tx, lines, products, as_of, rules), ["customer_id", "day"], "left"))
+
+
+def features_from_days(table: DataFrame, cutoffs: list,
+                       rules: tuple[ProductRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """The feature rows for ``cutoffs`` from a :func:`customer_day_table`."""
+    cutoffs = sorted({as_date(c) for c in cutoffs})
     longest = max(WINDOWS[w] for w in _WINDOWED)
     all_cutoffs = F.array(*[F.lit(c) for c in cutoffs])
     day = F.col("day")
-    merged = (customer_days(tx, last)
-              .join(_product_days(tx, lines, products, last, rules), ["customer_id", "day"], "left")
+    merged = (table.where(day < F.lit(cutoffs[-1]))
               .withColumn("prev_day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))))
     counts = ["_rows"] + [f"_n_{r.name}" for r in rules]
 
