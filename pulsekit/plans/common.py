@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import lifecycle_features as lf
 from pulsekit.operators.lifecycle import (
-    lifecycle_history, lifecycle_snapshot, span_state_shares, state_spans)
+    lifecycle_history, lifecycle_snapshot, snapshot_from_days, span_state_shares, spans_from_days,
+    state_spans)
+from pulsekit.operators.transactions import customer_days
+from pulsekit.session import shared_dir
 from pulsekit.sources.tables import table
 
 #: Cutoff of the point-in-time reports (exclusive): results describe 2025-09-30.
@@ -60,11 +63,15 @@ def spans_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP)
 def lifecycle_features_at(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
     """The lifecycle feature rows for ``as_of`` without building the dense history.
 
-    The current and lagged snapshots are computed for their own cutoffs and
-    the shares from state spans; the result equals reading those slices of
-    the stored history.
+    The transactions are reduced once to customer-days (lineage cut with a
+    reliable checkpoint in the shared folder); the current and lagged
+    snapshots and the state spans for the shares all read that table.  The
+    result equals reading those slices of the stored history.
     """
-    today = history_on(spark, data_dir, [as_of - dt.timedelta(days=1)])
-    lagged = lf.lagged_state(history_on(spark, data_dir, [as_of - dt.timedelta(days=29)]), as_of)
-    shares = span_state_shares(spans_for(spark, data_dir, as_of), as_of)
+    shared_dir(spark)
+    days = customer_days(load(spark, data_dir, "point_txns"), as_of).select(
+        "customer_id", "day", "earned").checkpoint()
+    today = snapshot_from_days(days, as_of)
+    lagged = lf.lagged_state(snapshot_from_days(days, as_of - dt.timedelta(days=28)), as_of)
+    shares = span_state_shares(spans_from_days(days, HISTORY_START, as_of), as_of)
     return lf.assemble_features(as_of, today, lagged, shares)
