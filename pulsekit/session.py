@@ -19,8 +19,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session configured the way the jobs expect.
 
     UTC session time zone (timestamps are UTC wall-clock ``TIMESTAMP_NTZ``),
-    adaptive execution with partition coalescing and skew-join splitting, and
-    no web UI.
+    adaptive execution with partition coalescing and skew-join splitting,
+    streaming state kept in RocksDB (the landing stream remembers every
+    transaction id, more than memory should hold), and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", os.environ.get("PULSEKIT_DRIVER_MEMORY", "8g"))
     )
     for key, value in (extra or {}).items():
