@@ -52,16 +52,26 @@ def shared_dir(spark: SparkSession) -> str:
     when the session has none (a local run or a test) is a fresh scratch folder
     created and registered as the checkpoint folder.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote session: only its configuration is visible
+    if sc is not None:
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    return sc.getCheckpointDir()
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir() or configured
+        return configured
+    scratch = tempfile.mkdtemp(prefix="run-")
+    if sc is not None:
+        sc.setCheckpointDir(scratch)
+        return sc.getCheckpointDir()
+    spark.conf.set("spark.checkpoint.dir", scratch)
+    return scratch
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
