@@ -237,6 +237,26 @@ def spans_from_days(days: DataFrame, start, stop,
     return spans.select("customer_id", state.alias("state"), "span_start", "span_end")
 
 
+def state_runs(spans: DataFrame) -> DataFrame:
+    """``customer_id, state, run_start, run_end, days``: maximal runs of one state.
+
+    Adjacent spans with the same state (NULL included) are merged: a new run
+    starts at a customer's first span and wherever the state differs from the
+    span before.  The window per customer sees at most a few spans per active
+    day.
+    """
+    w = Window.partitionBy("customer_id").orderBy("span_start")
+    previous = F.lag("state").over(w)
+    first = F.row_number().over(w) == 1
+    starts = spans.withColumn("_new", (first | ~F.col("state").eqNullSafe(previous)).cast("int"))
+    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (runs.groupBy("customer_id", "_run")
+            .agg(F.first("state").alias("state"), F.min("span_start").alias("run_start"),
+                 F.max("span_end").alias("run_end"))
+            .select("customer_id", "state", "run_start", "run_end",
+                    (F.datediff("run_end", "run_start") + 1).cast("long").alias("days")))
+
+
 def segment_spans(tx: DataFrame, start, stop, window_days: int = 28,
                   segments: SegmentThresholds = SegmentThresholds()) -> DataFrame:
     """``customer_id, segment, span_start, span_end``: runs of one segment in the history.

@@ -87,6 +87,11 @@ def monthly_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame
     return lc.segment_transitions(spans, [c - dt.timedelta(days=1) for c in cutoffs])
 
 
+def lifecycle_state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's runs of consecutive history dates in one lifecycle state."""
+    return lc.state_runs(spans_for(spark, data_dir))
+
+
 def snapshot_sql(cutoffs_sql: str) -> str:
     """DuckDB SQL recomputing the snapshot separately for each cutoff ``D``.
 
@@ -194,3 +199,13 @@ LEFT JOIN h p ON p.customer_id = n.customer_id AND p.ref_date = s.prev_date
 WHERE s.prev_date IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+LIFECYCLE_STATE_RUNS_SQL = f"""
+WITH h AS ({HISTORY_SQL}),
+g AS (SELECT customer_id, state, ref_date,
+             ref_date - CAST(ROW_NUMBER() OVER (PARTITION BY customer_id, state ORDER BY ref_date) AS INTEGER)
+               AS grp
+      FROM h)
+SELECT customer_id, state, MIN(ref_date) AS run_start, MAX(ref_date) AS run_end, COUNT(*) AS days
+FROM g GROUP BY customer_id, state, grp
+"""
