@@ -110,3 +110,17 @@ def test_transitions_count_missing_lagged_state_as_null(spark):
         "ref_date date, customer_id string, state string")
     got = {(r["state_d28"], r["state"]): r["customers"] for r in lc.state_transitions(hist, D).collect()}
     assert got == {("03-TURISTA", "02-FIEL"): 1, (None, "01-CURIOSO"): 1}
+
+
+def test_state_runs_merge_equal_neighbours_including_null(spark):
+    d = dt.date
+    spans = spark.createDataFrame(
+        [("a", "01-CURIOSO", d(2025, 1, 1), d(2025, 1, 7)), ("a", "03-TURISTA", d(2025, 1, 8), d(2025, 1, 9)),
+         ("a", "03-TURISTA", d(2025, 1, 10), d(2025, 1, 14)), ("a", None, d(2025, 1, 15), d(2025, 1, 15)),
+         ("a", None, d(2025, 1, 16), d(2025, 1, 20)), ("b", "02-FIEL", d(2025, 1, 3), d(2025, 1, 3))],
+        "customer_id string, state string, span_start date, span_end date")
+    got = sorted((tuple(r) for r in lc.state_runs(spans).collect()), key=lambda r: (r[0], r[2]))
+    assert got == [("a", "01-CURIOSO", d(2025, 1, 1), d(2025, 1, 7), 7),
+                   ("a", "03-TURISTA", d(2025, 1, 8), d(2025, 1, 14), 7),
+                   ("a", None, d(2025, 1, 15), d(2025, 1, 20), 6),
+                   ("b", "02-FIEL", d(2025, 1, 3), d(2025, 1, 3), 1)]
