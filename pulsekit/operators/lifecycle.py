@@ -250,9 +250,9 @@ def state_runs(spans: DataFrame) -> DataFrame:
     first = F.row_number().over(w) == 1
     starts = spans.withColumn("_new", (first | ~F.col("state").eqNullSafe(previous)).cast("int"))
     runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy("customer_id", "_run")
-            .agg(F.first("state").alias("state"), F.min("span_start").alias("run_start"),
-                 F.max("span_end").alias("run_end"))
+    # The state is constant within a run, so it joins the grouping key.
+    return (runs.groupBy("customer_id", "_run", "state")
+            .agg(F.min("span_start").alias("run_start"), F.max("span_end").alias("run_end"))
             .select("customer_id", "state", "run_start", "run_end",
                     (F.datediff("run_end", "run_start") + 1).cast("long").alias("days")))
 

@@ -37,22 +37,30 @@ def history_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP
     return lifecycle_history(load(spark, data_dir, "point_txns"), HISTORY_START, min(stop, HISTORY_STOP))
 
 
-def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date]) -> DataFrame:
+def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date],
+               reuse: bool = False) -> DataFrame:
     """The history rows of the given dates only, without building the rest.
 
-    Each snapshot is computed for its own cutoff (``ref_date + 1``); dates
-    whose cutoff lies outside the history range have no rows, as in the
-    stored history.
+    Each snapshot is computed for its own cutoff (``ref_date + 1``) from one
+    customer-day table; dates whose cutoff lies outside the history range
+    have no rows, as in the stored history.  With several dates, or with
+    ``reuse`` for a caller that reads the result twice, the work is cut with
+    a reliable checkpoint in the shared folder so the transactions are
+    scanned once.
     """
     tx = load(spark, data_dir, "point_txns")
-    parts = [lifecycle_snapshot(tx, r + dt.timedelta(days=1)) for r in sorted(set(ref_dates))
-             if HISTORY_START <= r + dt.timedelta(days=1) <= HISTORY_STOP]
-    if not parts:
+    cutoffs = [r + dt.timedelta(days=1) for r in sorted(set(ref_dates))
+               if HISTORY_START <= r + dt.timedelta(days=1) <= HISTORY_STOP]
+    if not cutoffs:
         return lifecycle_history(tx, HISTORY_STOP, HISTORY_START)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if len(cutoffs) == 1 and not reuse:
+        return lifecycle_snapshot(tx, cutoffs[0])
+    shared_dir(spark)
+    days = customer_days(tx, cutoffs[-1]).select("customer_id", "day", "earned").checkpoint()
+    out = snapshot_from_days(days, cutoffs[0])
+    for c in cutoffs[1:]:
+        out = out.unionByName(snapshot_from_days(days, c))
+    return out.checkpoint() if reuse else out
 
 
 def spans_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP) -> DataFrame:

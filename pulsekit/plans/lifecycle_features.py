@@ -45,8 +45,12 @@ def peer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_frequency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Own 28-day frequency over the mean of the same state."""
-    return lf.peer_frequency_ratio(_today(spark, data_dir), AS_OF)
+    """Own 28-day frequency over the mean of the same state.
+
+    The snapshot is read twice (rows and peer means), so it is checkpointed.
+    """
+    today = history_on(spark, data_dir, [AS_OF - dt.timedelta(days=1)], reuse=True)
+    return lf.peer_frequency_ratio(today, AS_OF)
 
 
 def lifecycle_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,13 @@ SELECT segment, COUNT(*) AS customers FROM ({FREQUENCY_VALUE_SEGMENTS_SQL}) GROU
 
 
 def cluster_segment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fitted clusters line up with the rule segments."""
-    clusters = kmeans_frequency_value(spark, data_dir).select("customer_id", "cluster_id")
-    segments = frequency_value_segments(spark, data_dir).select("customer_id", "segment")
-    return seg.crosstab_counts(clusters.join(segments, "customer_id"), "cluster_id", "segment")
+    """How fitted clusters line up with the rule segments.
+
+    The clustered rows carry the unscaled frequency and value, so their rule
+    segment is computed in place instead of joining the segment table.
+    """
+    clusters = seg.rule_segments(kmeans_frequency_value(spark, data_dir))
+    return seg.crosstab_counts(clusters, "cluster_id", "segment")
 
 
 def segment_state_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
