@@ -63,9 +63,14 @@ def test_late_row_refresh_equals_full_rebuild(spark):
     path, wm = f"{_scratch()}/h", f"{_scratch()}/w"
     backfill_lifecycle(spark, tx.where(F.col("ingested_at") < F.lit(mark)), "2025-08-05", "2025-09-20", path)
     store_watermark(spark, wm, mark)
+    before = spark.read.parquet(f"{path}/_ledger").groupBy("ref_date").count().collect()
     out = refresh_late_rows(spark, tx, path, wm, "2025-09-20")
     first = min(r["ref_date"] for r in out.collect())
     assert first == min(dt.date.fromisoformat(a[:10]) for t, _, a, _ in rows if t in late_ids)
+    # Only the affected dates were written again: the ledger gained entries for them alone.
+    after = {r["ref_date"]: r["count"] for r in spark.read.parquet(f"{path}/_ledger").groupBy("ref_date").count().collect()}
+    for r in before:
+        assert after[r["ref_date"]] == r["count"] + (1 if r["ref_date"] >= first else 0)
     expect = lifecycle_history(tx, "2025-08-05", "2025-09-20")
     assert _same(spark.read.parquet(path).select(expect.columns), expect)
 
