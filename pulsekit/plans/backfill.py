@@ -68,15 +68,19 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
         done = committed_dates(spark, path)
         cutoffs = [d for d in cutoffs if d - dt.timedelta(days=1) not in done]
     written: list[dt.date] = []
-    files = files_per_date(tx)
+    if not cutoffs:
+        return written
+    # One pass: customers (to size files per date) and the first active day
+    # (a ref date before it has no rows and must not keep older ones).
+    stats = (usable(tx).where(F.col("created_at") < F.lit(cutoffs[-1]).cast("timestamp_ntz"))
+             .agg(F.approx_count_distinct("customer_id").alias("n"),
+                  F.min(F.to_date("created_at")).alias("first")).first())
+    files = max(1, -(-(stats["n"] or 0) // ROWS_PER_FILE))
     for run in _contiguous_runs(cutoffs):
         for chunk in _chunks(run, chunk_days):
             write_partitions(lifecycle_history(tx, chunk[0], chunk[-1]), path, files_per_partition=files)
             ref_dates = [d - dt.timedelta(days=1) for d in chunk]
-            # A snapshot is empty exactly when nobody had a valid row before
-            # its cutoff; such dates would otherwise keep older rows.
-            first = (usable(tx).where(F.col("created_at") < F.lit(chunk[-1]).cast("timestamp_ntz"))
-                     .agg(F.min(F.to_date("created_at")).alias("d")).first()["d"])
+            first = stats["first"]
             clear_partitions(spark, path, HISTORY, [d for d in ref_dates if first is None or d < first])
             record_dates(spark, path, ref_dates)
             written += ref_dates
