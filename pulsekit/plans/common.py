@@ -27,16 +27,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name)
 
 
-def history_for(spark: SparkSession, data_dir: str, stop: dt.date = HISTORY_STOP) -> DataFrame:
-    """The lifecycle history from ``HISTORY_START`` up to cutoff ``stop``.
-
-    A snapshot dated ``r`` depends only on rows before ``r + 1``, so a report
-    that reads dates before ``stop`` gets the same rows as from the full
-    history while computing less.
-    """
-    return lifecycle_history(load(spark, data_dir, "point_txns"), HISTORY_START, min(stop, HISTORY_STOP))
-
-
 def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date],
                reuse: bool = False) -> DataFrame:
     """The history rows of the given dates only, without building the rest.
