@@ -30,10 +30,10 @@ def streaming_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active customers maintained from the feed, late rows included."""
-    pairs = fresh_path(spark, "stream_active_pairs")
-    st.daily_active_stream(_feed(spark, data_dir), pairs,
+    changes = fresh_path(spark, "stream_daily_active")
+    st.daily_active_stream(_feed(spark, data_dir), changes,
                            fresh_path(spark, "stream_checkpoint")).awaitTermination()
-    return st.daily_active_counts(spark, pairs)
+    return st.daily_active_counts(spark, changes)
 
 
 def streaming_customer_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,24 +83,28 @@ def ingest_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
     return _run(deduped, sink, checkpoint, available_now=available_now)
 
 
-def daily_active_stream(stream: DataFrame, pairs_path: str, checkpoint: str,
+def daily_active_stream(stream: DataFrame, changes_path: str, checkpoint: str,
                         lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Keep the distinct (day, customer) pairs of the feed, late rows included.
+    """Maintain distinct active customers per day as rows arrive, late ones included.
 
-    Each pair is emitted once, in the batch where it first appears, so the
-    daily counts are a plain count over the stored pairs.
+    A (day, customer) pair is counted once: repeats are dropped against the
+    de-duplication state, kept while a late row for the pair can still
+    arrive.  The per-day counts are a streaming aggregate in update mode; each
+    batch appends the days whose count changed to a change log, and
+    :func:`daily_active_counts` reads the newest count of each day.
     """
-    pairs = (_watermarked(stream, lateness)
-             .select(F.to_date("created_at").alias("day"), "customer_id", "event_time")
-             .dropDuplicatesWithinWatermark(["day", "customer_id"])
-             .select("day", "customer_id"))
-    return _run(pairs, _batch_writer(pairs_path), checkpoint, available_now=available_now)
+    counts = (_watermarked(stream, lateness)
+              .select(F.to_date("created_at").alias("day"), "customer_id", "event_time")
+              .dropDuplicatesWithinWatermark(["day", "customer_id"])
+              .groupBy("day").agg(F.count(F.lit(1)).alias("dau")))
+    return _run(counts, _batch_writer(changes_path), checkpoint, output_mode="update",
+                available_now=available_now)
 
 
-def daily_active_counts(spark: SparkSession, pairs_path: str) -> DataFrame:
-    """``day, dau`` from the stored pairs of :func:`daily_active_stream`."""
-    return (spark.read.parquet(pairs_path).groupBy("day")
-            .agg(F.count(F.lit(1)).alias("dau")).orderBy("day"))
+def daily_active_counts(spark: SparkSession, changes_path: str) -> DataFrame:
+    """``day, dau``: the newest count of each day in the change log."""
+    return (spark.read.parquet(changes_path).groupBy("day")
+            .agg(F.max_by("dau", "batch_id").alias("dau")).orderBy("day"))
 
 
 def customer_day_stream(stream: DataFrame, changes_path: str, checkpoint: str,

@@ -155,3 +155,15 @@ def test_feature_store_has_one_row_per_customer(spark):
     assert (c1["state"], c1["linked_users"], c1["courses_complete"], c1["courses_incomplete"]) == ("02-FIEL", 2, 1, 1)
     assert (c1["progress_x"], c1["progress_y"], c1["days_since_activity"]) == (1.0, 0.25, 0.5)
     assert rows["c2"]["state"] is None and rows["c2"]["linked_users"] is None
+
+
+def test_streaming_daily_counts_follow_late_rows(spark):
+    from pulsekit.operators.activity import daily_active_users
+    landing, changes, ckpt = _scratch(), _scratch() + "/d", _scratch() + "/k"
+    raw = make_tx(spark, ROWS)
+    raw.where("txn_id % 3 <> 0").write.parquet(f"{landing}/part1")
+    st.daily_active_stream(st.point_stream(spark, f"{landing}/*"), changes, ckpt).awaitTermination()
+    raw.where("txn_id % 3 = 0").write.parquet(f"{landing}/part2")       # older days arrive late
+    st.daily_active_stream(st.point_stream(spark, f"{landing}/*"), changes, ckpt).awaitTermination()
+    got = st.daily_active_counts(spark, changes)
+    assert _same(got, daily_active_users(raw))
