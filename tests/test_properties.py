@@ -171,3 +171,27 @@ def test_segment_spans_equal_dense_history(spark, rows):
     spans = lc.segment_spans(tx, start, stop)
     counted = _ordered(lc.span_counts(spans, "segment").select("ref_date", "segment", "customers").collect())
     assert dense == counted
+
+
+def model_cohorts(rows):
+    weeks = {}
+    for c, a, _ in _valid(rows).values():
+        d = a.date()
+        weeks.setdefault(c, set()).add(d - dt.timedelta(days=d.weekday()))
+    cohort = {c: min(w) for c, w in weeks.items()}
+    sizes = {}
+    for c, w in cohort.items():
+        sizes[w] = sizes.get(w, 0) + 1
+    active = {}
+    for c, ws in weeks.items():
+        for w in ws:
+            key = (cohort[c], (w - cohort[c]).days // 7)
+            active[key] = active.get(key, 0) + 1
+    return sorted((k[0], k[1], sizes[k[0]], n, n / sizes[k[0]]) for k, n in active.items())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=logs)
+def test_cohort_retention_matches_model(spark, rows):
+    got = sorted(tuple(r) for r in act.weekly_cohort_retention(make_tx(spark, rows)).collect())
+    assert got == model_cohorts(rows)
