@@ -195,3 +195,24 @@ def model_cohorts(rows):
 def test_cohort_retention_matches_model(spark, rows):
     got = sorted(tuple(r) for r in act.weekly_cohort_retention(make_tx(spark, rows)).collect())
     assert got == model_cohorts(rows)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=logs)
+def test_segment_transitions_equal_dense_history(spark, rows):
+    tx = make_tx(spark, rows)
+    cutoffs = [dt.date(2025, 7, 1), dt.date(2025, 8, 1), dt.date(2025, 9, 1), dt.date(2025, 10, 1)]
+    dates = [c - dt.timedelta(days=1) for c in cutoffs]
+    hist = {(r["customer_id"], r["ref_date"]): r["segment"]
+            for r in lc.lifecycle_history(tx, cutoffs[0], cutoffs[-1]).collect() if r["ref_date"] in dates}
+    want = {}
+    for (c, d), s in hist.items():
+        if d == dates[0]:
+            continue
+        prev = dates[dates.index(d) - 1]
+        key = (d, hist.get((c, prev)), s)
+        want[key] = want.get(key, 0) + 1
+    spans = lc.segment_spans(tx, cutoffs[0], cutoffs[-1])
+    got = {(r["ref_date"], r["previous_segment"], r["segment"]): r["customers"]
+           for r in lc.segment_transitions(spans, dates).collect()}
+    assert got == want
