@@ -18,7 +18,7 @@ from collections import deque
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -80,7 +80,7 @@ def pack_bin(ids: list[np.ndarray], doc_ids: np.ndarray, first_sequence: int, le
 
 
 def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window: int = 1 << 16,
-         bin_bytes: int = 8 << 20, end_id: int = 1) -> DataFrame:
+         bin_bytes: int = 8 << 20, end_id: int = 1, phase: Column | None = None, spread: Column | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens, one row per piece.
 
     A document's ids are those of its text and then ``end_id``. A piece is a
@@ -89,16 +89,23 @@ def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window
     (little-endian 32-bit ids). Each id lies in exactly one piece. Windows of
     ``window`` tokens follow the source mix as closely as whole documents allow.
 
+    ``phase`` (a non-negative integer per row) keeps a training order: sequences
+    of a lower phase have lower ids. Inside a phase, ``spread`` deals documents
+    to bins and orders them; by default it is a hash of the id.
+
     A null text is an empty one; strings that name special tokens are ordinary
     text; documents without a source share a queue. Repeated rows are packed as
     often as they occur; no rows give no pieces. ``length`` is a power of two.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    spread = F.xxhash64("doc_id")
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    docs = docs.withColumn("bin", F.pmod(spread, F.lit(total // bin_bytes + 1)))
+    docs = docs.select(
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), "text",
+        (F.lit(0) if phase is None else phase).alias("phase"), (F.xxhash64("doc_id") if spread is None else spread).alias("spread"))
+    phases = docs.groupBy("phase").agg(F.sum(size).alias("bytes"))
+    largest, total = phases.agg(F.max("bytes"), F.sum("bytes")).first()
+    bins = F.lit((largest or 0) // bin_bytes + 1)
+    docs = docs.withColumn("bin", F.col("phase") * bins + F.pmod("spread", bins)).drop("phase")
 
     # What a source's share of all earlier bins exceeds its bytes there; one row per bin and source.
     cells = docs.groupBy("bin", "source").agg(F.sum(size).alias("own"))
@@ -107,13 +114,13 @@ def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window
     by_source = W.partitionBy("source")
     credit = cells.join(bins, "bin").select(
         F.col("bin").alias("to_bin"), F.col("source").alias("queue"), "all",
-        (F.sum("own").over(by_source) / F.lit(max(total, 1)) * (F.col("upto") - F.col("all"))
+        (F.sum("own").over(by_source) / F.lit(total or 1) * (F.col("upto") - F.col("all"))
          - (F.sum("own").over(by_source.orderBy("bin")) - F.col("own"))).alias("credit"))
 
     shared, schema = spark.sparkContext.broadcast(encoder), arrow_schema(PIECES)
 
     def pack_group(texts: pa.Table, credits: pa.Table) -> pa.Table:
-        texts = texts.sort_by([("doc_id", "ascending"), ("source", "ascending")])
+        texts = texts.sort_by([("spread", "ascending"), ("doc_id", "ascending")])
         ids = [np.append(shared.value.encode_to_numpy(text or ""), np.uint32(end_id)) for text in texts["text"].to_pylist()]
         sizes = [len(x) for x in ids]
         per_byte = sum(sizes) / credits["all"][0].as_py()

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.llm.common import map_batches, utf8
+from pulsekit.llm.common import Scratch, map_batches, utf8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_distinct")
 SYMBOLS = b"#*$%&|<>"
@@ -192,8 +192,6 @@ def judge(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> D
     rejects them, whose number is in ``rule``. Without usable labels there are
     no rules. Returns one row per input row.
     """
-    from pulsekit.llm.common import Scratch
-
     counts = with_features(Scratch(docs.sparkSession).save(with_counts(docs), "text-counts"))
     known = labels.filter("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id")
     base_failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
@@ -204,3 +202,9 @@ def judge(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> D
     return judged.select("doc_id", *COUNTS[:5], "base_failed",
                          (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"),
                          F.when(~F.col("base_failed"), F.col("rule")).alias("rule"))
+
+
+def keep(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps; of rows that share an id, all if one is kept."""
+    kept = judge(docs, labels, most_labelled).filter("kept").select("doc_id")
+    return docs.join(Scratch(docs.sparkSession).save(kept, "good-documents"), "doc_id", "left_semi")
