@@ -121,7 +121,8 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     runs = Scratch(docs.sparkSession).save(repeated_runs(docs, least_words), "repeated-runs").select(
         F.col("doc_id").alias("_doc"), F.col("print").alias("_print"), F.col("runs").alias("_runs"))
-    joined = docs.join(runs, (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_print")), "left")
+    # The list of runs grows with the corpus, so it is never broadcast.
+    joined = docs.join(runs.hint("merge"), (docs["doc_id"] == F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_print")), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x, k: ~F.exists("_runs", lambda r: k.between(r["from"], r["to"])))
     changed = F.col("_runs").isNotNull()

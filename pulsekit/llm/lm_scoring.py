@@ -112,6 +112,6 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     Without target text every difference reflects the background alone.
     """
-    marked = docs.select("doc_id", "text").join(
-        target_ids.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
+    marked = docs.select("doc_id", "text").join(  # the ids grow with the corpus, so they are never broadcast
+        target_ids.select("doc_id", F.lit(True).alias("target")).distinct().hint("merge"), "doc_id", "left")
     return score(docs, *matched(*count(marked)))

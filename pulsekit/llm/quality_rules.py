@@ -207,4 +207,5 @@ def judge(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> D
 def keep(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps; of rows that share an id, all if one is kept."""
     kept = judge(docs, labels, most_labelled).filter("kept").select("doc_id")
-    return docs.join(Scratch(docs.sparkSession).save(kept, "good-documents"), "doc_id", "left_semi")
+    kept = Scratch(docs.sparkSession).save(kept, "good-documents")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")  # the ids grow with the corpus, so they are never broadcast

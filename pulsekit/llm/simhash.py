@@ -165,6 +165,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     """The documents whose id is the smallest of their near-duplicate group, one row for each id."""
     groups = near_duplicates(docs, shingle, max_bits).filter("doc_id = component_id")
     kept = Scratch(docs.sparkSession).save(groups.groupBy("doc_id").agg(F.count("*").alias("copies")), "kept-documents")
-    once = docs.join(kept.filter("copies = 1"), "doc_id", "left_semi")
+    # The ids grow with the corpus, so they are never broadcast.
+    once = docs.join(kept.filter("copies = 1").hint("merge"), "doc_id", "left_semi")
     repeated = docs.join(kept.filter("copies > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated)
