@@ -103,7 +103,7 @@ def fit(texts: list[bytes | None], labels: np.ndarray, least_docs: int = 5, spar
     return Model(weights, float(w[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 10_000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000) -> Model:
     """Fit on at most ``most_labelled`` labelled documents, those with the lowest hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null rows do not count).
