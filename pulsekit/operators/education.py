@@ -7,12 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsekit.functions.joins import broadcast_if_small
 from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_micros, midnight
 
-#: Largest course catalogue turned into pivot columns.
-MAX_PIVOT_COURSES = 1000
-
 
 def episodes_completed(completions: DataFrame, as_of, distinct_episodes: bool = False) -> DataFrame:
     """``user_id, course, done``: completion rows with an episode before ``as_of``.
@@ -35,10 +31,9 @@ def course_progress(completions: DataFrame, episodes: DataFrame, as_of,
                     distinct_episodes: bool = False) -> DataFrame:
     """``user_id, course, progress = done / total``; NULL for an unknown or empty course.
 
-    Repeats can push progress above 1.  The per-course lengths are broadcast
-    after a size check.
+    Repeats can push progress above 1.
     """
-    lengths = broadcast_if_small(course_lengths(episodes))
+    lengths = course_lengths(episodes)
     return (episodes_completed(completions, as_of, distinct_episodes).join(lengths, "course", "left")
             .select("user_id", "course",
                     F.try_divide(F.col("done").cast("double"), F.col("total").cast("double"))
@@ -61,12 +56,9 @@ def pivot_column(course: str) -> str:
     return "progress_" + course.replace("-", "_")
 
 
-def catalogue_courses(catalog: DataFrame, limit: int = MAX_PIVOT_COURSES) -> list[str]:
-    """Course slugs of the catalogue in its stored order (a bounded list)."""
-    rows = catalog.select("course").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"course catalogue has more than {limit} courses")
-    return [r["course"] for r in rows]
+def catalogue_courses(catalog: DataFrame) -> list[str]:
+    """Course slugs of the catalogue in its stored order, one for each pivot column."""
+    return [r["course"] for r in catalog.select("course").collect()]
 
 
 def _pivot_aggs(courses: list[str]) -> list[F.Column]:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.functions.joins import broadcast_if_small
 from pulsekit.session import shared_dir
 from pulsekit.schemas import POINT_TXNS, PRODUCTS, TXN_PRODUCTS
 from pulsekit.sources.partitioned import read_optional, read_watermark, store_watermark
@@ -15,9 +14,6 @@ from pulsekit.sources.tables import check_schema
 
 TXN_COLUMNS = tuple(f.name for f in POINT_TXNS.fields)
 
-#: Largest batch of new transaction ids broadcast when probing the clean table.
-MERGE_BROADCAST_ROWS = 5_000_000
-
 
 def quarantine_reason() -> F.Column:
     """Why a row cannot be placed, or NULL for a usable row."""
@@ -74,13 +70,12 @@ def ingest_point_txns(spark: SparkSession, raw: DataFrame, clean_path: str,
 def _new_ids_only(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rows of ``batch`` whose ``txn_id`` is not yet in ``stored``.
 
-    The stored table is only probed for the batch's ids (semi join with the
-    batch ids broadcast when small), then the batch is anti-joined with the
+    The stored table is only probed for the batch's ids (semi join), then the batch is anti-joined with the
     few ids found, so the large table is scanned once, ``txn_id`` column only.
     """
     if stored is None:
         return batch
-    ids = broadcast_if_small(batch.select("txn_id"), MERGE_BROADCAST_ROWS)
+    ids = batch.select("txn_id")
     present = stored.select("txn_id").join(ids, "txn_id", "left_semi").distinct()
     return batch.join(present, "txn_id", "left_anti")
 
@@ -133,8 +128,7 @@ def quality_report(tx: DataFrame, lines: DataFrame, products: DataFrame,
     """``check, rows``: nine defect counts over the raw exports.
 
     Each export is scanned once.  Transactions are summarised per ``txn_id``
-    and product lines per ``txn_id`` (with unknown products counted through
-    the size-checked catalogue broadcast); a full outer join of the two,
+    and product lines per ``txn_id`` (with unknown products counted); a full outer join of the two,
     co-partitioned on ``txn_id``, gives every count in one final aggregate.
     Fails when a required column is missing or mistyped.
     """
@@ -148,8 +142,7 @@ def quality_report(tx: DataFrame, lines: DataFrame, products: DataFrame,
         F.count(F.when(F.col("created_at").isNull(), 1)).alias("no_time"),
         F.count(F.when(F.col("points").isNull(), 1)).alias("no_points"),
         F.count(F.when(late, 1)).alias("late"))
-    catalogue = broadcast_if_small(products.select("product_id").distinct()
-                                   .withColumn("known", F.lit(True)))
+    catalogue = products.select("product_id").distinct().withColumn("known", F.lit(True))
     per_line = (lines.select("txn_id", "product_id").join(catalogue, "product_id", "left")
                 .groupBy("txn_id").agg(F.count(F.lit(1)).alias("lines"),
                                        F.count(F.when(F.col("known").isNull(), 1)).alias("unknown")))

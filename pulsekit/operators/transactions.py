@@ -80,7 +80,7 @@ def _daypart_counts(hour: F.Column, utc_offset: int) -> list:
 
 
 def customer_days(tx: DataFrame, as_of: dt.date | str | None = None,
-                  utc_offset: int = -3) -> DataFrame:
+                  utc_offset: int = -3, count_once: bool = True) -> DataFrame:
     """One row per (customer_id, day) with a valid transaction before ``as_of``.
 
     Columns: ``txns`` (distinct transactions), ``net_points``, ``earned``
@@ -88,8 +88,14 @@ def customer_days(tx: DataFrame, as_of: dt.date | str | None = None,
     ``last_at``, ``span_micros`` (``last_at - first_at``) and the day-part
     counts of :func:`pulsekit.operators.txn_features.daypart_counts`.  NULL
     points add nothing and an empty sum is 0.
+
+    With ``count_once`` off, repeats of a ``txn_id`` are not removed first, which saves a
+    shuffle of all transactions; use it when only days and times are read.
     """
-    rows = valid_transactions(tx, as_of)
+    if count_once:
+        rows = valid_transactions(tx, as_of)
+    else:
+        rows = usable(tx) if as_of is None else usable(tx).where(before("created_at", as_of))
     points = F.col("points")
     summary = (
         rows.groupBy("customer_id", F.to_date("created_at").alias("day"))

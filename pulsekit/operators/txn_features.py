@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.joins import broadcast_if_small
 from pulsekit.functions.time import (
     MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, elapsed_micros, in_window)
 from pulsekit.operators.transactions import active_days, customer_days, valid_transactions
@@ -125,14 +124,19 @@ def feature_columns(as_of) -> list[F.Column]:
     return cols
 
 
-def _features_frame(tx: DataFrame, as_of: dt.date | str) -> DataFrame:
-    return (customer_days(tx, as_of).groupBy("customer_id")
+#: Features that read only active days and first and last times, which repeated rows cannot change.
+TIME_FEATURES = ("age_days", "active_days_", "hours_", "mean_gap_")
+
+
+def _features_frame(tx: DataFrame, as_of: dt.date | str, count_once: bool = True) -> DataFrame:
+    return (customer_days(tx, as_of, count_once=count_once).groupBy("customer_id")
             .agg(*feature_aggregates(as_of))
             .select("customer_id", *feature_columns(as_of)))
 
 
 def _pick(tx: DataFrame, as_of, names: list[str]) -> DataFrame:
-    return _features_frame(tx, as_of).select("customer_id", *names)
+    count_once = not all(name.startswith(TIME_FEATURES) for name in names)
+    return _features_frame(tx, as_of, count_once).select("customer_id", *names)
 
 
 def customer_age(tx: DataFrame, as_of) -> DataFrame:
@@ -192,7 +196,7 @@ def mean_activation_gap(tx: DataFrame, as_of) -> DataFrame:
 
 def daily_span(tx: DataFrame, as_of) -> DataFrame:
     """``customer_id, day, hours``: first to last transaction of each customer-day."""
-    return customer_days(tx, as_of).select(
+    return customer_days(tx, as_of, count_once=False).select(
         "customer_id", "day",
         (F.col("span_micros").cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("hours"))
 
@@ -214,7 +218,7 @@ def product_shares(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
     ignored.  The catalogue is broadcast only after a size check.
     """
     txns = valid_transactions(tx, as_of)
-    catalogue = broadcast_if_small(products.select("product_id", "name", "category"))
+    catalogue = products.select("product_id", "name", "category")
     joined = (txns.join(lines.select("txn_id", "product_id"), "txn_id", "left")
               .join(catalogue, "product_id", "left"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -238,7 +242,7 @@ def _product_days(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
                   rules: tuple[ProductRule, ...]) -> DataFrame:
     """Joined product rows and rule matches per (customer_id, day)."""
     txns = valid_transactions(tx, as_of)
-    catalogue = broadcast_if_small(products.select("product_id", "name", "category"))
+    catalogue = products.select("product_id", "name", "category")
     joined = (txns.join(lines.select("txn_id", "product_id"), "txn_id", "left")
               .join(catalogue, "product_id", "left"))
     return (joined.groupBy("customer_id", F.to_date("created_at").alias("day"))

@@ -70,6 +70,9 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
     written: list[dt.date] = []
     if not cutoffs:
         return written
+    # Until they are written again, the dates do not count as complete, so a
+    # stopped rebuild resumes where it stopped.
+    record_dates(spark, path, [d - dt.timedelta(days=1) for d in cutoffs], complete=False)
     # One pass: customers (to size files per date) and the first active day
     # (a ref date before it has no rows and must not keep older ones).
     stats = (usable(tx).where(F.col("created_at") < F.lit(cutoffs[-1]).cast("timestamp_ntz"))
@@ -88,32 +91,32 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
 
 
 def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_path: str,
-                      stop) -> DataFrame:
+                      stop, start=None) -> DataFrame:
     """Rewrite the history dates that rows ingested since the watermark can change.
 
     A valid row created on day ``X`` changes every snapshot dated ``X`` or
     later, so the affected ref dates run from the earliest such day to
-    ``stop - 1``; earlier dates are not touched.  The new watermark (latest
-    ``ingested_at`` seen) is stored after the rewrite commits.  Returns
-    ``ref_date, rows`` for the rewritten dates.
+    ``stop - 1``; earlier dates are not touched, nor any before the cutoff
+    ``start`` at which the history begins. The new watermark, just after the latest
+    ``ingested_at`` seen, is stored after the rewrite commits, so a run with
+    nothing new rewrites nothing. Returns ``ref_date, rows`` for the rewritten dates.
     """
-    stop = as_date(stop)
     mark = read_watermark(spark, watermark_path)
-    rows = usable(tx)
-    late = rows if mark is None else rows.where(F.col("ingested_at") >= F.lit(mark).cast("timestamp_ntz"))
-    found = late.agg(F.min(F.to_date("created_at")).alias("first_day"),
-                     F.max("ingested_at").alias("top")).first()
-    top = tx.agg(F.max("ingested_at").alias("top")).first()["top"]
-    first_day = found["first_day"]
-    hi = stop - dt.timedelta(days=1)
-    if first_day is None or first_day > hi:
-        if top is not None:
-            store_watermark(spark, watermark_path, top)
+    new = F.lit(True) if mark is None else F.col("ingested_at") >= F.lit(mark).cast("timestamp_ntz")
+    valid = F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()
+    found = tx.where(new).agg(F.min(F.when(valid, F.to_date("created_at"))).alias("first_day"),
+                              F.max("ingested_at").alias("top")).first()
+    first, last = found["first_day"], as_date(stop) - dt.timedelta(days=1)
+    if first is not None and start is not None:
+        first = max(first, as_date(start) - dt.timedelta(days=1))
+    affected = first is not None and first <= last
+    if affected:
+        backfill_lifecycle(spark, tx, first + dt.timedelta(days=1), stop, path)
+    if found["top"] is not None:
+        store_watermark(spark, watermark_path, found["top"] + dt.timedelta(microseconds=1))
+    if not affected:
         return spark.createDataFrame([], "ref_date date, rows bigint")
-    backfill_lifecycle(spark, tx, first_day + dt.timedelta(days=1), stop, path)
-    if top is not None:
-        store_watermark(spark, watermark_path, top)
-    return (spark.read.parquet(path).where(F.col("ref_date").between(first_day, hi))
+    return (spark.read.parquet(path).where(F.col("ref_date").between(first, last))
             .groupBy("ref_date").agg(F.count(F.lit(1)).alias("rows")).orderBy("ref_date"))
 
 
@@ -130,8 +133,12 @@ def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: Dat
     pending = [c for c in sorted({as_date(c) for c in cutoffs}) if c - dt.timedelta(days=1) not in done]
     if not pending:
         return []
-    write_partitions(transaction_features_series(tx, lines, products, pending, rules), path,
-                     files_per_partition=files_per_date(tx))
     refs = [c - dt.timedelta(days=1) for c in pending]
+    record_dates(spark, path, refs, complete=False)
+    features = transaction_features_series(tx, lines, products, pending, rules)
+    write_partitions(features, path, files_per_partition=files_per_date(tx))
+    # A customer has a row from the first transaction on, so only dates before any transaction are empty.
+    first = usable(tx).agg(F.min(F.to_date("created_at"))).first()[0]
+    clear_partitions(spark, path, features.schema, [d for d in refs if first is None or d < first])
     record_dates(spark, path, refs)
     return refs

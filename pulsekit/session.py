@@ -20,8 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     UTC session time zone (timestamps are UTC wall-clock ``TIMESTAMP_NTZ``),
     adaptive execution with partition coalescing and skew-join splitting,
-    streaming state kept in RocksDB (the landing stream remembers every
-    transaction id, more than memory should hold), and no web UI.
+    and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,8 +33,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", os.environ.get("PULSEKIT_DRIVER_MEMORY", "8g"))
     )
     for key, value in (extra or {}).items():
@@ -49,8 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables the jobs write and for checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.  Only
-    when the session has none (a local run or a test) is a fresh scratch folder
-    created and registered as the checkpoint folder.
+    a local session without one (a test) gets a fresh scratch folder, registered
+    as the checkpoint folder; on a cluster a missing setting is an error.
     """
     try:
         sc = spark.sparkContext
@@ -66,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
             return sc.getCheckpointDir() or configured
         return configured
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     scratch = tempfile.mkdtemp(prefix="run-")
     if sc is not None:
         sc.setCheckpointDir(scratch)

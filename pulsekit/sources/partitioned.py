@@ -83,12 +83,14 @@ def write_snapshots(spark: SparkSession, df: DataFrame, path: str, schema: T.Str
 
     ``dates`` lists every date the caller recomputed; those among them with
     no rows in ``df`` are cleared, so a date that became empty does not keep
-    its old rows.  Listing the dates costs one pass over ``df``'s dates only
-    when ``dates`` is given.
+    its old rows.
     """
+    if dates:
+        df = df.persist()  # the rows are read for the write and for their dates
     write_partitions(df, path, files_per_partition=files_per_partition)
     if dates:
         present = {r["ref_date"] for r in df.select("ref_date").distinct().collect()}
+        df.unpersist()
         clear_partitions(spark, path, schema, [d for d in dates if d not in present])
 
 
@@ -97,20 +99,21 @@ def ledger_path(path: str) -> str:
 
 
 def committed_dates(spark: SparkSession, path: str) -> set[dt.date]:
-    """Dates recorded as fully written to the table at ``path``."""
+    """Dates whose latest entry in the ledger says that they are fully written to the table at ``path``."""
     ledger = read_optional(spark, ledger_path(path))
     if ledger is None:
         return set()
-    return {r["ref_date"] for r in ledger.select("ref_date").distinct().collect()}
+    latest = ledger.groupBy("ref_date").agg(F.max_by("complete", "logged_at").alias("complete"))
+    return {r["ref_date"] for r in latest.where("complete").collect()}
 
 
-def record_dates(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
-    """Append ``dates`` to the ledger after their write has committed."""
+def record_dates(spark: SparkSession, path: str, dates: list[dt.date], complete: bool = True) -> None:
+    """Append ``dates`` to the ledger: as complete once their write has committed, as not complete before a rewrite."""
     if not dates:
         return
     rows = [(d,) for d in dates]
     (spark.createDataFrame(rows, "ref_date date")
-     .withColumn("committed_at", F.localtimestamp().cast("timestamp_ntz"))
+     .withColumns({"complete": F.lit(complete), "logged_at": F.localtimestamp().cast("timestamp_ntz")})
      .coalesce(1).write.mode("append").parquet(ledger_path(path)))
 
 

@@ -12,12 +12,10 @@ from pulsekit.operators.ingest import TXN_COLUMNS
 from pulsekit.session import fresh_path
 from pulsekit.streaming import transactions as st
 
-#: File name pattern of the transaction feed inside the input folder.
-FEED_PATTERN = "point_txns.parquet"
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.point_stream(spark, data_dir, FEED_PATTERN)
+    # The final star makes the name a pattern, which a stream reads whether it is a file or a folder.
+    return st.point_stream(spark, f"{data_dir.rstrip('/')}/point_txns.parquet*")
 
 
 def streaming_point_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

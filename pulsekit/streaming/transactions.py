@@ -1,172 +1,150 @@
 """Structured Streaming over the point-transaction feed.
 
-The feed is a folder of Parquet files arriving in ingestion order.  Every
-query keeps its progress and state in a checkpoint, and its sink writes each
-micro-batch into a folder named after the batch id with ``overwrite``, so a
-batch replayed after a failure replaces its own output instead of adding to
-it: stopping and restarting neither loses nor repeats rows.
-
-Late rows: a transaction may arrive up to ``lateness`` after it happened.  The
-event-time watermark trails the newest ``created_at`` by ``lateness`` plus one
-day, so state for a key is kept for as long as a late row for it can still
-arrive, and then dropped.
+The feed is a table of Parquet files that keeps growing.  Every micro-batch lands its
+valid rows in a table partitioned by day and batch, and then only the days
+it touched are computed again from that table.  So a row counts however late it
+arrives, no state grows with the feed, and repeats are looked for only among
+rows of the same day (copies share ``created_at``).
+
+A batch replayed after a failure ignores its own earlier output and replaces it:
+stopping and restarting neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsekit.operators.activity import daily_active_users
 from pulsekit.operators.ingest import TXN_COLUMNS, quarantine_reason
 from pulsekit.operators.lifecycle import SNAPSHOT_COLUMNS
+from pulsekit.operators.transactions import customer_day_summary
 from pulsekit.plans.backfill import backfill_lifecycle
 from pulsekit.schemas import POINT_TXNS
-from pulsekit.sources.partitioned import committed_dates
+from pulsekit.sources.partitioned import committed_dates, read_optional, write_partitions
 
-#: How late a transaction may arrive after ``created_at``.
-DEFAULT_LATENESS = "40 days"
 
-
-def point_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def point_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream with the declared schema (never inferred)."""
-    reader = spark.readStream.schema(POINT_TXNS).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(POINT_TXNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
-def _watermarked(stream: DataFrame, lateness: str) -> DataFrame:
-    # Watermarks need a TIMESTAMP column; created_at is wall-clock UTC.
-    delay = f"{int(lateness.split()[0]) + 1} days"
-    return (stream.where(quarantine_reason().isNull())
-            .withColumn("event_time", F.col("created_at").cast("timestamp"))
-            .withWatermark("event_time", delay))
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+         available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def _write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch_id").parquet(path))
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True) -> StreamingQuery:
-    writer = (query_df.writeStream.outputMode(output_mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def land_batch(batch: DataFrame, batch_id: int, path: str) -> list[dt.date]:
+    """Add the batch's valid rows that are not in the table at ``path`` yet; return the batch's days."""
+    rows = (batch.where(quarantine_reason().isNull()).select(*TXN_COLUMNS).dropDuplicates(["txn_id"])
+            .withColumn("day", F.to_date("created_at")))
+    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
+    stored = read_optional(batch.sparkSession, path)
+    if stored is not None:
+        known = stored.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+        rows = rows.join(known.select("day", "txn_id"), ["day", "txn_id"], "left_anti")
+    _write_batch(rows.repartition("day", F.pmod("txn_id", F.lit(8))), batch_id, path, "day")
+    return days
+
+
+def landed_rows(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The transactions landed at ``path``, of the given days only if there are any given."""
+    stored = read_optional(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], POINT_TXNS)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(days))
+    return stored.select(*TXN_COLUMNS)
 
 
 def ingest_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Continuously land the feed: one row per ``txn_id`` over the whole stream.
 
-    Repeats are dropped against the stream's de-duplication state whenever
-    they arrive; unusable rows go to the quarantine folder with a reason.
+    Unusable rows go to the quarantine folder with a reason, each distinct row
+    once.
     """
-    deduped = stream.dropDuplicates(["txn_id"]).withColumn("reason", quarantine_reason())
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, clean_path)
+        bad = batch.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()).dropDuplicates(["txn_id"])
+        stored = read_optional(batch.sparkSession, quarantine_path)
+        if stored is not None:
+            bad = bad.join(stored.where(F.col("batch_id") != batch_id).select("txn_id"), "txn_id", "left_anti")
+        _write_batch(bad, batch_id, quarantine_path)
+
+    return _run(stream, sink, checkpoint, available_now)
 
+
+def _day_table_stream(stream: DataFrame, path: str, checkpoint: str, summary: Callable[[DataFrame], DataFrame],
+                      available_now: bool) -> StreamingQuery:
+    """Keep a table by day: land each batch, then replace the days it touched."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (batch.where(F.col("reason").isNull()).select(*TXN_COLUMNS)
-             .write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}"))
-            (batch.where(F.col("reason").isNotNull())
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    return _run(deduped, sink, checkpoint, available_now=available_now)
-
-
-def daily_active_stream(stream: DataFrame, changes_path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Maintain distinct active customers per day as rows arrive, late ones included.
-
-    A (day, customer) pair is counted once: repeats are dropped against the
-    de-duplication state, kept while a late row for the pair can still
-    arrive.  The per-day counts are a streaming aggregate in update mode; each
-    batch appends the days whose count changed to a change log, and
-    :func:`daily_active_counts` reads the newest count of each day.
-    """
-    counts = (_watermarked(stream, lateness)
-              .select(F.to_date("created_at").alias("day"), "customer_id", "event_time")
-              .dropDuplicatesWithinWatermark(["day", "customer_id"])
-              .groupBy("day").agg(F.count(F.lit(1)).alias("dau")))
-    return _run(counts, _batch_writer(changes_path), checkpoint, output_mode="update",
-                available_now=available_now)
+        days = land_batch(batch, batch_id, f"{path}/landed")
+        if days:
+            rows = landed_rows(batch.sparkSession, f"{path}/landed", days)
+            write_partitions(summary(rows), f"{path}/days", "day", files_per_partition=1)
 
+    return _run(stream, sink, checkpoint, available_now)
 
-def daily_active_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """``day, dau``: the newest count of each day in the change log."""
-    return (spark.read.parquet(changes_path).groupBy("day")
-            .agg(F.max_by("dau", "batch_id").alias("dau")).orderBy("day"))
 
+def daily_active_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain distinct active customers per day under ``path`` as rows arrive, late ones included."""
+    return _day_table_stream(stream, path, checkpoint, daily_active_users, available_now)
 
-def customer_day_stream(stream: DataFrame, changes_path: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, available_now: bool = True) -> StreamingQuery:
-    """Maintain per (customer, day) counts and point sums as rows arrive.
 
-    Update mode emits the changed rows of each batch; they are appended to a
-    change log, and :func:`latest_customer_days` reads the newest version of
-    each key.
-    """
-    points = F.col("points")
-    summary = (_watermarked(stream, lateness)
-               .dropDuplicatesWithinWatermark(["txn_id"])
-               .groupBy("customer_id", F.to_date("created_at").alias("day"))
-               .agg(F.count(F.lit(1)).alias("txns"),
-                    F.coalesce(F.sum(points), F.lit(0)).alias("net_points"),
-                    F.coalesce(F.sum(F.when(points > 0, points)), F.lit(0)).alias("earned"),
-                    F.coalesce(F.sum(F.when(points < 0, points)), F.lit(0)).alias("spent"),
-                    F.min("created_at").alias("first_at"),
-                    F.max("created_at").alias("last_at")))
-    return _run(summary, _batch_writer(changes_path), checkpoint, output_mode="update",
-                available_now=available_now)
-
-
-def latest_customer_days(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current customer-day summary: the newest change of each key."""
-    cols = ["txns", "net_points", "earned", "spent", "first_at", "last_at"]
-    changes = spark.read.parquet(changes_path)
-    newest = (changes.groupBy("customer_id", "day")
-              .agg(F.max_by(F.struct(*cols), "batch_id").alias("v")))
-    return newest.select("customer_id", "day", *[F.col(f"v.{c}").alias(c) for c in cols])
+def daily_active_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``day, dau``: the counts that :func:`daily_active_stream` maintains."""
+    return spark.read.parquet(f"{path}/days").select("day", "dau").orderBy("day")
+
+
+def customer_day_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain per (customer, day) counts and point sums under ``path`` as rows arrive, late ones included."""
+    return _day_table_stream(stream, path, checkpoint, customer_day_summary, available_now)
+
+
+def latest_customer_days(spark: SparkSession, path: str) -> DataFrame:
+    """The summary that :func:`customer_day_stream` maintains."""
+    return spark.read.parquet(f"{path}/days").select(
+        "customer_id", "day", "txns", "net_points", "earned", "spent", "first_at", "last_at")
 
 
 def lifecycle_snapshot_stream(stream: DataFrame, clean_path: str, history_path: str,
                               checkpoint: str, first_cutoff: dt.date | None = None,
                               available_now: bool = True) -> StreamingQuery:
-    """Append each day's lifecycle snapshot once the feed has passed its midnight.
+    """Keep the daily lifecycle history as the feed passes each midnight.
 
-    Each batch lands its new transactions (de-duplicated against the stream's
-    state) and, for every midnight the newest ``created_at`` has passed since
-    the last snapshot, writes the snapshot for that cutoff from the landed
-    table.  Snapshot dates are recorded in the history ledger.
+    A batch adds the snapshots of the midnights it passes, and rewrites the
+    stored ones that its late rows change, so the history always equals one
+    computed from all rows landed. A batch that does neither reads no landed rows.
     """
-    deduped = stream.dropDuplicates(["txn_id"]).where(quarantine_reason().isNull())
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.select(*TXN_COLUMNS).write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
-        landed = spark.read.parquet(clean_path).select(*TXN_COLUMNS)
-        top = landed.agg(F.max("created_at").alias("t")).first()["t"]
-        if top is None:
+        spark, day = batch.sparkSession, dt.timedelta(days=1)
+        days = land_batch(batch, batch_id, clean_path)
+        if not days:
             return
         done = committed_dates(spark, history_path)
-        last_cutoff = top.date()                       # its midnight has been passed
-        start = (max(done) + dt.timedelta(days=2)) if done else (
-            first_cutoff or landed.agg(F.min("created_at")).first()[0].date() + dt.timedelta(days=1))
-        if start <= last_cutoff:
-            backfill_lifecycle(spark, landed, start, last_cutoff, history_path)
+        last = max(days[-1], max(done) + day) if done else days[-1]  # the newest midnight passed
+        start = min(days[0] + day, max(done) + 2 * day) if done else days[0] + day
+        start = max(start, first_cutoff or start)
+        if start <= last:
+            backfill_lifecycle(spark, landed_rows(spark, clean_path), start, last, history_path)
 
-    return _run(deduped, sink, checkpoint, available_now=available_now)
+    return _run(stream, sink, checkpoint, available_now)
 
 
 def stored_snapshots(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.parquet(history_path).select(*SNAPSHOT_COLUMNS)
-

@@ -63,12 +63,12 @@ def test_late_row_refresh_equals_full_rebuild(spark):
     path, wm = f"{_scratch()}/h", f"{_scratch()}/w"
     backfill_lifecycle(spark, tx.where(F.col("ingested_at") < F.lit(mark)), "2025-08-05", "2025-09-20", path)
     store_watermark(spark, wm, mark)
-    before = spark.read.parquet(f"{path}/_ledger").groupBy("ref_date").count().collect()
+    before = spark.read.parquet(f"{path}/_ledger").where("complete").groupBy("ref_date").count().collect()
     out = refresh_late_rows(spark, tx, path, wm, "2025-09-20")
     first = min(r["ref_date"] for r in out.collect())
     assert first == min(dt.date.fromisoformat(a[:10]) for t, _, a, _ in rows if t in late_ids)
     # Only the affected dates were written again: the ledger gained entries for them alone.
-    after = {r["ref_date"]: r["count"] for r in spark.read.parquet(f"{path}/_ledger").groupBy("ref_date").count().collect()}
+    after = {r["ref_date"]: r["count"] for r in spark.read.parquet(f"{path}/_ledger").where("complete").groupBy("ref_date").count().collect()}
     for r in before:
         assert after[r["ref_date"]] == r["count"] + (1 if r["ref_date"] >= first else 0)
     expect = lifecycle_history(tx, "2025-08-05", "2025-09-20")
@@ -99,7 +99,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     second_half.write.parquet(f"{landing}/part2")
     st.ingest_stream(st.point_stream(spark, f"{landing}/*"), clean, quarantine, ckpt).awaitTermination()
     expect, _ = split_clean(raw)
-    assert _same(spark.read.parquet(clean).drop("batch_id"), expect)
+    assert _same(spark.read.parquet(clean).select(*expect.columns), expect)
 
 
 def test_date_spine_and_snapshot_writes(spark):
@@ -167,3 +167,60 @@ def test_streaming_daily_counts_follow_late_rows(spark):
     st.daily_active_stream(st.point_stream(spark, f"{landing}/*"), changes, ckpt).awaitTermination()
     got = st.daily_active_counts(spark, changes)
     assert _same(got, daily_active_users(raw))
+
+
+def test_very_late_row_counts_in_every_stream(spark):
+    from pulsekit.operators.transactions import customer_day_summary
+    rows = [(1, "a", "2025-01-05 10:00:00", 5), (2, "b", "2025-06-05 10:00:00", 7), (3, "a", "2025-06-05 11:00:00", -2)]
+    late = [(4, "c", "2025-01-05 12:00:00", 9), (1, "a", "2025-01-05 10:00:00", 5)]  # five months late, and a repeat
+    landing, path = _scratch(), _scratch()
+    for part in (rows, late):
+        make_tx(spark, part).write.mode("append").parquet(f"{landing}/point_txns.parquet")
+        feed = lambda: st.point_stream(spark, f"{landing}/point_txns.parquet*")
+        st.daily_active_stream(feed(), f"{path}/d", f"{path}/kd").awaitTermination()
+        st.customer_day_stream(feed(), f"{path}/c", f"{path}/kc").awaitTermination()
+        st.lifecycle_snapshot_stream(feed(), f"{path}/l", f"{path}/h", f"{path}/kh").awaitTermination()
+    everything = make_tx(spark, rows + late[:1])
+    assert {(str(r.day), r.dau) for r in st.daily_active_counts(spark, f"{path}/d").collect()} == {
+        ("2025-01-05", 2), ("2025-06-05", 2)}
+    assert _same(st.latest_customer_days(spark, f"{path}/c"), customer_day_summary(everything))
+    expect = lifecycle_history(everything, "2025-01-06", "2025-06-05")
+    assert _same(st.stored_snapshots(spark, f"{path}/h").select(*expect.columns), expect)
+
+
+def test_batch_replay_replaces_its_own_rows(spark):
+    path, batch = f"{_scratch()}/l", make_tx(spark, ROWS[:20])
+    st.land_batch(batch, 3, path)
+    st.land_batch(batch, 3, path)
+    st.land_batch(batch, 4, path)
+    assert _same(st.landed_rows(spark, path), split_clean(batch)[0])
+
+
+def test_stopped_rebuild_resumes(spark):
+    from pulsekit.sources.partitioned import committed_dates, record_dates
+    path, tx = f"{_scratch()}/h", make_tx(spark, ROWS)
+    backfill_lifecycle(spark, tx.where("txn_id % 2 = 0"), "2025-08-05", "2025-08-10", path)
+    # A rebuild over all rows that stops after two of the six dates.
+    record_dates(spark, path, [dt.date(2025, 8, d) for d in range(4, 10)], complete=False)
+    backfill_lifecycle(spark, tx, "2025-08-05", "2025-08-06", path)
+    assert committed_dates(spark, path) == {dt.date(2025, 8, 4), dt.date(2025, 8, 5)}
+    backfill_lifecycle(spark, tx, "2025-08-05", "2025-08-10", path, resume=True)
+    expect = lifecycle_history(tx, "2025-08-05", "2025-08-10")
+    assert _same(spark.read.parquet(path).select(*expect.columns), expect)
+
+
+def test_refresh_with_nothing_new_rewrites_nothing_and_keeps_the_start(spark):
+    path, wm = f"{_scratch()}/h", f"{_scratch()}/w"
+    tx = make_tx(spark, [(1, "a", "2025-01-05 10:00:00", 5), (2, "b", "2025-06-05 10:00:00", 7)])
+    first = refresh_late_rows(spark, tx, path, wm, "2025-06-08", start="2025-06-07")
+    assert [str(r.ref_date) for r in first.collect()] == ["2025-06-06", "2025-06-07"]
+    assert refresh_late_rows(spark, tx, path, wm, "2025-06-08", start="2025-06-07").count() == 0
+
+
+def test_time_features_do_not_shuffle_every_transaction(spark):
+    from pulsekit.operators import txn_features as tf
+    tx = make_tx(spark, ROWS + ROWS[:30])
+    for feature in (tf.customer_age, tf.active_day_counts, tf.daily_span, tf.engaged_hours, tf.mean_activation_gap):
+        out = feature(tx, "2025-09-20")
+        assert "hashpartitioning(txn_id" not in out._jdf.queryExecution().executedPlan().toString()
+        assert _same(out, feature(make_tx(spark, ROWS), "2025-09-20"))
