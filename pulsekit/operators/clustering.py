@@ -22,47 +22,30 @@ def _squared_distance(cols: tuple[str, ...], centre) -> F.Column:
     return total
 
 
-#: Rows per partition of the cached clustering input.
-ROWS_PER_PARTITION = 1_000_000
-
-
 def fit_centres(df: DataFrame, cols: tuple[str, ...], k: int = 5, seed: int = 42,
-                max_iter: int = 1000, n_init: int = 3, key: str = "customer_id",
-                partitions: int | None = None) -> list[tuple[float, ...]]:
+                max_iter: int = 1000, n_init: int = 6) -> list[tuple[float, ...]]:
     """Centres of the best of ``n_init`` k-means fits (seeds ``seed``, ``seed + 1``, ...).
 
-    The input is counted once, then hash-partitioned on ``key`` into about one
-    partition per million rows (or ``partitions``), sorted within partitions
-    and cached, so a fit does not depend on how the input happened to be
-    split and each Lloyd round runs as few tasks as the data needs.  Fits run
-    until no centre moves (``tol = 0``) or ``max_iter`` rounds.  Centres that
-    own no row are dropped, so fewer than ``k`` distinct points give fewer
-    centres.  Returns an empty list for empty input.
+    Equal rows become one point weighted by their number, so the fits run on
+    the distinct points, of which there are few however many customers exist.
+    The points are sorted, so a fit does not depend on how the input was split.
+    Fits run until no centre moves (``tol = 0``) or ``max_iter`` rounds. Fewer
+    than ``k`` distinct points give fewer centres, and none for empty input.
     """
-    base = df.select(key, *cols)
-    n = base.count()
-    if n == 0:
-        return []
-    if partitions is None:
-        partitions = max(1, -(-n // ROWS_PER_PARTITION))
-    assembled = (VectorAssembler(inputCols=list(cols), outputCol="_features")
-                 .transform(base)
-                 .repartition(partitions, key).sortWithinPartitions(key)
-                 .select("_features"))
-    assembled.persist()
+    weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("_weight")).sort(*cols)
+    points = (VectorAssembler(inputCols=list(cols), outputCol="_features").transform(weighted)
+              .select("_features", "_weight").persist())
     try:
-        best, best_cost = None, None
-        for i in range(n_init):
-            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
-                           featuresCol="_features", predictionCol="_cluster").fit(assembled)
-            cost = model.summary.trainingCost
-            if best is None or cost < best_cost:
-                best, best_cost = model, cost
+        if points.isEmpty():
+            return []
+        fits = [KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, weightCol="_weight",
+                       featuresCol="_features", predictionCol="_cluster").fit(points) for i in range(n_init)]
+        best = min(fits, key=lambda model: model.summary.trainingCost)
         sizes = best.summary.clusterSizes
         centres = [tuple(float(x) for x in c) for c, m in zip(best.clusterCenters(), sizes) if m > 0]
         return sorted(set(centres), key=lambda c: tuple(reversed(c)))
     finally:
-        assembled.unpersist()
+        points.unpersist()
 
 
 def assign_clusters(df: DataFrame, cols: tuple[str, ...], centres: list[tuple[float, ...]],
@@ -81,7 +64,7 @@ def assign_clusters(df: DataFrame, cols: tuple[str, ...], centres: list[tuple[fl
 
 
 def kmeans_clusters(df: DataFrame, cols: tuple[str, ...] = ("frequency_scaled", "value_scaled"),
-                    k: int = 5, seed: int = 42, max_iter: int = 1000, n_init: int = 3,
+                    k: int = 5, seed: int = 42, max_iter: int = 1000, n_init: int = 6,
                     label: str = "cluster_id") -> DataFrame:
     """Fits k-means on ``cols`` and adds ``label`` to every row.
 

@@ -353,15 +353,15 @@ def span_state_shares(spans: DataFrame, as_of, by: str | None = "customer_id") -
     return sized.agg(*aggs) if by is None else sized.groupBy(by).agg(*aggs)
 
 
-def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,)) -> DataFrame:
-    """``ref_date, state, customers`` on the latest stored date.
+def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,), latest: dt.date | None = None) -> DataFrame:
+    """``ref_date, state, customers`` on the latest stored date, or on ``latest`` if the caller knows it.
 
     The latest date is taken before any filter (one global aggregate, a
     single value); churned and NULL states are then left out.  Filtering on
     that date as a literal lets a stored history prune to one partition.
     Ordered by date and state.
     """
-    latest = history.agg(F.max("ref_date").alias("d")).first()["d"]
+    latest = latest or history.agg(F.max("ref_date").alias("d")).first()["d"]
     if latest is None:
         return history.where(F.lit(False)).groupBy("ref_date", "state").agg(
             F.count(F.lit(1)).alias("customers"))
@@ -371,11 +371,6 @@ def state_report(history: DataFrame, exclude: tuple[str, ...] = (ZUMBI,)) -> Dat
             .orderBy("ref_date", "state"))
 
 
-def lifecycle_report(history: DataFrame) -> DataFrame:
-    """Customers per lifecycle state on the latest date, churned and unclassified left out."""
-    return state_report(history)
-
-
 def daily_counts(history: DataFrame, label: str) -> DataFrame:
     """``ref_date, {label}, customers``: history rows per date and label value."""
     return history.groupBy("ref_date", label).agg(F.count(F.lit(1)).alias("customers"))

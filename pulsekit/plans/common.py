@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsekit.operators import lifecycle_features as lf
 from pulsekit.operators.lifecycle import (
@@ -12,6 +13,7 @@ from pulsekit.operators.lifecycle import (
     state_spans)
 from pulsekit.operators.transactions import customer_days
 from pulsekit.session import shared_dir
+from pulsekit.sources.partitioned import write_partitions
 from pulsekit.sources.tables import table
 
 #: Cutoff of the point-in-time reports (exclusive): results describe 2025-09-30.
@@ -27,6 +29,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name)
 
 
+def store_features(features: DataFrame, as_of: dt.date, path: str) -> DataFrame:
+    """Replace the cutoff's ``ref_date`` in the feature table at ``path`` and return its stored rows."""
+    write_partitions(features, path)
+    stored = features.sparkSession.read.parquet(path)
+    return stored.where(F.col("ref_date") == F.lit(as_of - dt.timedelta(days=1))).select(*features.columns)
+
+
 def history_on(spark: SparkSession, data_dir: str, ref_dates: list[dt.date],
                reuse: bool = False) -> DataFrame:
     """The history rows of the given dates only, without building the rest.

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import education as ed
-from pulsekit.plans.common import AS_OF, load
+from pulsekit.plans.common import AS_OF, load, store_features
 from pulsekit.session import fresh_path
-from pulsekit.sources.partitioned import write_partitions
 
 
 def _progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +55,13 @@ def days_since_education_activity(spark: SparkSession, data_dir: str) -> DataFra
     return ed.days_since_activity(*_sources(spark, data_dir), AS_OF)
 
 
-def education_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Course progress and recency per linked customer, written and read back."""
+def education_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Course progress and recency per linked customer, written (at ``path`` if given) and read back."""
     rewards, skills, completions = _sources(spark, data_dir)
     features = ed.education_features(completions, load(spark, data_dir, "course_episodes"),
                                      load(spark, data_dir, "course_catalog"), rewards, skills,
                                      load(spark, data_dir, "user_accounts"), AS_OF)
-    path = fresh_path(spark, "education_features")
-    write_partitions(features, path)
-    return spark.read.parquet(path).select(*features.columns)
+    return store_features(features, AS_OF, path or fresh_path(spark, "education_features"))
 
 
 _PROGRESS_SQL = """

@@ -11,13 +11,12 @@ from pulsekit.operators import feature_store as fs
 from pulsekit.operators import lifecycle as lc
 from pulsekit.operators import lifecycle_features as lf
 from pulsekit.operators import txn_features as tf
-from pulsekit.plans.common import AS_OF, HISTORY_START, load
+from pulsekit.plans.common import AS_OF, HISTORY_START, load, store_features
 from pulsekit.session import fresh_path, shared_dir
-from pulsekit.sources.partitioned import write_partitions
 
 
-def customer_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction, lifecycle and education features per customer, written by date.
+def customer_feature_store(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Transaction, lifecycle and education features per customer, written by date (at ``path`` if given).
 
     The transactions are scanned and de-duplicated once into the
     customer-day table, whose lineage is cut with a reliable checkpoint in
@@ -37,6 +36,4 @@ def customer_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "course_catalog"), load(spark, data_dir, "user_rewards"),
         load(spark, data_dir, "user_skill_entries"), load(spark, data_dir, "user_accounts"), AS_OF)
     store = fs.customer_feature_store(transactions, lifecycle, education)
-    path = fresh_path(spark, "customer_feature_store")
-    write_partitions(store, path)
-    return spark.read.parquet(path).select(*store.columns)
+    return store_features(store, AS_OF, path or fresh_path(spark, "customer_feature_store"))

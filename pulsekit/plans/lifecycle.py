@@ -33,20 +33,20 @@ def lifecycle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return lc.lifecycle_state(load(spark, data_dir, "point_txns"), AS_OF)
 
 
-def lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_snapshot(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The snapshot for the cutoff, written into a history table and read back.
 
-    Only the snapshot's own ``ref_date`` partition is replaced.
+    With ``path`` that table is used, and only the snapshot's own ``ref_date`` is replaced in it.
     """
-    path = fresh_path(spark, "lifecycle_history")
+    path = path or fresh_path(spark, "lifecycle_history")
     write_partitions(lc.lifecycle_snapshot(load(spark, data_dir, "point_txns"), AS_OF), path)
     return (spark.read.parquet(path).where(F.col("ref_date") == F.lit(AS_OF - dt.timedelta(days=1)))
             .select(*lc.SNAPSHOT_COLUMNS))
 
 
-def lifecycle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the daily history for all cutoffs and returns the stored table."""
-    path = fresh_path(spark, "lifecycle_history")
+def lifecycle_backfill(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Builds the daily history for all cutoffs, at ``path`` if given, and returns the stored table."""
+    path = path or fresh_path(spark, "lifecycle_history")
     backfill_lifecycle(spark, load(spark, data_dir, "point_txns"), HISTORY_START, HISTORY_STOP, path)
     return spark.read.parquet(path).select(*lc.SNAPSHOT_COLUMNS)
 
@@ -56,7 +56,8 @@ def lifecycle_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest stored date is the last cutoff's, so only that snapshot is built.
     """
-    return lc.lifecycle_report(history_on(spark, data_dir, [HISTORY_STOP - dt.timedelta(days=1)]))
+    latest = HISTORY_STOP - dt.timedelta(days=1)
+    return lc.state_report(history_on(spark, data_dir, [latest]), latest=latest)
 
 
 def lifecycle_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:

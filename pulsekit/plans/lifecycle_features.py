@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsekit.functions.rules import STATE_SHARES
 from pulsekit.operators import lifecycle_features as lf
 from pulsekit.operators.lifecycle import span_state_shares
-from pulsekit.plans.common import AS_OF, history_on, lifecycle_features_at, spans_for
+from pulsekit.plans.common import AS_OF, history_on, lifecycle_features_at, spans_for, store_features
 from pulsekit.plans.lifecycle import HISTORY_SQL
 from pulsekit.session import fresh_path
-from pulsekit.sources.partitioned import write_partitions
 
 
 def _today(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +52,10 @@ def peer_frequency_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return lf.peer_frequency_ratio(today, AS_OF)
 
 
-def lifecycle_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifecycle feature row per customer, written keyed by date and read back."""
-    path = fresh_path(spark, "lifecycle_features")
+def lifecycle_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The lifecycle feature row per customer, written by date (at ``path`` if given) and read back."""
     features = lifecycle_features_at(spark, data_dir, AS_OF)
-    write_partitions(features, path)
-    return spark.read.parquet(path).select(*features.columns)
+    return store_features(features, AS_OF, path or fresh_path(spark, "lifecycle_features"))
 
 
 _SHARES_SQL = ", ".join(

@@ -9,6 +9,7 @@ from pulsekit.operators import clustering, segments as seg
 from pulsekit.operators.lifecycle import lifecycle_snapshot
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.common import AS_OF, load
+from pulsekit.session import shared_dir
 
 
 def _fv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,9 @@ SELECT * FROM ({FREQUENCY_VALUE_SQL}) WHERE value < 4000
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seg.minmax_scale(seg.drop_outliers(_fv(spark, data_dir)))
+    shared_dir(spark)
+    # Scaling and clustering read the rows several times, so they are computed once.
+    return seg.minmax_scale(seg.drop_outliers(_fv(spark, data_dir)).checkpoint())
 
 
 def minmax_scaled_frequency_value(spark: SparkSession, data_dir: str) -> DataFrame:

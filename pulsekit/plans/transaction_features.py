@@ -11,9 +11,8 @@ from pulsekit.functions.time import WINDOWS, month_starts, window_start
 from pulsekit.operators import txn_features as tf
 from pulsekit.plans.activity import VALID_SQL
 from pulsekit.plans.backfill import backfill_transaction_features
-from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, load
+from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, load, store_features
 from pulsekit.session import fresh_path
-from pulsekit.sources.partitioned import write_partitions
 
 
 def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +100,10 @@ def _features(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
                                    load(spark, data_dir, "products"), as_of)
 
 
-def transaction_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide feature row per customer for the cutoff, written and read back."""
-    path = fresh_path(spark, "transaction_features")
-    write_partitions(_features(spark, data_dir, AS_OF), path)
-    ref = AS_OF - dt.timedelta(days=1)
-    cols = _features(spark, data_dir, AS_OF).columns
-    return spark.read.parquet(path).where(F.col("ref_date") == F.lit(ref)).select(*cols)
+def transaction_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The wide feature row per customer for the cutoff, written (at ``path`` if given) and read back."""
+    features = _features(spark, data_dir, AS_OF)
+    return store_features(features, AS_OF, path or fresh_path(spark, "transaction_features"))
 
 
 def transaction_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,25 @@ def test_kmeans_cost_close_to_best_of_ten(spark, sf001):
                                for ctr in centres]).alias("d")).agg(F.sum("d")).first()[0])
         best = c if best is None else min(best, c)
     assert cost <= best * 1.10 + 1e-12
+
+
+def test_clusters_of_separate_groups_have_the_groups_sizes(spark):
+    from pulsekit.operators.clustering import kmeans_clusters
+    from pulsekit.operators.segments import cluster_sizes, crosstab_counts
+    spots = [(0.0, 0.0, 40), (1.0, 0.1, 10), (0.1, 0.5, 25), (0.9, 0.6, 5), (0.5, 1.0, 7)]  # frequency, value, customers
+    rows = [(f"c{i}-{n}", f, v, f"s{i % 2}") for i, (f, v, size) in enumerate(spots) for n in range(size)]
+    clustered = kmeans_clusters(spark.createDataFrame(
+        rows, "customer_id string, frequency_scaled double, value_scaled double, segment string"))
+    assert {r.cluster_id: r.customers for r in cluster_sizes(clustered).collect()} == {0: 40, 1: 10, 2: 25, 3: 5, 4: 7}
+    table = {(r.cluster_id, r.segment): r.customers for r in crosstab_counts(clustered, "cluster_id", "segment").collect()}
+    assert table == {(0, "s0"): 40, (1, "s1"): 10, (2, "s0"): 25, (3, "s1"): 5, (4, "s0"): 7}
+
+
+def test_named_table_keeps_one_copy_per_date(spark, sf001, tmp_path):
+    from pulsekit.plans.education import education_feature_table
+    path = str(tmp_path / "features")
+    first = education_feature_table(spark, sf001, path).count()
+    other = spark.read.parquet(path).drop("ref_date").limit(3)
+    other.write.parquet(f"{path}/ref_date=2020-01-01")
+    assert education_feature_table(spark, sf001, path).count() == first
+    assert spark.read.parquet(path).count() == first + 3
