@@ -1,117 +1,118 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both models are bigram models of the same form over one hashed vocabulary,
+Both models are bigram models of the same form over one shared vocabulary,
 and the background counts are scaled to the size of the target text, so
 the two smooth unseen words alike.  A document whose words cost less under the
 target model than under the background model resembles the target text.
+
+The models are tables that grow with the corpus, and no machine holds one.
+Documents are dealt into blocks of some megabytes; a block counts its own words
+and pairs, the counts are summed over all blocks, and each block gets back the
+sums of just the words and pairs it holds.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
-from pulsekit.llm.common import map_batches, utf8
-
-#: Vocabulary of word classes, and cells of the table of word pairs. They fix the models' size.
-WORDS, PAIRS = 1 << 18, 1 << 21
-
-
-class Counts(NamedTuple):
-    """Counts by word and by pair for one model."""
-    words: np.ndarray
-    pairs: np.ndarray
+from pulsekit.llm.common import arrow_schema, utf8
 
-
-def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Word classes of a text (A-Z lower-cased), and the cell of each word with the word before it.
-
-    Class 0 stands before the first word.
-    """
-    words = (text or b"").lower().split()
-    ids = np.fromiter(map(crc32, words), np.int64, len(words)) % (WORDS - 1) + 1
-    before = np.concatenate(([0], ids[:-1])) if len(ids) else ids
-    return ids, (before * 0x9E3779B1 + ids * 0x85EBCA6B >> 7) % PAIRS
+#: Words over which the chance of a word that a model has never seen is spread.
+WORDS = 1 << 18
+#: Key of the row that counts all words; other keys are hashes of a word or a pair.
+ALL = 0
+COUNTS = "block long, key long, target long, background long"
+SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 
 
-def count(docs: DataFrame) -> tuple[Counts, Counts]:
-    """Target and background counts over all documents; column ``target`` marks the target ones.
+def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (A-Z lower-cased), keys of each with the word before it, and the words of each text.
 
-    Each batch is summed before the shuffle, and the driver gets at most
-    ``WORDS + PAIRS`` rows.
+    Nothing stands before the first word of a text.
     """
-    def make(batch):
-        marks = batch["target"].to_pylist()
-        sums = np.zeros((2, WORDS + PAIRS), np.int64)
-        for mark, text in zip(marks, utf8(batch["text"])):
-            ids, pairs = tokens(text)
-            for cells in (ids, pairs + WORDS):
-                if mark:
-                    np.add.at(sums[0], cells, 1)
-                np.add.at(sums[1], cells, 1)
-        full = np.flatnonzero(sums[1])
-        return full, sums[0][full], sums[1][full]
-
-    cells = map_batches(docs.select("target", "text"), make, "cell int, target long, background long")
-    rows = cells.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    at, out = rows["cell"].to_numpy(), []
-    for name in ("target", "background"):
-        sums = np.zeros(WORDS + PAIRS, np.float32)
-        sums[at] = rows[name].to_numpy()
-        out.append(Counts(sums[:WORDS], sums[WORDS:]))
-    return tuple(out)
-
-
-def matched(target: Counts, background: Counts) -> tuple[Counts, Counts]:
-    """The same counts with the background scaled to the number of words in the target."""
-    size = float(target.words.sum()) / max(1.0, float(background.words.sum()))
-    return target, Counts(background.words * np.float32(size), background.pairs * np.float32(size))
-
-
-def losses(model: Counts, ids: np.ndarray, pairs: np.ndarray, total: float, trust: float = 2.0) -> np.ndarray:
-    """Negative log-probability of each word given the one before.
+    split = [(text or b"").lower().split() for text in texts]
+    sizes = np.fromiter(map(len, split), np.int64, len(split))
+    numbers: dict[bytes, int] = {}
+    order = np.fromiter((numbers.setdefault(w, len(numbers)) for words in split for w in words), np.int64, sizes.sum())
+    words = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))[order]
+    before = np.concatenate((np.zeros(1, np.uint64), words))[:-1] if len(words) else words
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    pairs = before * np.uint64(0x9E3779B97F4A7C15) + words * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)
+    return words.view(np.int64), pairs.view(np.int64), sizes
+
+
+def count_block(docs: pa.Table, targets: pa.Table, schema: pa.Schema) -> pa.Table:
+    """Counts of a block's words and pairs in its target documents and in all of them."""
+    if not docs.num_rows:
+        return schema.empty_table()
+    words, pairs, sizes = tokens(utf8(docs["text"].combine_chunks()))
+    chosen = pc.is_in(docs["doc_id"], value_set=targets["target_id"].combine_chunks().drop_null()).to_numpy()
+    marks = np.repeat(chosen, sizes)
+    keys, place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+    background = np.bincount(place, minlength=len(keys))
+    target = np.bincount(place[np.tile(marks, 2)], minlength=len(keys))
+    return pa.table([np.full(len(keys) + 1, docs["block"][0].as_py()), np.append(keys, ALL),
+                     np.append(target, marks.sum()), np.append(background, len(words))], schema=schema)
+
+
+def losses(single: np.ndarray, pair: np.ndarray, context: np.ndarray, total: float, trust: float = 2.0) -> np.ndarray:
+    """Negative log-probability of each word given the one before, from the counts of the word, the pair and the word before.
 
     Pair counts are backed by ``trust`` words spread as single words are, and
     those by one word spread evenly over the vocabulary.
     """
-    single = (model.words[ids] + 1 / WORDS) / (total + 1)
-    context = np.concatenate(([0.0], model.words[ids[:-1]]))
-    return -np.log((model.pairs[pairs] + trust * single) / (np.maximum(context, model.pairs[pairs]) + trust))
-
-
-def score(docs: DataFrame, target: Counts, background: Counts) -> DataFrame:
-    """``doc_id``, ``n_words``, mean loss per word under both models, and ``score``, their difference.
-
-    A lower score means closer to the target. Texts without a word get null
-    losses and score. One row per input row.
+    alone = (single + 1 / WORDS) / (total + 1)
+    return -np.log((pair + trust * alone) / (np.maximum(context, pair) + trust))
+
+
+def score_block(docs: pa.Table, counts: pa.Table, schema: pa.Schema) -> pa.Table:
+    """``SCORES`` of a block's documents, given the corpus counts of its words and pairs."""
+    if not docs.num_rows:
+        return schema.empty_table()
+    words, pairs, sizes = tokens(utf8(docs["text"].combine_chunks()))
+    counts = counts.sort_by("key")
+    keys = counts["key"].to_numpy()
+    word_at, pair_at, all_at = (np.searchsorted(keys, x) for x in (words, pairs, ALL))
+    full = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[full]
+    target, background = (counts[name].to_numpy().astype(float) for name in ("target", "background"))
+    background *= target[all_at] / max(1.0, background[all_at])  # matched to the size of the target text
+    means = []
+    for model in (target, background):
+        context = np.concatenate(([0.0], model[word_at]))[:-1]
+        context[starts] = 0
+        mean = np.full(len(sizes), np.nan)
+        if len(starts):
+            mean[full] = np.add.reduceat(losses(model[word_at], model[pair_at], context, model[all_at]), starts) / sizes[full]
+        means.append(pa.array(mean, mask=~full))
+    return pa.table([docs["doc_id"], sizes, *means], schema=schema)
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
+    """Score of every document, with those in ``target_ids`` (``doc_id``) as target text and all as background.
+
+    Returns one row per input row: ``doc_id``, ``n_words``, the mean loss per
+    word under both models, and ``score``, their difference. A lower score means
+    closer to the target. Null texts and texts without a word get null losses
+    and score. Without target text all scores are 0. Repeated rows count as
+    often as they occur and get equal scores; other columns are ignored.
     """
-    models = [(tuple(m), float(m.words.sum())) for m in (target, background)]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def make(batch):
-        sizes, means = [], []
-        for text in utf8(batch["text"]):
-            ids, pairs = tokens(text)
-            sizes.append(len(ids))
-            means.append([float(losses(Counts(*m), ids, pairs, total).mean()) for m, total in shared.value]
-                         if len(ids) else [None, None])
-        return batch["doc_id"], sizes, [m[0] for m in means], [m[1] for m in means]
-
-    scored = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), make,
-                         "doc_id long, n_words long, target_loss double, background_loss double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = lambda key: F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(size // block_bytes + 1)).alias("block")
+    dealt = docs.select(block("doc_id"), F.col("doc_id").cast("long"), "text").groupBy("block")
+    targets = target_ids.select(block("doc_id"), F.col("doc_id").cast("long").alias("target_id")).distinct().groupBy("block")
+    counted, judged = arrow_schema(COUNTS), arrow_schema(SCORES)
+    counts = dealt.cogroup(targets).applyInArrow(lambda own, chosen: count_block(own, chosen, counted), COUNTS)
+    # A block has one row per key, so even the commonest word has no more rows than there are blocks.
+    everywhere = W.partitionBy("key")
+    sums = counts.select("block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("target", "background")])
+    scored = dealt.cogroup(sums.groupBy("block")).applyInArrow(lambda own, seen: score_block(own, seen, judged), SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
-
-
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
-    """Scores of all documents, with those in ``target_ids`` (``doc_id``) as target text and all as background.
-
-    Without target text every difference reflects the background alone.
-    """
-    marked = docs.select("doc_id", "text").join(  # the ids grow with the corpus, so they are never broadcast
-        target_ids.select("doc_id", F.lit(True).alias("target")).distinct().hint("merge"), "doc_id", "left")
-    return score(docs, *matched(*count(marked)))
