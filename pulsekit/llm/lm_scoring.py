@@ -5,15 +5,15 @@ and the background counts are scaled to the size of the target text, so
 the two smooth unseen words alike.  A document whose words cost less under the
 target model than under the background model resembles the target text.
 
-The models are tables that grow with the corpus, and no machine holds one.
-Documents are dealt into blocks of some megabytes; a block counts its own words
-and pairs, the counts are summed over all blocks, and each block gets back the
-sums of just the words and pairs it holds.
+The models grow with the corpus, so no machine holds one.  Documents are dealt
+into blocks of some megabytes, and words and pairs by hash into as many shards.
+A block sends each shard its own counts of the keys there; the shard
+sums them over all blocks and answers every block with the sums of just its keys.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +21,73 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
 from pulsekit.llm.common import arrow_schema, utf8
 
 #: Words over which the chance of a word that a model has never seen is spread.
 WORDS = 1 << 18
-#: Key of the row that counts all words; other keys are hashes of a word or a pair.
-ALL = 0
-COUNTS = "block long, key long, target long, background long"
+#: Counts of a block's keys in a shard, as packed arrays in the order of the keys.
+OWN = "block long, shard long, keys binary, target binary, background binary"
+SUMS = "block long, shard long, target binary, background binary"
 SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 
 
-def tokens(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all words (A-Z lower-cased), keys of each with the word before it, and the words of each text.
+class Block(NamedTuple):
+    """Words of some texts. The first key stands for all words together."""
+    keys: np.ndarray  # distinct and ascending: the shard in the upper half, a hash in the lower
+    words: np.ndarray  # place of each word among the keys
+    pairs: np.ndarray  # place of each word with the word before it
+    sizes: np.ndarray  # words of each text
 
-    Nothing stands before the first word of a text.
-    """
+
+def read_block(texts: list[bytes | None], shards: int) -> Block:
+    """Lower-case A-Z and number the words; nothing stands before the first word of a text."""
     split = [(text or b"").lower().split() for text in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
     numbers: dict[bytes, int] = {}
     order = np.fromiter((numbers.setdefault(w, len(numbers)) for words in split for w in words), np.int64, sizes.sum())
     words = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))[order]
-    before = np.concatenate((np.zeros(1, np.uint64), words))[:-1] if len(words) else words
+    before = np.concatenate((np.zeros(1, np.uint64), words))[:len(words)]
     before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    pairs = before * np.uint64(0x9E3779B97F4A7C15) + words * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)
-    return words.view(np.int64), pairs.view(np.int64), sizes
+    hashes = np.concatenate((words, before * np.uint64(0x9E3779B97F4A7C15) + words * np.uint64(0xC2B2AE3D27D4EB4F)))
+    half = np.uint64(32)
+    keys = (hashes >> half) % np.uint64(shards) << half | np.maximum(hashes & np.uint64(0xFFFFFFFF), np.uint64(1))
+    keys, place = np.unique(np.append(np.uint64(0), keys), return_inverse=True)
+    return Block(keys, place[1:len(words) + 1], place[len(words) + 1:], sizes)
+
+
+def packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Four-byte values as one binary per stretch, given where each stretch ends."""
+    offsets = np.append(0, ends * 4).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def count_block(docs: pa.Table, targets: pa.Table, schema: pa.Schema) -> pa.Table:
-    """Counts of a block's words and pairs in its target documents and in all of them."""
-    if not docs.num_rows:
-        return schema.empty_table()
-    words, pairs, sizes = tokens(utf8(docs["text"].combine_chunks()))
+def count_block(docs: pa.Table, targets: pa.Table, shards: int) -> list:
+    """``OWN`` counts of a block, in its target documents and in all of them."""
+    block = read_block(utf8(docs["text"].combine_chunks()), shards)
     chosen = pc.is_in(docs["doc_id"], value_set=targets["target_id"].combine_chunks().drop_null()).to_numpy()
-    marks = np.repeat(chosen, sizes)
-    keys, place = np.unique(np.concatenate((words, pairs)), return_inverse=True)
-    background = np.bincount(place, minlength=len(keys))
-    target = np.bincount(place[np.tile(marks, 2)], minlength=len(keys))
-    return pa.table([np.full(len(keys) + 1, docs["block"][0].as_py()), np.append(keys, ALL),
-                     np.append(target, marks.sum()), np.append(background, len(words))], schema=schema)
+    marks = np.repeat(chosen, block.sizes)
+    counts = []
+    for words, pairs in ((block.words[marks], block.pairs[marks]), (block.words, block.pairs)):
+        own = np.bincount(np.concatenate((words, pairs)), minlength=len(block.keys))
+        own[0] = len(words)
+        counts.append(own.astype(np.uint32))
+    shard = (block.keys >> np.uint64(32)).astype(np.int64)
+    ends = np.append(np.flatnonzero(np.diff(shard)) + 1, len(shard))
+    return [np.full(len(ends), docs["block"][0].as_py()), shard[ends - 1],
+            *(packed(x, ends) for x in (block.keys.astype(np.uint32), *counts))]
+
+
+def sum_shard(own: pa.Table) -> list:
+    """``SUMS`` of a shard: every block's keys with their counts over all blocks."""
+    ends = np.cumsum(pc.binary_length(own["keys"]).to_numpy()) // 4
+    keys, place = np.unique(unpacked(own["keys"], np.uint32), return_inverse=True)
+    sums = [np.bincount(place, unpacked(own[name], np.uint32), len(keys)) for name in ("target", "background")]
+    return [own["block"], own["shard"], *(packed(x[place].astype(np.float32), ends) for x in sums)]
 
 
 def losses(single: np.ndarray, pair: np.ndarray, context: np.ndarray, total: float, trust: float = 2.0) -> np.ndarray:
@@ -73,27 +100,24 @@ def losses(single: np.ndarray, pair: np.ndarray, context: np.ndarray, total: flo
     return -np.log((pair + trust * alone) / (np.maximum(context, pair) + trust))
 
 
-def score_block(docs: pa.Table, counts: pa.Table, schema: pa.Schema) -> pa.Table:
-    """``SCORES`` of a block's documents, given the corpus counts of its words and pairs."""
-    if not docs.num_rows:
-        return schema.empty_table()
-    words, pairs, sizes = tokens(utf8(docs["text"].combine_chunks()))
-    counts = counts.sort_by("key")
-    keys = counts["key"].to_numpy()
-    word_at, pair_at, all_at = (np.searchsorted(keys, x) for x in (words, pairs, ALL))
-    full = sizes > 0
-    starts = (np.cumsum(sizes) - sizes)[full]
-    target, background = (counts[name].to_numpy().astype(float) for name in ("target", "background"))
-    background *= target[all_at] / max(1.0, background[all_at])  # matched to the size of the target text
+def score_block(docs: pa.Table, sums: pa.Table, shards: int) -> list:
+    """``SCORES`` of a block's documents, given the corpus counts of its keys."""
+    block = read_block(utf8(docs["text"].combine_chunks()), shards)
+    sums = sums.sort_by("shard")
+    target, background = (unpacked(sums[name], np.float32).astype(float) for name in ("target", "background"))
+    background *= target[0] / max(1.0, background[0])  # matched to the size of the target text
+    full = block.sizes > 0
+    starts = (np.cumsum(block.sizes) - block.sizes)[full]
     means = []
     for model in (target, background):
-        context = np.concatenate(([0.0], model[word_at]))[:-1]
+        context = np.append(0.0, model[block.words])[:len(block.words)]
         context[starts] = 0
-        mean = np.full(len(sizes), np.nan)
+        mean = np.zeros(len(full))
         if len(starts):
-            mean[full] = np.add.reduceat(losses(model[word_at], model[pair_at], context, model[all_at]), starts) / sizes[full]
+            loss = losses(model[block.words], model[block.pairs], context, model[0])
+            mean[full] = np.add.reduceat(loss, starts) / block.sizes[full]
         means.append(pa.array(mean, mask=~full))
-    return pa.table([docs["doc_id"], sizes, *means], schema=schema)
+    return [docs["doc_id"], block.sizes, *means]
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
@@ -106,13 +130,22 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, block_bytes
     often as they occur and get equal scores; other columns are ignored.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = lambda key: F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(size // block_bytes + 1)).alias("block")
-    dealt = docs.select(block("doc_id"), F.col("doc_id").cast("long"), "text").groupBy("block")
-    targets = target_ids.select(block("doc_id"), F.col("doc_id").cast("long").alias("target_id")).distinct().groupBy("block")
-    counted, judged = arrow_schema(COUNTS), arrow_schema(SCORES)
-    counts = dealt.cogroup(targets).applyInArrow(lambda own, chosen: count_block(own, chosen, counted), COUNTS)
-    # A block has one row per key, so even the commonest word has no more rows than there are blocks.
-    everywhere = W.partitionBy("key")
-    sums = counts.select("block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("target", "background")])
-    scored = dealt.cogroup(sums.groupBy("block")).applyInArrow(lambda own, seen: score_block(own, seen, judged), SCORES)
+    blocks = size // block_bytes + 1
+
+    own_schema, sums_schema, scores_schema = map(arrow_schema, (OWN, SUMS, SCORES))
+
+    def count(texts: pa.Table, chosen: pa.Table) -> pa.Table:
+        return pa.table(count_block(texts, chosen, blocks), own_schema) if texts.num_rows else own_schema.empty_table()
+
+    def add(own: pa.Table) -> pa.Table:
+        return pa.table(sum_shard(own), sums_schema)
+
+    def judge(texts: pa.Table, sums: pa.Table) -> pa.Table:
+        return pa.table(score_block(texts, sums, blocks), scores_schema)
+
+    block = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(blocks)).alias("block")
+    dealt = docs.select(block, F.col("doc_id").cast("long"), "text").groupBy("block")
+    targets = target_ids.select(block, F.col("doc_id").cast("long").alias("target_id")).distinct().groupBy("block")
+    sums = dealt.cogroup(targets).applyInArrow(count, OWN).groupBy("shard").applyInArrow(add, SUMS)
+    scored = dealt.cogroup(sums.groupBy("block")).applyInArrow(judge, SCORES)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
