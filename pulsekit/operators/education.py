@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_micros, midnight
@@ -126,3 +126,30 @@ def education_features(completions: DataFrame, episodes: DataFrame, catalog: Dat
             .select(F.lit(as_of - dt.timedelta(days=1)).alias("ref_date"), "customer_id",
                     "courses_complete", "courses_incomplete",
                     *[pivot_column(c) for c in courses], "days_since_activity"))
+
+
+def course_finishes(rewards: DataFrame, accounts: DataFrame, courses: DataFrame) -> DataFrame:
+    """``customer_id, course, day``: when a linked customer first got the reward for finishing a course."""
+    linked = accounts.where(F.col("customer_id").isNotNull()).select("user_id", "customer_id")
+    given = rewards.select("user_id", F.col("reward_id").alias("course"), F.to_date("rewarded_at").alias("day"))
+    return (given.join(courses.select("course").distinct(), "course").join(linked, "user_id")
+            .groupBy("customer_id", "course").agg(F.min("day").alias("day")))
+
+
+def course_finish_effect(history: DataFrame, finishes: DataFrame, days: int = 28) -> DataFrame:
+    """Mean active days before and after finishing each course, next to peers in the same state.
+
+    ``history`` has a row per customer and date from the customer's first on, so
+    the row ``days + 1`` places later is that many days later. Peers of a finish are all customers in
+    the same lifecycle state the day before it. A finish counts if the history covers both dates.
+    """
+    ordered = Window.partitionBy("customer_id").orderBy("ref_date")
+    frequency = F.coalesce("frequency", F.lit(0))
+    pairs = history.select("ref_date", "customer_id", "state", frequency.alias("before"),
+                           F.lead(frequency, days + 1).over(ordered).alias("after")).where("after is not null")
+    peers = pairs.groupBy("ref_date", "state").agg(F.avg("before").alias("peer_before"), F.avg("after").alias("peer_after"))
+    own = finishes.select("customer_id", "course", F.date_sub("day", 1).alias("ref_date")).join(pairs, ["customer_id", "ref_date"])
+    same = (own["ref_date"] == peers["ref_date"]) & own["state"].eqNullSafe(peers["state"])
+    return own.join(peers, same).groupBy("course").agg(
+        F.count(F.lit(1)).alias("finishes"), F.avg("before").alias("days_before"), F.avg("after").alias("days_after"),
+        F.avg("peer_before").alias("peer_days_before"), F.avg("peer_after").alias("peer_days_after"))

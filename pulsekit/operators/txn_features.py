@@ -215,7 +215,7 @@ def product_shares(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
 
     A transaction without lines counts as one joined row without a product, an
     unknown product as a row without name or category, and quantity is
-    ignored.  The catalogue is broadcast only after a size check.
+    ignored.
     """
     txns = valid_transactions(tx, as_of)
     catalogue = products.select("product_id", "name", "category")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import education as ed
-from pulsekit.plans.common import AS_OF, load, store_features
+from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, load, store_features
+from pulsekit.plans.lifecycle import HISTORY_SQL
 from pulsekit.session import fresh_path
 
 
@@ -64,6 +66,13 @@ def education_feature_table(spark: SparkSession, data_dir: str, path: str | None
     return store_features(features, AS_OF, path or fresh_path(spark, "education_features"))
 
 
+def course_finish_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points activity 28 days before and after finishing each course, next to peers in the same state."""
+    finishes = ed.course_finishes(load(spark, data_dir, "user_rewards"), load(spark, data_dir, "user_accounts"),
+                                  load(spark, data_dir, "course_catalog"))
+    return ed.course_finish_effect(lifecycle_history(load(spark, data_dir, "point_txns"), HISTORY_START, HISTORY_STOP), finishes)
+
+
 _PROGRESS_SQL = """
 WITH done AS (
   SELECT user_id, course, COUNT(episode) AS done FROM episode_completions
@@ -106,3 +115,20 @@ SELECT user_id, (epoch_us(TIMESTAMP '2025-10-01 00:00:00') - epoch_us(MAX(last_a
        AS days_since_activity
 FROM latest GROUP BY 1
 """
+
+COURSE_FINISH_EFFECT_SQL = f"""
+WITH h AS (SELECT ref_date, customer_id, state, COALESCE(frequency, 0) AS f FROM ({HISTORY_SQL})),
+finish AS (
+  SELECT a.customer_id, r.reward_id AS course, CAST(MIN(r.rewarded_at) AS DATE) AS day
+  FROM user_rewards r JOIN user_accounts a USING (user_id)
+  WHERE a.customer_id IS NOT NULL AND r.reward_id IN (SELECT course FROM course_catalog) GROUP BY 1, 2),
+pairs AS (
+  SELECT b.ref_date, b.customer_id, b.state, b.f AS f_before, a.f AS f_after
+  FROM h b JOIN h a ON a.customer_id = b.customer_id AND a.ref_date = b.ref_date + 29),
+peers AS (SELECT ref_date, state, AVG(f_before) AS p_before, AVG(f_after) AS p_after FROM pairs GROUP BY 1, 2)
+SELECT course, COUNT(*) AS finishes, AVG(f_before) AS days_before, AVG(f_after) AS days_after,
+       AVG(p_before) AS peer_days_before, AVG(p_after) AS peer_days_after
+FROM finish f JOIN pairs x ON x.customer_id = f.customer_id AND x.ref_date = f.day - 1
+JOIN peers p ON p.ref_date = x.ref_date AND p.state IS NOT DISTINCT FROM x.state
+GROUP BY 1
+"""
