@@ -22,6 +22,9 @@ def usable(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
 
 
+#: Hours from UTC of the fixed clock that tells day parts.
+UTC_OFFSET = -3
+
 CORE_COLUMNS = ("txn_id", "customer_id", "created_at", "points")
 
 
@@ -80,7 +83,7 @@ def _daypart_counts(hour: F.Column, utc_offset: int) -> list:
 
 
 def customer_days(tx: DataFrame, as_of: dt.date | str | None = None,
-                  utc_offset: int = -3, count_once: bool = True) -> DataFrame:
+                  utc_offset: int = UTC_OFFSET, count_once: bool = True) -> DataFrame:
     """One row per (customer_id, day) with a valid transaction before ``as_of``.
 
     Columns: ``txns`` (distinct transactions), ``net_points``, ``earned``

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.time import (
     MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, elapsed_micros, in_window)
-from pulsekit.operators.transactions import active_days, customer_days, valid_transactions
+from pulsekit.operators.transactions import UTC_OFFSET, active_days, customer_days, valid_transactions
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,13 @@ def _since(as_of, days: int | None) -> F.Column:
     return in_window("day", as_of, days)
 
 
-def feature_aggregates(as_of) -> list[F.Column]:
+def feature_aggregates(as_of, windows: dict[str, int | None] = WINDOWS) -> list[F.Column]:
     """The aggregate expressions over customer-day rows, one per feature input.
 
     ``as_of`` is a cutoff date or a column holding each row's cutoff.
     """
-    win = {w: _since(as_of, n) for w, n in WINDOWS.items()}
-    in_d28 = win["d28"]
+    win = {w: _since(as_of, n) for w, n in windows.items()}
+    in_d28 = _since(as_of, 28)
     aggs = [F.min("first_at").alias("_first_at"),
             F.min("day").alias("_first_day"),
             F.max("day").alias("_last_day")]
@@ -101,19 +101,19 @@ def _ratio(num: F.Column, den: F.Column) -> F.Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def feature_columns(as_of) -> list[F.Column]:
+def feature_columns(as_of, windows: dict[str, int | None] = WINDOWS) -> list[F.Column]:
     """Final feature columns computed from :func:`feature_aggregates`."""
     anchor = F.date_sub(_cutoff(as_of), 1).cast("timestamp_ntz")
     cols = [(elapsed_micros(anchor, F.col("_first_at")) / F.lit(float(MICROS_PER_DAY))).alias("age_days")]
     for kind in ("active_days", "txns", "balance", "earned", "spent"):
-        cols += [F.col(f"{kind}_{w}") for w in WINDOWS]
+        cols += [F.col(f"{kind}_{w}") for w in windows]
     cols += [F.col(f"txns_{p}") for p in DAYPARTS]
     cols += [_ratio(F.col(f"txns_{p}"), F.col("txns_life")).alias(f"share_{p}") for p in DAYPARTS]
     cols += [F.coalesce(_ratio(F.col(f"txns_{w}"), F.col(f"active_days_{w}")), F.lit(0.0))
-             .alias(f"txns_per_day_{w}") for w in WINDOWS]
+             .alias(f"txns_per_day_{w}") for w in windows]
     cols.append((F.col("txns_d28").cast("double") / F.lit(28.0)).alias("activation_ratio"))
     cols += [(F.col(f"_span_{w}").cast("double") / F.lit(float(MICROS_PER_HOUR))).alias(f"hours_{w}")
-             for w in WINDOWS]
+             for w in windows]
     # Gaps telescope: the gaps of days d1 < ... < dn sum to dn - d1.
     cols.append(_ratio(F.datediff("_last_day", "_first_day"), F.col("active_days_life") - 1)
                 .alias("mean_gap_life"))
@@ -128,15 +128,21 @@ def feature_columns(as_of) -> list[F.Column]:
 TIME_FEATURES = ("age_days", "active_days_", "hours_", "mean_gap_")
 
 
-def _features_frame(tx: DataFrame, as_of: dt.date | str, count_once: bool = True) -> DataFrame:
-    return (customer_days(tx, as_of, count_once=count_once).groupBy("customer_id")
-            .agg(*feature_aggregates(as_of))
-            .select("customer_id", *feature_columns(as_of)))
+def _features_frame(tx: DataFrame, as_of: dt.date | str, count_once: bool = True,
+                    windows: dict[str, int | None] = WINDOWS, utc_offset: int = UTC_OFFSET) -> DataFrame:
+    return (customer_days(tx, as_of, utc_offset, count_once).groupBy("customer_id")
+            .agg(*feature_aggregates(as_of, windows))
+            .select("customer_id", *feature_columns(as_of, windows)))
 
 
-def _pick(tx: DataFrame, as_of, names: list[str]) -> DataFrame:
+def _pick(tx: DataFrame, as_of, names: list[str], windows: dict[str, int | None] | None = None,
+          utc_offset: int = UTC_OFFSET) -> DataFrame:
+    """The named features; columns that none of them needs are pruned from the plan."""
+    changed = {w for w, n in (windows or {}).items() if WINDOWS.get(w, n) != n}
+    if changed:
+        raise ValueError(f"windows {sorted(changed)} have a standard name but another length")
     count_once = not all(name.startswith(TIME_FEATURES) for name in names)
-    return _features_frame(tx, as_of, count_once).select("customer_id", *names)
+    return _features_frame(tx, as_of, count_once, WINDOWS | (windows or {}), utc_offset).select("customer_id", *names)
 
 
 def customer_age(tx: DataFrame, as_of) -> DataFrame:
@@ -144,36 +150,33 @@ def customer_age(tx: DataFrame, as_of) -> DataFrame:
     return _pick(tx, as_of, ["age_days"])
 
 
-def _windowed(kind: str):
-    def op(tx: DataFrame, as_of) -> DataFrame:
-        return _pick(tx, as_of, [f"{kind}_{w}" for w in WINDOWS])
+def _windowed(kind: str, doc: str):
+    def op(tx: DataFrame, as_of, windows: dict[str, int | None] = WINDOWS) -> DataFrame:
+        return _pick(tx, as_of, [f"{kind}_{w}" for w in windows], windows)
+    op.__doc__ = f"""{doc}
+
+    ``windows`` maps a column suffix to a number of days before the cutoff, or to None for the lifetime.
+    """
     return op
 
 
-active_day_counts = _windowed("active_days")
-active_day_counts.__doc__ = "Distinct active days per customer in every window; 0 if none."
-transaction_counts = _windowed("txns")
-transaction_counts.__doc__ = "Distinct transactions per customer in every window; 0 if none."
-points_balance = _windowed("balance")
-points_balance.__doc__ = "Net points per customer in every window; 0 if none."
-points_earned = _windowed("earned")
-points_earned.__doc__ = "Positive points per customer in every window; 0 if none."
-points_spent = _windowed("spent")
-points_spent.__doc__ = "Negative points per customer in every window, kept negative; 0 if none."
-transactions_per_day = _windowed("txns_per_day")
-transactions_per_day.__doc__ = "Transactions per active day in every window; 0.0 for an empty window."
-engaged_hours = _windowed("hours")
-engaged_hours.__doc__ = "Sum of daily first-to-last spans in hours in every window; 0.0 if none."
+active_day_counts = _windowed("active_days", "Distinct active days per customer in every window; 0 if none.")
+transaction_counts = _windowed("txns", "Distinct transactions per customer in every window; 0 if none.")
+points_balance = _windowed("balance", "Net points per customer in every window; 0 if none.")
+points_earned = _windowed("earned", "Positive points per customer in every window; 0 if none.")
+points_spent = _windowed("spent", "Negative points per customer in every window, kept negative; 0 if none.")
+transactions_per_day = _windowed("txns_per_day", "Transactions per active day in every window; 0.0 for an empty window.")
+engaged_hours = _windowed("hours", "Sum of daily first-to-last spans in hours in every window; 0.0 if none.")
 
 
-def daypart_counts(tx: DataFrame, as_of) -> DataFrame:
-    """Lifetime transactions in morning, afternoon and night on a fixed UTC-3 clock."""
-    return _pick(tx, as_of, [f"txns_{p}" for p in DAYPARTS])
+def daypart_counts(tx: DataFrame, as_of, utc_offset: int = UTC_OFFSET) -> DataFrame:
+    """Lifetime transactions in morning, afternoon and night on a clock ``utc_offset`` hours from UTC."""
+    return _pick(tx, as_of, [f"txns_{p}" for p in DAYPARTS], utc_offset=utc_offset)
 
 
-def daypart_shares(tx: DataFrame, as_of) -> DataFrame:
+def daypart_shares(tx: DataFrame, as_of, utc_offset: int = UTC_OFFSET) -> DataFrame:
     """Share of lifetime transactions in each day part; the three sum to 1."""
-    return _pick(tx, as_of, [f"share_{p}" for p in DAYPARTS])
+    return _pick(tx, as_of, [f"share_{p}" for p in DAYPARTS], utc_offset=utc_offset)
 
 
 def activation_ratio(tx: DataFrame, as_of, basis: str = "transactions") -> DataFrame:

@@ -118,3 +118,16 @@ def test_activation_ratio_on_active_days(spark):
     tx = make_tx(spark, WORKED)
     got = {r["customer_id"]: r["activation_ratio"] for r in tf.activation_ratio(tx, D, basis="active_days").collect()}
     assert got["a"] == pytest.approx(2 / 28) and got["b"] == pytest.approx(1 / 28)
+
+
+def test_other_windows_and_clocks(spark):
+    tx = make_tx(spark, WORKED)
+    counts = tf.transaction_counts(tx, D, {"d1": 1, "d90": 90})
+    assert counts.columns == ["customer_id", "txns_d1", "txns_d90"]
+    assert {tuple(r) for r in counts.collect()} == {("a", 2, 4), ("b", 1, 1)}
+    assert {tuple(r) for r in tf.active_day_counts(tx, D, {"d90": 90}).collect()} == {("a", 3), ("b", 1)}
+    # Hours 9, 10, 15 and 22 in UTC; 14, 15, 20 and 3 five hours ahead.
+    parts = {r.customer_id: tuple(r)[1:] for r in tf.daypart_counts(tx, D, utc_offset=5).collect()}
+    assert parts == {"a": (0, 2, 2), "b": (0, 1, 0)}
+    with pytest.raises(ValueError):
+        tf.points_balance(tx, D, {"d28": 30})
