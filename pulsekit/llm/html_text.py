@@ -5,13 +5,16 @@ to the article or not.  Nodes emit observable traits (tag, telling names, length
 share of link text), and a child tends to agree with its parent.  Both tables of
 probabilities are counted on pages whose markup says where the article is.
 Messages passed from the leaves up and from the root down give every run of text the
-probability that it is article text, on pages without such markup too.
+probability that it is article text, on pages without such markup too.  Comments,
+adverts and the like read as articles do, so what lies in an element named for them
+is left out whatever it holds, unless that element holds the article itself.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 from math import exp, log
 
@@ -38,6 +41,8 @@ ASIDE_NAMES = frozenset(
     "copyright disqus footer login menu modal nav navbar navigation newsletter notice pager pagination popup promo "
     "promotion recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+# Page builders put article text in widgets as well, so this name is only one trait among others.
+LOOSE_NAMES = frozenset(["widget"])
 HEAD_NAMES = frozenset("header masthead".split())
 ARTICLE_TAGS = frozenset("article main".split())
 
@@ -61,6 +66,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.kinds, self.links_in = ["none"], [""]  # the nearest telling name around each node, and around its link
         self.parents, self.traits, self.marks, self.texts = [-1], [(("tag", "root"),)], [0], [None]
+        self.named, self.heads = [False], [False]  # elements named as aside, and those that tell where the article is
         self.marked = False  # whether the markup says where the article is
         self.open: list[tuple[str, int]] = [("", 0)]  # open elements, each with the node that holds its text
         self.unseen = self.links = 0
@@ -69,8 +75,10 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self.end_block()
+        self.apart = asides(self)  # nodes that are no article text whatever they hold
+        self.marks = [0 if apart else mark for apart, mark in zip(self.apart, self.marks)]
 
-    def add(self, traits: tuple, mark: int, text: str | None, kind: str = "none") -> None:
+    def add(self, traits: tuple, mark: int, text: str | None, kind: str = "none", named: bool = False, head: bool = False) -> None:
         parent = self.open[-1][1]
         self.parents.append(parent)
         self.links_in.append("in text" if text else "in " + self.kinds[parent])
@@ -78,6 +86,8 @@ class Page(HTMLParser):
         self.traits.append(traits)
         self.marks.append(mark)
         self.texts.append(text)
+        self.named.append(named)
+        self.heads.append(head)
 
     def end_block(self) -> None:
         """Make a node of the text gathered since the last block boundary."""
@@ -128,7 +138,8 @@ class Page(HTMLParser):
             self.marked = True
         else:
             kind, mark = "none", above
-        self.add((("tag", tag), ("names", kind)), mark, None, kind)
+        self.add((("tag", tag), ("names", kind)), mark, None, kind, tag in ASIDE_TAGS or bool(names & ASIDE_NAMES - LOOSE_NAMES),
+                 tag == "h1" or tag in ARTICLE_TAGS or kind == "article")
         self.open.append((tag, len(self.parents) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -152,6 +163,47 @@ class Page(HTMLParser):
                 self.linked += len(data)
 
 
+def asides(page: Page) -> list[bool]:
+    """Whether each node lies in an element named as aside that does not hold the article.
+
+    A form or a layout named for its sidebar may lie around the whole article. Such
+    an element has more text than lies outside all asides, and either no paragraph
+    lies there, or the element has the main heading or article and none lies there.
+    """
+    n = len(page.parents)
+    around = [0] * n  # the nearest element named as aside, the node itself included
+    prose, words, heads, articles = [0] * n, [0] * n, [False] * n, [False] * n
+    inner: dict[int, list[int]] = {0: []}
+    for k in range(1, n):
+        around[k] = above = around[page.parents[k]]
+        if page.named[k]:
+            inner[above].append(k)
+            inner[k], around[k] = [], k
+        here, text = around[k], page.texts[k]
+        if text and ("links", "little") in page.traits[k]:
+            count = text.count(" ") + 1
+            words[here] += count
+            prose[here] += count if count >= 10 else 0
+        heads[here] |= page.heads[k]
+        articles[here] |= page.heads[k] and page.traits[k][0] != ("tag", "h1")
+    for k in reversed(inner):
+        for below in inner[k]:
+            words[k] += words[below]
+            heads[k] |= heads[below]
+    holders, outside, found = {0}, prose[0], articles[0]
+    waiting = [(not heads[k], -words[k], k) for k in inner[0]]
+    heapify(waiting)
+    while waiting:
+        k = heappop(waiting)[2]
+        if words[k] > outside and (not outside or heads[k] and not found):
+            holders.add(k)
+            outside += prose[k]
+            found |= articles[k]
+            for below in inner[k]:
+                heappush(waiting, (not heads[below], -words[below], below))
+    return [k not in holders for k in around]
+
+
 def node_counts(page: Page) -> Counter:
     """How often traits go with article nodes and others, and how parents and children agree."""
     counts: Counter = Counter()
@@ -205,13 +257,15 @@ def article_probabilities(page: Page, model: dict) -> list[float]:
             odds[k] += model.get((name, str(value), 1), 0.0) - model.get((name, str(value), 0), 0.0)
     up = [0.0] * n
     for k in range(n - 1, 0, -1):  # children stand after their parents
+        if page.apart[k]:
+            continue
         e, (outside, inside) = exp(max(-50.0, min(50.0, odds[k]))), tables[page.links_in[k]]
         up[k] = log((inside[0] + inside[1] * e) / (outside[0] + outside[1] * e))
         odds[page.parents[k]] += up[k]
     for k in range(1, n):  # the parent's belief without this child's message, passed down
         e, (outside, inside) = exp(max(-50.0, min(50.0, odds[page.parents[k]] - up[k]))), tables[page.links_in[k]]
         odds[k] += log((outside[1] + inside[1] * e) / (outside[0] + inside[0] * e))
-    return [1 / (1 + exp(-max(-50.0, min(50.0, x)))) for x in odds]
+    return [0.0 if apart else 1 / (1 + exp(-max(-50.0, min(50.0, x)))) for x, apart in zip(odds, page.apart)]
 
 
 def main_text(html: str | None, model: dict) -> str:
