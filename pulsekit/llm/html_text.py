@@ -30,6 +30,8 @@ BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("canvas head iframe math noscript object script style svg template textarea title".split())
+# What may stand in the head of a page; anything else ends it, as its end tag can be left out.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # Elements that an element of the same group ends, up to the given ancestors.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr", "td", "th"),
             "td": ("td", "th"), "th": ("td", "th")}
@@ -106,7 +108,13 @@ class Page(HTMLParser):
             self.links -= tag == "a"
         del self.open[size:]
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -157,6 +165,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.buffer.append(data)
             if self.links:
