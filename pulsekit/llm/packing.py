@@ -26,6 +26,8 @@ from pulsekit.llm.common import arrow_schema
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Special token of the vocabulary. Its id follows the ranks, and text that holds the string gets it.
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
@@ -33,7 +35,8 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     """Byte-level encoder of a rank file, whose lines hold a token's bytes in base64 and its id."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def serve(sizes: list[int], sources: list, credit: dict, window: int) -> list[int]:
@@ -93,8 +96,8 @@ def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window
     of a lower phase have lower ids. Inside a phase, ``spread`` deals documents
     to bins and orders them; by default it is a hash of the id.
 
-    A null text is an empty one; strings that name special tokens are ordinary
-    text; documents without a source share a queue. Repeated rows are packed as
+    A null text is an empty one; strings that name the encoder's special tokens
+    get their ids; documents without a source share a queue. Repeated rows are packed as
     often as they occur; no rows give no pieces. ``length`` is a power of two.
     """
     spark = docs.sparkSession
@@ -121,7 +124,8 @@ def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window
 
     def pack_group(texts: pa.Table, credits: pa.Table) -> pa.Table:
         texts = texts.sort_by([("spread", "ascending"), ("doc_id", "ascending")])
-        ids = [np.append(shared.value.encode_to_numpy(text or ""), np.uint32(end_id)) for text in texts["text"].to_pylist()]
+        ids = [np.append(shared.value.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id))
+               for text in texts["text"].to_pylist()]
         sizes = [len(x) for x in ids]
         per_byte = sum(sizes) / credits["all"][0].as_py()
         owed = {s: c * per_byte for s, c in zip(credits["queue"].to_pylist(), credits["credit"].to_pylist())}
