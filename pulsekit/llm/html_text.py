@@ -29,7 +29,8 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header html legend li main menu nav ol option p pre section select summary table "
     "tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("canvas head iframe math noscript object script style svg template textarea title".split())
+UNSEEN = frozenset(
+    "annotation annotation-xml canvas head iframe noscript object script style svg template textarea title".split())
 # What may stand in the head of a page; anything else ends it, as its end tag can be left out.
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # Elements that an element of the same group ends, up to the given ancestors.
@@ -120,7 +121,8 @@ class Page(HTMLParser):
                 self.end_block()
             self.buffer.append(" ")
             return
-        if tag not in BLOCKS:
+        # A page fragment that annotates a formula does not break up the text around it.
+        if tag not in BLOCKS or self.unseen and any(name == "annotation-xml" for name, _ in self.open):
             self.unseen += tag in UNSEEN
             self.links += tag == "a"
             self.open.append((tag, self.open[-1][1]))
@@ -156,12 +158,13 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         block = tag in BLOCKS
         for k in range(len(self.open) - 1, 0, -1):
+            has_node = self.open[k][1] != self.open[k - 1][1]
             if self.open[k][0] == tag:
-                if block:
+                if has_node:
                     self.end_block()
                 self.pop(k)
                 return
-            if not block and self.open[k][0] in BLOCKS:
+            if not block and has_node:
                 return
 
     def handle_data(self, data: str) -> None:
