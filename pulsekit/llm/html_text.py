@@ -230,10 +230,15 @@ def node_counts(page: Page) -> Counter:
 def train(pages: DataFrame, most_pages: int = 4000) -> dict:
     """Log-probabilities of traits and of child states, by state.
 
-    Uses at most ``most_pages`` pages, those with the lowest hash of their id,
-    and of them the ones with article markup. Without any the assumed counts stand alone.
+    Uses at most ``most_pages`` of the pages with article markup, those with the
+    lowest hash of their id. Without any the assumed counts stand alone.
     """
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages).distinct()
+    def find(batch):
+        return [[i for i, html in zip(batch["page_id"].to_pylist(), batch["html"].to_pylist()) if Page(html or "").marked]]
+
+    pages = pages.select(F.col("page_id").cast("long"), "html")
+    marked = map_batches(pages, find, "page_id long")
+    chosen = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages).distinct()
 
     def make(batch):
         total: Counter = Counter()
