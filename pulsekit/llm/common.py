@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +78,36 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict | list], sc
 def arrow_schema(schema: str) -> pa.Schema:
     """Arrow types of a column list such as ``"a long, b string"``."""
     return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def whole_vectors(vectors: DataFrame, scale: int, offset: int = 0) -> DataFrame:
+    """The rows of ``vectors`` with ``x``, its ``embedding`` on a grid: floor(scale * component) + offset.
+
+    Rows whose embedding is null or holds a null or non-finite component are left out.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * scale) + F.lit(offset).cast("long"))
+    return vectors.filter(finite).withColumn("x", grid).drop("embedding")
+
+
+def integer_rows(column: pa.Array) -> np.ndarray:
+    """Integer vectors of equal length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def total(vectors: DataFrame, make: Callable[[np.ndarray], np.ndarray], kind: str = "long") -> np.ndarray:
+    """Sum of the arrays that ``make`` gives for the matrices of ``x``; empty without rows.
+
+    Each task sends one array. Whole numbers (``long``) are summed exactly and come as Python integers.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [make(integer_rows(batch["x"])) for batch in batches if batch.num_rows]
+        if parts:
+            part = np.sum(parts, axis=0).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(part.size)), pa.array(part)], ["at", "part"])
+
+    parts = vectors.select("x").mapInArrow(run, f"at long, part {kind}")
+    if kind == "long":
+        parts = parts.withColumn("part", F.col("part").cast("decimal(38, 0)"))
+    sums = parts.groupBy("at").agg(F.sum("part").alias("part")).orderBy("at").collect()
+    return np.array([int(r.part) if kind == "long" else r.part for r in sums], object if kind == "long" else float)
