@@ -2,14 +2,15 @@
 
 A piece of the vocabulary never runs past a white-space mark that follows other
 characters, so a text may be cut before every such mark and its words segmented
-alone.  Words repeat much: blocks of documents send the distinct ones they hold,
-each word is segmented where all blocks' copies meet, and the blocks put the
-ids back in the places of their words.
+alone.  Words repeat much, so each task keeps a table of the distinct words it has
+met with their ids.  A text's new words are segmented and join the table, and then all
+its words are replaced by their ids, in order.  No text leaves its task.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,57 +48,40 @@ def marked_words(text: str | None) -> list[str]:
     return text.split(" ") if plain else MARKED_WORD.findall(" " + text)
 
 
-def word_ids(pieces: SentencePieceProcessor, words: list[str]) -> list[list[int]]:
-    """Ids of words of :func:`marked_words`; the model puts the space back, but not before nothing."""
+def word_ids(pieces: SentencePieceProcessor, words: list[str]) -> list[bytes]:
+    """32-bit ids of words of :func:`marked_words`; the model puts the space back, but not before nothing."""
     alone = [pieces.piece_to_id(MARK)]
-    return [ids or alone for ids in pieces.encode(words, num_threads=1)]
+    return [array("i", ids or alone).tobytes() for ids in pieces.encode(words, num_threads=1)]
 
 
-def encode(docs: DataFrame, model: bytes, block_bytes: int = 16 << 20) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, table_words: int = 500_000) -> DataFrame:
     """``doc_id`` and ``ids`` of every document: those of its whole text, then the end id.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. The ids equal those of the
     ``sentencepiece`` library on the whole text. A null text is an empty one and gives the end id alone;
-    repeated rows are encoded as often as they occur; no rows give none. Documents are dealt by
-    hash into blocks of about ``block_bytes``, each of which is one task's work at a time.
+    repeated rows are encoded as often as they occur; no rows give none. A task's table
+    starts anew after the text with which it passes ``table_words`` words, which bounds its memory.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
-                         F.pmod(F.xxhash64("doc_id"), F.lit(total // block_bytes + 1)).alias("block"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    end = np.array([SentencePieceProcessor(model_proto=model).eos_id()], "<i4").tobytes()
-
-    def distinct(texts: pa.Table) -> pa.Table:
-        words = set()
-        for text in texts["text"]:
-            words.update(marked_words(text.as_py()))
-        return pa.table({"in_block": pa.repeat(texts["block"][0], len(words)), "word": pa.array(words, pa.string())})
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, last, ids = SentencePieceProcessor(model_proto=shared.value), None, b""
-        for batch in batches:  # equal words follow each other
-            words = batch["word"].to_pylist()
-            new = [w for w, before in zip(words, [last, *words]) if w != before]
-            found = iter([np.array(x, "<i4").tobytes() for x in word_ids(pieces, new)])
-            out = []
-            for word in words:
-                if word != last:
-                    last, ids = word, next(found)
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["in_block"], batch["word"], pa.array(out, pa.binary())],
-                                             ["in_block", "word", "ids"])
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        rows = [b"".join([*map(ids.__getitem__, marked_words(text.as_py())), end]) for text in texts["text"]]
-        offsets = np.cumsum([0, *map(len, rows)]) // 4
-        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
-        return pa.table([texts["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)], schema=encoded)
-
-    encoded = arrow_schema("doc_id long, ids array<int>")
-    words = blocks.groupBy("block").applyInArrow(distinct, "in_block long, word string")
-    segmented = words.repartition("word").sortWithinPartitions("word").mapInArrow(segment, "in_block long, word string, ids binary")
-    return blocks.groupBy("block").cogroup(segmented.groupBy("in_block")).applyInArrow(assemble, "doc_id long, ids array<int>")
+    shared, schema = docs.sparkSession.sparkContext.broadcast(model), "doc_id long, ids array<int>"
+    types = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, table = SentencePieceProcessor(model_proto=shared.value), {}
+        end = array("i", [pieces.eos_id()]).tobytes()
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                words = marked_words(text.as_py())
+                new = list(set(words).difference(table))
+                table.update(zip(new, word_ids(pieces, new)))
+                rows += [b"".join(map(table.__getitem__, words)), end]
+                if len(table) > table_words:
+                    table.clear()
+            offsets = np.cumsum([0, *map(len, rows)])[::2] // 4
+            ids = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)], schema=types)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:

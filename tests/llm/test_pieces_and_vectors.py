@@ -25,7 +25,7 @@ def test_ids_and_texts_equal_the_library(spark, model):
     texts += [None, "", "", " " * 100_000 + "a" + " " * 30_001, "word " * 100_000]
     docs = spark.createDataFrame([(i // 2, t, 1, "x", 2) for i, t in enumerate(texts)],
                                  "doc_id long, text string, block int, word string, in_block int")
-    encoded = word_pieces.encode(docs, model, block_bytes=100_000)
+    encoded = word_pieces.encode(docs, model, table_words=20)
     got = sorted((r.doc_id, list(r.ids), r.text) for r in word_pieces.decode(encoded, model).collect())
     ids = [library.encode(t or "") + [library.eos_id()] for t in texts]
     assert got == sorted((i // 2, x, library.decode(x)) for i, x in enumerate(ids))
@@ -37,7 +37,7 @@ def test_each_distinct_word_is_segmented_once(spark, model, monkeypatch):
     plain = word_pieces.word_ids
     monkeypatch.setattr(word_pieces, "word_ids", lambda pieces, words: seen.add(len(words)) or plain(pieces, words))
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("one two one three").alias("text"))
-    assert word_pieces.encode(docs, model, block_bytes=1000).count() == 500
+    assert word_pieces.encode(docs.coalesce(1), model).count() == 500
     assert seen.value == 3
 
 
