@@ -25,6 +25,8 @@ from pulsekit.llm.common import arrow_schema
 MARK = "▁"
 #: A space, and what belongs to it: a word with further spaces before it, or the spaces at the end of a text.
 MARKED_WORD = re.compile(" ( *[^ ]+| *)")
+#: Where a text may be cut: before a space after another character.
+WORD_END = re.compile(f"(?<=[^ {MARK}])[ {MARK}]")
 
 
 def load_model(path: str) -> bytes:
@@ -48,6 +50,15 @@ def marked_words(text: str | None) -> list[str]:
     return text.split(" ") if plain else MARKED_WORD.findall(" " + text)
 
 
+def stretches(text: str | None, size: int = 1_000_000) -> Iterator[list[str]]:
+    """The words of :func:`marked_words`, those of about ``size`` characters at a time."""
+    cut = WORD_END.search(text, size) if text and len(text) > size else None
+    yield marked_words(text[:cut.start()] if cut else text)
+    while cut:
+        start, cut = cut.start(), WORD_END.search(text, cut.start() + size)
+        yield MARKED_WORD.findall(text[start:cut.start() if cut else None].replace(MARK, " "))
+
+
 def word_ids(pieces: SentencePieceProcessor, words: list[str]) -> list[bytes]:
     """32-bit ids of words of :func:`marked_words`; the model puts the space back, but not before nothing."""
     alone = [pieces.piece_to_id(MARK)]
@@ -60,7 +71,7 @@ def encode(docs: DataFrame, model: bytes, table_words: int = 500_000) -> DataFra
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. The ids equal those of the
     ``sentencepiece`` library on the whole text. A null text is an empty one and gives the end id alone;
     repeated rows are encoded as often as they occur; no rows give none. A task's table
-    starts anew after the text with which it passes ``table_words`` words, which bounds its memory.
+    starts anew once it has passed ``table_words`` words, and long texts are taken in stretches, which bounds its memory.
     """
     shared, schema = docs.sparkSession.sparkContext.broadcast(model), "doc_id long, ids array<int>"
     types = arrow_schema(schema)
@@ -71,13 +82,15 @@ def encode(docs: DataFrame, model: bytes, table_words: int = 500_000) -> DataFra
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = marked_words(text.as_py())
-                new = list(set(words).difference(table))
-                table.update(zip(new, word_ids(pieces, new)))
-                rows += [b"".join(map(table.__getitem__, words)), end]
-                if len(table) > table_words:
-                    table.clear()
-            offsets = np.cumsum([0, *map(len, rows)])[::2] // 4
+                parts = []
+                for words in stretches(text.as_py()):
+                    new = list(set(words).difference(table))
+                    table.update(zip(new, word_ids(pieces, new)))
+                    parts.append(b"".join(map(table.__getitem__, words)))
+                    if len(table) > table_words:
+                        table.clear()
+                rows.append(b"".join((*parts, end)))
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
             ids = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(rows))])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)], schema=types)
 
@@ -92,7 +105,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            texts = pieces.decode([ids or [] for ids in batch["ids"].to_pylist()], num_threads=1)
+            texts = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch["ids"]]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.drop("text").mapInArrow(run, schema)

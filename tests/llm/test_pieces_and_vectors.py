@@ -32,6 +32,15 @@ def test_ids_and_texts_equal_the_library(spark, model):
     assert word_pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_long_texts_are_cut_between_words():
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices([" ", "▁", "a", "bc", "\n"], k=rng.randrange(30)))
+        parts = list(word_pieces.stretches(text, size=3))
+        assert [w for part in parts for w in part] == word_pieces.marked_words(text)
+    assert len(list(word_pieces.stretches("one two three four", size=3))) == 4
+
+
 def test_each_distinct_word_is_segmented_once(spark, model, monkeypatch):
     seen = spark.sparkContext.accumulator(0)
     plain = word_pieces.word_ids
