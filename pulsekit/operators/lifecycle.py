@@ -4,17 +4,15 @@ A snapshot for cutoff ``D`` holds one row per customer seen before ``D`` (the
 churned never leave), stamped ``ref_date = D - 1``.  The history for a range
 of cutoffs is computed in one job rather than one job per date:
 
-1. On the customer-day aggregate attach each customer's first, previous and
-   next active day (a window per customer over at most one row per calendar
-   day, so groups stay bounded however active a customer is).
-2. Each active day ``d`` *owns* the ref dates ``[d, next - 1]`` on which it is
-   the latest active day; exploding those intervals (plus 27 warm-up days
-   before the range) gives exactly one row per customer and ref date.
-3. Rows are now dense per customer, so the 28-day frequency and value are sums
-   over the previous 27 rows and the current one.
-4. Recency follows from the owning day; state and segment are column rules.
-
-The expansion is proportional to the output.  No step shuffles by anything
+1. What a snapshot says of a customer's activity changes only on an active
+   day, which enters the 28-day window, and 28 days later, when it leaves.
+   Running sums over these change points (at most two per customer and
+   calendar day, however active a customer is) give spans of dates on which
+   the latest active days, frequency and value are constant.
+2. The spans are expanded to one row per date last, and recency, state and
+   segment are column rules on those rows.
+
+No window or shuffle sees the dense rows, and no step shuffles by anything
 but the customer, after the customer-day aggregate.
 """
 
@@ -149,45 +147,49 @@ def lifecycle_history(tx: DataFrame, start: dt.date | str, stop: dt.date | str,
     Equal to the union of :func:`lifecycle_snapshot` over those cutoffs.
     """
     start, stop = as_date(start), as_date(stop)
-    lo = start - dt.timedelta(days=1)          # first ref_date
-    hi = stop - dt.timedelta(days=1)           # last ref_date
-    warm = lo - dt.timedelta(days=window_days - 1)
     if stop < start:
         return tx.sparkSession.createDataFrame([], HISTORY)
-
     days = customer_days(tx, stop).select("customer_id", "day", "earned")
-    ordered = Window.partitionBy("customer_id").orderBy("day")
-    marked = days.select(
-        "customer_id", "day", "earned",
-        F.first("day").over(ordered).alias("first_day"),
-        F.lag("day").over(ordered).alias("previous_day"),
-        F.lead("day").over(ordered).alias("next_day"))
-    own_from = F.greatest(F.col("day"), F.lit(warm))
-    own_to = F.least(F.date_sub("next_day", 1), F.lit(hi))
-    dense = (marked.where(own_from <= own_to)
-             .select("customer_id", "day", "earned", "first_day", "previous_day",
-                     F.explode(F.sequence(own_from, own_to)).alias("ref_date")))
-    today = F.col("ref_date") == F.col("day")
-    rolling = Window.partitionBy("customer_id").orderBy("ref_date").rowsBetween(-(window_days - 1), 0)
-    dense = dense.select(
-        "*",
-        F.sum(F.when(today, 1).otherwise(0)).over(rolling).alias("_frequency"),
-        F.sum(F.when(today, F.col("earned")).otherwise(0)).over(rolling).alias("_value"))
+    spans = activity_spans(days, start, stop, window_days)
+    dense = spans.withColumn("segment", segment_expr(F.col("frequency"), F.col("value"), segments)).select(
+        "*", F.explode(F.sequence("span_start", "span_end")).alias("ref_date"))
 
     def since(c: str) -> F.Column:
         return (F.datediff("ref_date", c) + 1).cast("int")
 
-    active = F.col("_frequency") > 0
-    frame = dense.where(F.col("ref_date") >= F.lit(lo)).select(
-        "ref_date", "customer_id",
-        since("first_day").alias("days_since_first"),
-        since("day").alias("days_since_last"),
-        since("previous_day").alias("days_since_previous"),
-        F.when(active, F.col("_frequency").cast("long")).alias("frequency"),
-        F.when(active, F.col("_value").cast("long")).alias("value"))
-    frame = _classify(frame, lifecycle)
-    frame = frame.withColumn("segment", segment_expr(F.col("frequency"), F.col("value"), segments))
-    return frame.select(*SNAPSHOT_COLUMNS)
+    frame = dense.select("ref_date", "customer_id", since("first_day").alias("days_since_first"),
+                         since("last_day").alias("days_since_last"), since("previous_day").alias("days_since_previous"),
+                         "frequency", "value", "segment")
+    return _classify(frame, lifecycle).select(*SNAPSHOT_COLUMNS)
+
+
+def activity_spans(days: DataFrame, start, stop, window_days: int = 28) -> DataFrame:
+    """Spans of ref dates on which a customer's recent activity stays the same.
+
+    ``days`` has one row per ``customer_id`` and ``day`` with ``earned``; days from ``stop`` on are ignored.
+    Columns: ``customer_id, first_day, last_day, previous_day``, the ``frequency`` and ``value`` of the
+    window (NULL when it is empty), ``span_start`` and ``span_end``. The spans of a customer
+    cover the ref dates of the cutoffs ``start..stop`` from its first active day on, without gaps.
+    """
+    start, stop = as_date(start), as_date(stop)
+    lo, hi = start - dt.timedelta(days=1), stop - dt.timedelta(days=1)
+    seen = _with_previous_day(days.where(F.col("day") < F.lit(stop)))
+    enters = F.struct(F.col("day").alias("at"), "day", "previous_day", F.lit(1).alias("n"), "earned")
+    leaves = F.struct(F.date_add("day", window_days).alias("at"), F.lit(None).cast("date").alias("day"),
+                      F.lit(None).cast("date").alias("previous_day"), F.lit(-1).alias("n"), (-F.col("earned")).alias("earned"))
+    changes = (seen.select("customer_id", F.explode(F.array(enters, leaves)).alias("x")).select("customer_id", "x.*")
+               .groupBy("customer_id", "at").agg(F.max("day").alias("day"), F.max("previous_day").alias("previous_day"),
+                                                 F.sum("n").alias("n"), F.sum("earned").alias("earned")))
+    ordered = Window.partitionBy("customer_id").orderBy("at")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    active = F.sum("n").over(upto) > 0
+    levels = changes.select(
+        "customer_id", F.min("day").over(upto).alias("first_day"), F.max("day").over(upto).alias("last_day"),
+        F.max("previous_day").over(upto).alias("previous_day"),
+        F.when(active, F.sum("n").over(upto)).alias("frequency"), F.when(active, F.sum("earned").over(upto)).alias("value"),
+        F.greatest("at", F.lit(lo)).alias("span_start"),
+        F.least(F.date_sub(F.lead("at").over(ordered), 1), F.lit(hi)).alias("span_end"))
+    return levels.where("span_start <= span_end")
 
 
 def state_spans(tx: DataFrame, start, stop,
@@ -261,34 +263,13 @@ def segment_spans(tx: DataFrame, start, stop, window_days: int = 28,
                   segments: SegmentThresholds = SegmentThresholds()) -> DataFrame:
     """``customer_id, segment, span_start, span_end``: runs of one segment in the history.
 
-    The window frequency and value change only on an active day (it enters
-    the window) and ``window_days`` later (it leaves), so a running sum of
-    those changes per customer gives the pair between consecutive change
-    points, and with it the segment (NULL when the window is empty).  At most
-    two spans per customer-day, instead of one row per customer and date.
+    The segment is that of each span of :func:`activity_spans` (NULL when the
+    window is empty): at most two spans per customer-day, instead of one row
+    per customer and date.
     """
-    start, stop = as_date(start), as_date(stop)
-    lo, hi = start - dt.timedelta(days=1), stop - dt.timedelta(days=1)
     days = customer_days(tx, stop).select("customer_id", "day", "earned")
-    changes = (days.select("customer_id", F.explode(F.array(
-                   F.struct(F.col("day").alias("at"), F.lit(1).alias("df"), F.col("earned").alias("dv")),
-                   F.struct(F.date_add("day", window_days).alias("at"), F.lit(-1).alias("df"),
-                            (-F.col("earned")).alias("dv")))).alias("x"))
-               .groupBy("customer_id", F.col("x.at").alias("at"))
-               .agg(F.sum("x.df").alias("df"), F.sum("x.dv").alias("dv")))
-    ordered = Window.partitionBy("customer_id").orderBy("at")
-    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    levels = changes.select(
-        "customer_id", "at",
-        F.sum("df").over(running).alias("f"), F.sum("dv").over(running).alias("v"),
-        F.lead("at").over(ordered).alias("next_at"))
-    span_start = F.greatest(F.col("at"), F.lit(lo))
-    span_end = F.least(F.date_sub("next_at", 1), F.lit(hi))
-    active = F.col("f") > 0
-    segment = segment_expr(F.when(active, F.col("f")), F.when(active, F.col("v")), segments)
-    return (levels.where(span_start <= span_end)
-            .select("customer_id", segment.alias("segment"),
-                    span_start.alias("span_start"), span_end.alias("span_end")))
+    return activity_spans(days, start, stop, window_days).select(
+        "customer_id", segment_expr(F.col("frequency"), F.col("value"), segments).alias("segment"), "span_start", "span_end")
 
 
 def segment_transitions(spans: DataFrame, dates: list[dt.date]) -> DataFrame:
