@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_micros, midnight
+from pulsekit.operators.lifecycle import activity_spans, overlay, spans_from_days
 
 
 def episodes_completed(completions: DataFrame, as_of, distinct_episodes: bool = False) -> DataFrame:
@@ -136,20 +137,42 @@ def course_finishes(rewards: DataFrame, accounts: DataFrame, courses: DataFrame)
             .groupBy("customer_id", "course").agg(F.min("day").alias("day")))
 
 
-def course_finish_effect(history: DataFrame, finishes: DataFrame, days: int = 28) -> DataFrame:
+def course_finish_effect(days: DataFrame, finishes: DataFrame, start, stop, around: int = 28) -> DataFrame:
     """Mean active days before and after finishing each course, next to peers in the same state.
 
-    ``history`` has a row per customer and date from the customer's first on, so
-    the row ``days + 1`` places later is that many days later. Peers of a finish are all customers in
-    the same lifecycle state the day before it. A finish counts if the history covers both dates.
+    ``days`` has one row per ``customer_id`` and active ``day``. Compared are the ``around`` days before and after
+    the day of the finish, which must lie within the history of the cutoffs ``start..stop``. Peers of a finish are all
+    customers in the same lifecycle state the day before it. A date lies in one span of a
+    customer, so no row per customer and date is made.
     """
-    ordered = Window.partitionBy("customer_id").orderBy("ref_date")
-    frequency = F.coalesce("frequency", F.lit(0))
-    pairs = history.select("ref_date", "customer_id", "state", frequency.alias("before"),
-                           F.lead(frequency, days + 1).over(ordered).alias("after")).where("after is not null")
-    peers = pairs.groupBy("ref_date", "state").agg(F.avg("before").alias("peer_before"), F.avg("after").alias("peer_after"))
-    own = finishes.select("customer_id", "course", F.date_sub("day", 1).alias("ref_date")).join(pairs, ["customer_id", "ref_date"])
+    activity = activity_spans(days.withColumn("earned", F.lit(0)), start, stop, around)
+    activity = activity.select("customer_id", "span_start", "span_end", F.coalesce("frequency", F.lit(0)).alias("days"))
+    moved = {c: F.date_sub(c, around + 1) for c in ("span_start", "span_end")}
+    spans = overlay(now=spans_from_days(days, start, stop), before=activity, after=activity.withColumns(moved)).select(
+        "customer_id", "span_start", "span_end", F.col("now.state").alias("state"),
+        F.col("before.days").alias("before"), F.col("after.days").alias("after"))
+    own = (finishes.select("customer_id", "course", F.date_sub("day", 1).alias("ref_date")).join(spans, "customer_id")
+           .where("ref_date between span_start and span_end").select("course", "ref_date", "state", "before", "after"))
+    peers = _sums_by_date(spans, "state", ["before", "after"])
     same = (own["ref_date"] == peers["ref_date"]) & own["state"].eqNullSafe(peers["state"])
     return own.join(peers, same).groupBy("course").agg(
         F.count(F.lit(1)).alias("finishes"), F.avg("before").alias("days_before"), F.avg("after").alias("days_after"),
-        F.avg("peer_before").alias("peer_days_before"), F.avg("peer_after").alias("peer_days_after"))
+        F.avg(F.col("sum_before") / F.col("n")).alias("peer_days_before"),
+        F.avg(F.col("sum_after") / F.col("n")).alias("peer_days_after"))
+
+
+def _sums_by_date(spans: DataFrame, label: str, columns: list[str]) -> DataFrame:
+    """``ref_date, {label}, n`` and ``sum_<column>`` over the customers whose spans hold each date.
+
+    A span adds its values at its start and takes them away after its end, so there is one row per label and date to sum up.
+    """
+    values = {"n": F.lit(1), **{f"sum_{c}": F.col(c) for c in columns}}
+    change = [F.struct(at.alias("at"), *[(v * sign).cast("long").alias(k) for k, v in values.items()])
+              for at, sign in ((F.col("span_start"), 1), (F.date_add("span_end", 1), -1))]
+    totals = (spans.select(label, F.explode(F.array(*change)).alias("x")).groupBy(label, F.col("x.at").alias("at"))
+              .agg(*[F.sum(f"x.{k}").alias(k) for k in values]))
+    ordered = Window.partitionBy(label).orderBy("at")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    levels = totals.select(label, "at", F.lead("at").over(ordered).alias("next_at"),
+                           *[F.sum(k).over(upto).alias(k) for k in values]).where("n > 0")
+    return levels.select(F.explode(F.sequence("at", F.date_sub("next_at", 1))).alias("ref_date"), label, *values)

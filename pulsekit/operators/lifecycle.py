@@ -239,6 +239,26 @@ def spans_from_days(days: DataFrame, start, stop,
     return spans.select("customer_id", state.alias("state"), "span_start", "span_end")
 
 
+def overlay(**tables: DataFrame) -> DataFrame:
+    """Spans on which every one of the given span tables stays the same, with the row of each as a struct.
+
+    The spans of a customer must follow each other without gaps in every table. The result starts where all
+    tables have begun and ends where the first one ends; a struct has the name its table was given.
+    """
+    marks = None
+    for name, spans in tables.items():
+        row = F.struct(*[c for c in spans.columns if c not in ("customer_id", "span_start")])
+        own = spans.select("customer_id", F.col("span_start").alias("at"), row.alias(name))
+        marks = own if marks is None else marks.unionByName(own, allowMissingColumns=True)
+    marks = marks.groupBy("customer_id", "at").agg(*[F.first(name, ignorenulls=True).alias(name) for name in tables])
+    ordered = Window.partitionBy("customer_id").orderBy("at")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    return (marks.select("customer_id", F.col("at").alias("span_start"), F.lead("at").over(ordered).alias("next_at"),
+                         *[F.last(name, ignorenulls=True).over(upto).alias(name) for name in tables])
+            .withColumn("span_end", F.least(F.date_sub("next_at", 1), *[F.col(name).span_end for name in tables]))
+            .where(" and ".join(f"{name} is not null" for name in tables) + " and span_start <= span_end").drop("next_at"))
+
+
 def state_runs(spans: DataFrame) -> DataFrame:
     """``customer_id, state, run_start, run_end, days``: maximal runs of one state.
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsekit.operators import education as ed
-from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.operators.transactions import active_days
 from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, load, store_features
 from pulsekit.plans.lifecycle import HISTORY_SQL
-from pulsekit.session import fresh_path
+from pulsekit.session import fresh_path, shared_dir
 
 
 def _progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ def course_finish_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points activity 28 days before and after finishing each course, next to peers in the same state."""
     finishes = ed.course_finishes(load(spark, data_dir, "user_rewards"), load(spark, data_dir, "user_accounts"),
                                   load(spark, data_dir, "course_catalog"))
-    return ed.course_finish_effect(lifecycle_history(load(spark, data_dir, "point_txns"), HISTORY_START, HISTORY_STOP), finishes)
+    shared_dir(spark)
+    days = active_days(load(spark, data_dir, "point_txns"), HISTORY_STOP).checkpoint()  # read once for states and activity
+    return ed.course_finish_effect(days, finishes, HISTORY_START, HISTORY_STOP)
 
 
 _PROGRESS_SQL = """
