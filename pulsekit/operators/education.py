@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_micros, midnight
+from pulsekit.functions.time import MICROS_PER_DAY, as_date, before, elapsed_micros, midnight, window_start
 from pulsekit.operators.lifecycle import activity_spans, overlay, spans_from_days
 
 
@@ -129,6 +129,62 @@ def education_features(completions: DataFrame, episodes: DataFrame, catalog: Dat
                     *[pivot_column(c) for c in courses], "days_since_activity"))
 
 
+def education_features_series(completions: DataFrame, episodes: DataFrame, catalog: DataFrame,
+                              rewards: DataFrame, skills: DataFrame, accounts: DataFrame, cutoffs: list) -> DataFrame:
+    """:func:`education_features` for many cutoffs in one job, equal to the union of the single-date tables.
+
+    Every row is counted once, under the first cutoff after it. These counts, few per user and course,
+    are then passed on to the later cutoffs and added up, all within the user's partition.
+    """
+    cutoffs = sorted({as_date(c) for c in cutoffs})
+    courses = catalogue_courses(catalog)
+    none = F.lit(None).cast("string")
+    parts = [completions.select("user_id", "course", "episode", F.col("created_at").alias("at"), F.lit(True).alias("learned")),
+             rewards.select("user_id", none.alias("course"), none.alias("episode"), F.col("rewarded_at").alias("at"), F.lit(False)),
+             skills.select("user_id", none.alias("course"), none.alias("episode"), F.col("created_at").alias("at"), F.lit(False))]
+    events = parts[0].union(parts[1]).union(parts[2]).where(before("at", cutoffs[-1]))
+    later = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c > F.to_date("at"))
+    counted = (events.groupBy("user_id", "course", "learned", later.alias("later"))
+               .agg(F.count("episode").alias("done"), F.max("at").alias("last_at")).repartition("user_id"))
+    by_course = (counted.withColumn("cutoff", F.explode("later")).groupBy("user_id", "cutoff", "course", "learned")
+                 .agg(F.sum("done").alias("done"), F.max("last_at").alias("last_at"))
+                 .join(course_lengths(episodes), "course", "left")
+                 .withColumn("progress", F.when(F.col("learned"), F.try_divide(F.col("done").cast("double"), F.col("total").cast("double")))))
+    per_user = by_course.groupBy("user_id", "cutoff").agg(
+        *_status_aggs(), *_pivot_aggs(courses), F.max("last_at").alias("last_at"), F.bool_or("learned").alias("learned"))
+    linked = accounts.where(F.col("customer_id").isNotNull()).select("user_id", "customer_id")
+    since = elapsed_micros(F.col("cutoff").cast("timestamp_ntz"), F.col("last_at")) / F.lit(float(MICROS_PER_DAY))
+    return per_user.where("learned").join(linked, "user_id").select(
+        F.date_sub("cutoff", 1).alias("ref_date"), "customer_id", "courses_complete", "courses_incomplete",
+        *[pivot_column(c) for c in courses], since.alias("days_since_activity"))
+
+
+def course_dropoff(completions: DataFrame, episodes: DataFrame, as_of, quiet_days: int = 28) -> DataFrame:
+    """Per episode: ``learners`` of its course, those who ``finished`` it, and those who ``stopped`` after it.
+
+    Someone stopped after an episode if it is the highest one they finished, the course goes on, and they finished
+    nothing of the course in the ``quiet_days`` days before ``as_of``. The episode of a completion is its course,
+    ``-ep`` and the number in at least two digits.
+    """
+    listed = episodes.select("course", "episode_no").distinct()
+    slug = F.concat("course", F.lit("-ep"), F.lpad(F.col("episode_no").cast("string"), F.greatest(
+        F.length(F.col("episode_no").cast("string")), F.lit(2)), F.lit("0")))
+    last = F.max("episode_no").over(Window.partitionBy("course"))
+    finished = (completions.where(before("created_at", as_of)).groupBy("user_id", "course", "episode")
+                .agg(F.max("created_at").alias("last_at"))
+                .join(listed.select("course", "episode_no", slug.alias("episode"), last.alias("last_no")), ["course", "episode"]))
+    quiet = F.max("last_at") < midnight(window_start(as_of, quiet_days))
+    learners = (finished.groupBy("user_id", "course", "last_no")
+                .agg(F.collect_set("episode_no").alias("done"), F.max("episode_no").alias("top"), quiet.alias("quiet")))
+    per_course = learners.groupBy("course").agg(F.count(F.lit(1)).alias("learners"))
+    stopped = F.col("quiet") & (F.col("episode_no") == F.col("top")) & (F.col("top") < F.col("last_no"))
+    per_episode = (learners.select("course", "top", "last_no", "quiet", F.explode("done").alias("episode_no"))
+                   .groupBy("course", "episode_no").agg(F.count(F.lit(1)).alias("finished"), F.count_if(stopped).alias("stopped")))
+    none = F.lit(0).cast("long")
+    return (listed.join(per_course, "course", "left").join(per_episode, ["course", "episode_no"], "left")
+            .select("course", "episode_no", *[F.coalesce(c, none).alias(c) for c in ("learners", "finished", "stopped")]))
+
+
 def course_finishes(rewards: DataFrame, accounts: DataFrame, courses: DataFrame) -> DataFrame:
     """``customer_id, course, day``: when a linked customer first got the reward for finishing a course."""
     linked = accounts.where(F.col("customer_id").isNotNull()).select("user_id", "customer_id")

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsekit.functions.time import as_date, date_range
+from pulsekit.operators.education import education_features_series
 from pulsekit.operators.lifecycle import lifecycle_history
 from pulsekit.operators.transactions import usable
 from pulsekit.operators.txn_features import DEFAULT_RULES, transaction_features_series
 from pulsekit.schemas import HISTORY
 from pulsekit.sources.partitioned import (
     clear_partitions, committed_dates, read_watermark, record_dates, store_watermark,
-    write_partitions)
+    write_partitions, write_snapshots)
 
 
 def _chunks(dates: list[dt.date], size: int | None) -> list[list[dt.date]]:
@@ -120,6 +121,15 @@ def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_p
             .groupBy("ref_date").agg(F.count(F.lit(1)).alias("rows")).orderBy("ref_date"))
 
 
+def _open_dates(spark: SparkSession, cutoffs: list[dt.date], path: str, resume: bool) -> tuple[list[dt.date], list[dt.date]]:
+    """Cutoffs still to write and their ref dates, which do not count as complete until they are recorded again."""
+    done = committed_dates(spark, path) if resume else set()
+    pending = [c for c in sorted({as_date(c) for c in cutoffs}) if c - dt.timedelta(days=1) not in done]
+    refs = [c - dt.timedelta(days=1) for c in pending]
+    record_dates(spark, path, refs, complete=False)
+    return pending, refs
+
+
 def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: DataFrame,
                                   products: DataFrame, cutoffs: list[dt.date], path: str,
                                   resume: bool = False, rules=DEFAULT_RULES) -> list[dt.date]:
@@ -129,12 +139,9 @@ def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: Dat
     already recorded in the ledger are skipped, and a rerun of some cutoffs
     replaces only their dates.  Returns the ref dates written.
     """
-    done = committed_dates(spark, path) if resume else set()
-    pending = [c for c in sorted({as_date(c) for c in cutoffs}) if c - dt.timedelta(days=1) not in done]
+    pending, refs = _open_dates(spark, cutoffs, path, resume)
     if not pending:
         return []
-    refs = [c - dt.timedelta(days=1) for c in pending]
-    record_dates(spark, path, refs, complete=False)
     features = transaction_features_series(tx, lines, products, pending, rules)
     write_partitions(features, path, files_per_partition=files_per_date(tx))
     # A customer has a row from the first transaction on, so only dates before any transaction are empty.
@@ -142,3 +149,18 @@ def backfill_transaction_features(spark: SparkSession, tx: DataFrame, lines: Dat
     clear_partitions(spark, path, features.schema, [d for d in refs if first is None or d < first])
     record_dates(spark, path, refs)
     return refs
+
+
+def backfill_education_features(spark: SparkSession, tables: dict[str, DataFrame], cutoffs: list[dt.date], path: str,
+                                resume: bool = False) -> list[dt.date]:
+    """Write the education feature table for each cutoff, as :func:`backfill_transaction_features` does.
+
+    ``tables`` are the arguments of :func:`pulsekit.operators.education.education_features` by name.
+    """
+    pending, refs = _open_dates(spark, cutoffs, path, resume)
+    if not pending:
+        return []
+    features = education_features_series(**tables, cutoffs=pending)
+    write_snapshots(spark, features, path, features.schema, refs, files_per_partition=1)
+    record_dates(spark, path, refs)
+    return refs

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsekit.functions.time import month_starts
 from pulsekit.operators import education as ed
 from pulsekit.operators.transactions import active_days
+from pulsekit.plans.backfill import backfill_education_features
 from pulsekit.plans.common import AS_OF, HISTORY_START, HISTORY_STOP, load, store_features
 from pulsekit.plans.lifecycle import HISTORY_SQL
 from pulsekit.session import fresh_path, shared_dir
 
 
+def education_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The input tables of the education features, by argument name."""
+    return {"completions": load(spark, data_dir, "episode_completions"), "episodes": load(spark, data_dir, "course_episodes"),
+            "catalog": load(spark, data_dir, "course_catalog"), "rewards": load(spark, data_dir, "user_rewards"),
+            "skills": load(spark, data_dir, "user_skill_entries"), "accounts": load(spark, data_dir, "user_accounts")}
+
+
 def _progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.course_progress(load(spark, data_dir, "episode_completions"),
                               load(spark, data_dir, "course_episodes"), AS_OF)
@@ -59,13 +68,24 @@ def days_since_education_activity(spark: SparkSession, data_dir: str) -> DataFra
 
 def education_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Course progress and recency per linked customer, written (at ``path`` if given) and read back."""
-    rewards, skills, completions = _sources(spark, data_dir)
-    features = ed.education_features(completions, load(spark, data_dir, "course_episodes"),
-                                     load(spark, data_dir, "course_catalog"), rewards, skills,
-                                     load(spark, data_dir, "user_accounts"), AS_OF)
+    features = ed.education_features(**education_tables(spark, data_dir), as_of=AS_OF)
     return store_features(features, AS_OF, path or fresh_path(spark, "education_features"))
 
 
+def education_features_backfill(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Education features at every monthly cutoff of the history, written by date (at ``path`` if given) and read back."""
+    path = path or fresh_path(spark, "education_features")
+    tables = education_tables(spark, data_dir)
+    backfill_education_features(spark, tables, month_starts(HISTORY_START, HISTORY_STOP), path)
+    stored = spark.read.parquet(path)
+    return stored.select("ref_date", *[c for c in stored.columns if c != "ref_date"])
+
+
+def course_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners who finished each episode before the cutoff, and those who gave the course up after it."""
+    return ed.course_dropoff(load(spark, data_dir, "episode_completions"), load(spark, data_dir, "course_episodes"), AS_OF)
+
+
 def course_finish_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points activity 28 days before and after finishing each course, next to peers in the same state."""
     finishes = ed.course_finishes(load(spark, data_dir, "user_rewards"), load(spark, data_dir, "user_accounts"),
@@ -134,3 +154,20 @@ FROM finish f JOIN pairs x ON x.customer_id = f.customer_id AND x.ref_date = f.d
 JOIN peers p ON p.ref_date = x.ref_date AND p.state IS NOT DISTINCT FROM x.state
 GROUP BY 1
 """
+
+COURSE_DROPOFF_SQL = """
+WITH listed AS (SELECT DISTINCT course, episode_no FROM course_episodes),
+done AS (
+  SELECT c.user_id, l.course, l.episode_no, MAX(c.created_at) AS last_at
+  FROM episode_completions c JOIN listed l ON l.course = c.course
+   AND c.episode = l.course || '-ep' || CASE WHEN l.episode_no < 10 THEN '0' ELSE '' END || l.episode_no
+  WHERE c.created_at < TIMESTAMP '2025-10-01' GROUP BY 1, 2, 3),
+tops AS (SELECT user_id, course, MAX(episode_no) AS top, MAX(last_at) AS last_at FROM done GROUP BY 1, 2),
+ends AS (SELECT course, MAX(episode_no) AS last_no FROM listed GROUP BY 1)
+SELECT l.course, l.episode_no,
+       (SELECT COUNT(*) FROM tops t WHERE t.course = l.course) AS learners,
+       (SELECT COUNT(*) FROM done d WHERE d.course = l.course AND d.episode_no = l.episode_no) AS finished,
+       (SELECT COUNT(*) FROM tops t JOIN ends e USING (course) WHERE t.course = l.course AND t.top = l.episode_no
+         AND t.top < e.last_no AND t.last_at < TIMESTAMP '2025-09-03') AS stopped
+FROM listed l
+"""
