@@ -14,11 +14,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsekit.functions.rules import STATE_SHARES, ZUMBI
 from pulsekit.functions.time import as_date
+from pulsekit.operators.distributions import medians
 
 #: Days after a cutoff on which a churned state counts.
 HORIZON = 28
@@ -35,7 +36,7 @@ def lifecycle_features_series(spans: DataFrame, frequency: DataFrame, cutoffs: l
     reached = F.filter(F.array(*[F.lit(as_date(c)) for c in cutoffs]), lambda c: F.date_add(c, horizon) > start)
     past = F.greatest(F.datediff(F.least(end, F.date_sub(cutoff, 1)), start) + 1, F.lit(0))
 
-    def state_on(days_before: int) -> F.Column:
+    def state_on(days_before: int) -> Column:
         return F.max(F.when(F.date_sub(cutoff, days_before).between(start, end), F.col("state")))
 
     found = (spans.withColumn("cutoff", F.explode(reached)).groupBy("customer_id", "cutoff").agg(
@@ -63,21 +64,35 @@ def labelled_features(transactions: DataFrame, spans: DataFrame, cutoffs: list,
             .where(F.col("state").isNull() | (F.col("state") != ZUMBI)))
 
 
-def _inputs(rows: DataFrame) -> DataFrame:
-    """Numbers only: states become flags, and a missing value becomes -1, which no present one but a balance takes."""
-    keys = ("ref_date", "customer_id", "churned", "state", "state_d28")
+def known_outcomes(churned: Column, cutoff: Column, last, horizon: int = HORIZON) -> Column:
+    """``churned``, or null where the customer has churned before the cutoff or the days after it are not over by ``last``."""
+    open_end = F.date_add(cutoff, horizon - 1) > F.lit(as_date(last))
+    return F.when(~open_end & F.coalesce(F.col("state") != ZUMBI, F.lit(True)), churned)
+
+
+def numeric_features(rows: DataFrame) -> list[str]:
+    """The columns that hold numbers, which are the features other than the two states."""
+    return [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
+
+
+def _inputs(rows: DataFrame, *others: str) -> DataFrame:
+    """Numbers only, besides the keys and ``others``: states become flags, and a missing value becomes -1, which no present one but a balance takes."""
     flags = [F.coalesce(F.col(c) == label, F.lit(False)).cast("double").alias(f"{c}_{name}")
              for c in ("state", "state_d28") for name, label in STATE_SHARES]
-    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in rows.columns if c not in keys]
-    return rows.select("ref_date", "customer_id", "churned", F.col("churned").cast("double").alias("label"), *flags, *numbers)
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in numeric_features(rows)]
+    return rows.select("ref_date", "customer_id", "churned", F.col("churned").cast("double").alias("label"), *flags, *numbers, *others)
 
 
-def fit(rows: DataFrame, seed: int = 42) -> PipelineModel:
-    """A random forest over :func:`labelled_features`; its leaf shares serve as probabilities."""
+def fit(rows: DataFrame, path: str, seed: int = 42) -> PipelineModel:
+    """A random forest over :func:`labelled_features`, stored at ``path``; its leaf shares serve as probabilities.
+
+    The model is returned as it is stored. A freshly fitted one keeps a hold on the session, and tasks cannot take that along.
+    """
     data = _inputs(rows)
     forest = RandomForestClassifier(numTrees=50, maxDepth=7, minInstancesPerNode=20, subsamplingRate=0.7, seed=seed)
     names = [c for c in data.columns if c not in ("ref_date", "customer_id", "churned", "label")]
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(data)
+    Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(data).write().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -86,8 +101,30 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "ref_date", "customer_id", "churned", vector_to_array("probability")[1].alias("risk"))
 
 
-def held_out_quality(rows: DataFrame, last: dt.date, horizon: int = HORIZON) -> DataFrame:
-    """Quality on the ref date ``last`` of a model that knows only outcomes complete by then.
+def reasons(model: PipelineModel, rows: DataFrame, most: int = 3) -> DataFrame:
+    """The features that raise each customer's risk most: by how much it falls if the feature alone is made typical.
+
+    A typical value is the median over ``rows``, those of :func:`labelled_features` for one cutoff. Columns: ``customer_id,
+    rank, risk, feature, value, typical_value, effect``, the greatest effect first, ties by feature.
+    """
+    typical = medians(rows, numeric_features(rows))
+    names = sorted(typical)
+    # Each customer is scored as it is, under no name, and once for each feature.
+    own = F.create_map(*[x for c in names for x in (F.lit(c), F.col(c).cast("double"))])
+    trials = rows.withColumns({"own": own, "changed": F.explode(F.array(*map(F.lit, ["", *names])))})
+    trials = trials.withColumns({c: F.when(F.col("changed") == c, F.lit(typical[c])).otherwise(F.col(c)) for c in names})
+    risks = model.transform(_inputs(trials, "own", "changed")).withColumn("risk", vector_to_array("probability")[1])
+    usual = F.create_map(*[F.lit(x) for c in names for x in (c, typical[c])])
+    without = F.when(F.col("changed") != "", F.struct("risk", F.col("changed").alias("feature"), F.col("own")[F.col("changed")].alias("value")))
+    return (risks.groupBy("customer_id").agg(F.max(F.when(F.col("changed") == "", F.col("risk"))).alias("risk"),
+                                             F.slice(F.array_sort(F.collect_list(without)), 1, most).alias("least"))
+            .select("customer_id", "risk", F.posexplode("least").alias("at", "x"))
+            .select("customer_id", (F.col("at") + 1).cast("int").alias("rank"), "risk", "x.feature", "x.value",
+                    usual[F.col("x.feature")].alias("typical_value"), (F.col("risk") - F.col("x.risk")).alias("effect")))
+
+
+def held_out_quality(rows: DataFrame, last: dt.date, path: str, horizon: int = HORIZON) -> DataFrame:
+    """Quality on the ref date ``last`` of a model that knows only outcomes complete by then, stored at ``path``.
 
     One row: ``ref_date, customers, churned_share, squared_error`` and ``base_squared_error``, the mean
     squared error of giving everyone the churned share of the training rows.
@@ -97,7 +134,7 @@ def held_out_quality(rows: DataFrame, last: dt.date, horizon: int = HORIZON) ->
     if base is None:
         raise ValueError(f"no outcome is complete by {last}")
     outcome = F.col("churned").cast("double")
-    return score(fit(known), rows.where(F.col("ref_date") == F.lit(last))).groupBy("ref_date").agg(
+    return score(fit(known, path), rows.where(F.col("ref_date") == F.lit(last))).groupBy("ref_date").agg(
         F.count(F.lit(1)).alias("customers"), F.avg(outcome).alias("churned_share"),
         F.avg((F.col("risk") - outcome) ** 2).alias("squared_error"),
         F.avg((F.lit(base) - outcome) ** 2).alias("base_squared_error"))

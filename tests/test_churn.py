@@ -6,17 +6,23 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pulsekit.functions.rules import ZUMBI
 from pulsekit.operators import churn
 from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.plans import churn as jobs
 from pulsekit.plans.churn import churn_risk_scores
 from pulsekit.plans.common import AS_OF, lifecycle_features_at, load
 
 
 @pytest.fixture(scope="module")
 def scored(spark, sf001, tmp_path_factory):
+    # Once a session has used an observation, tasks cannot take anything along that holds on to the session.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
     path = str(tmp_path_factory.mktemp("churn") / "v1")
     return path, churn_risk_scores(spark, sf001, path).toPandas()
 
@@ -53,3 +59,45 @@ def test_features_and_labels_equal_the_history(spark, sf001, scored):
         want = lifecycle_features_at(spark, sf001, cutoff).where(F.coalesce(F.col("state") != ZUMBI, F.lit(True))).toPandas()
         got = stored.where(F.col("ref_date") == F.lit(cutoff - dt.timedelta(days=1))).select(*want.columns).toPandas()
         assert len(want) and close(*(t.sort_values("customer_id").reset_index(drop=True) for t in (got, want)))
+
+
+def test_reasons_equal_scoring_with_one_typical_value(spark, scored):
+    path, rows = scored
+    model = PipelineModel.load(f"{path}/model")
+    today = spark.read.parquet(f"{path}/features").where(F.col("ref_date") == F.lit(AS_OF - dt.timedelta(days=1)))
+    got = churn.reasons(model, today).toPandas()
+    assert len(got) == 3 * len(rows) and not got.duplicated(["customer_id", "feature"]).any()
+    names = churn.numeric_features(today)
+    assert len(names) == 65
+    usual, own = today.toPandas()[names].astype(float).median(), today.toPandas().set_index("customer_id")[names].astype(float)
+    risk = rows.set_index("customer_id").risk
+    effects = {}
+    for name in {*got.feature, "age_days", "balance_d7"}:
+        without = churn.score(model, today.withColumn(name, F.lit(usual[name]))).toPandas().set_index("customer_id").risk
+        effects[name] = risk - without
+    for r in got.itertuples():
+        assert r.risk == pytest.approx(risk[r.customer_id]) and r.effect == pytest.approx(effects[r.feature][r.customer_id], abs=1e-12)
+        assert r.typical_value == usual[r.feature]
+        assert r.value == pytest.approx(own.loc[r.customer_id, r.feature], nan_ok=True)
+    for customer, group in got.sort_values("rank").groupby("customer_id"):
+        assert group["rank"].tolist() == [1, 2, 3] and group.effect.is_monotonic_decreasing
+        assert max(effects[name][customer] for name in effects) <= group.effect.iloc[0] + 1e-12
+
+
+def test_labelled_history_and_reports(spark, sf001, scored, monkeypatch):
+    table = jobs.labelled_feature_history(spark, sf001)
+    monkeypatch.setattr(jobs, "labelled_feature_history", lambda *_: table)
+    frame = table.toPandas()
+    assert len(churn.numeric_features(table)) == 96 and not frame.duplicated(["ref_date", "customer_id"]).any()
+    today = frame[frame.ref_date == AS_OF - dt.timedelta(days=1)].set_index("customer_id").churned.dropna()
+    assert today.to_dict() == scored[1].set_index("customer_id").churned.to_dict()
+    assert frame[frame.state == ZUMBI].churned.isna().all() and frame[frame.ref_date > dt.date(2025, 11, 1)].churned.isna().all()
+    drivers = jobs.churn_driver_report(spark, sf001).toPandas().set_index("feature")
+    assert len(drivers) == 96 and drivers.separation.dropna().between(0, 1).all()
+    known = frame.dropna(subset=["churned"])
+    for name in ("age_days", "active_days_d28", "days_since_activity"):
+        means = known.groupby("churned")[name].mean()
+        assert drivers.loc[name, ["mean_churned", "mean_stayed"]].tolist() == pytest.approx([means[True], means[False]])
+    assert drivers.separation["active_days_d28"] < 0.4
+    moved = jobs.feature_drift_report(spark, sf001).toPandas()
+    assert len(moved) == 3 * 96 and moved.drift.dropna().between(0, 1).all()
