@@ -1,13 +1,18 @@
-"""Landing raw point transactions: clean table, quarantine, merge, quality report."""
+"""Landing raw point transactions: clean table, quarantine, merge, quality report.
+
+The clean table is partitioned by day and batch.  Copies of a transaction share
+``created_at``, so a batch is compared only with the stored rows of its own days.  A batch
+that is landed again ignores its own earlier output and replaces it.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.session import shared_dir
 from pulsekit.schemas import POINT_TXNS, PRODUCTS, TXN_PRODUCTS
 from pulsekit.sources.partitioned import read_optional, read_watermark, store_watermark
 from pulsekit.sources.tables import check_schema
@@ -40,6 +45,59 @@ def split_clean(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+#: Target rows per file of a day in the clean table.
+ROWS_PER_FILE = 2_000_000
+
+
+def _write_batch(rows: DataFrame, batch_id: int, path: str, *by: str, mode: str = "dynamic") -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy(*by, "batch_id").parquet(path))
+
+
+def land_batch(batch: DataFrame, batch_id: int, path: str, replace: bool = False) -> list[dt.date]:
+    """Add the batch's valid rows that are not in the table at ``path`` yet; return the batch's days.
+
+    With ``replace`` the batch becomes the whole table.
+    """
+    rows = batch.where(quarantine_reason().isNull()).select(*TXN_COLUMNS, F.to_date("created_at").alias("day"))
+    sizes = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+    days = sorted(sizes)
+    # One shuffle: copies share day and id, and a busy day is spread over several files.
+    files = -(-max(sizes.values(), default=1) // ROWS_PER_FILE)
+    rows = rows.repartition("day", F.pmod(F.xxhash64("txn_id"), F.lit(files))).dropDuplicates(["day", "txn_id"])
+    stored = None if replace else read_optional(batch.sparkSession, path)
+    if stored is not None:
+        known = stored.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+        rows = rows.join(known.select("day", "txn_id"), ["day", "txn_id"], "left_anti")
+    _write_batch(rows, batch_id, path, "day", mode="static" if replace else "dynamic")
+    return days
+
+
+def quarantine_batch(batch: DataFrame, batch_id: int, path: str, replace: bool = False) -> None:
+    """Add the batch's unusable rows with their ``reason``, each distinct row once over all batches."""
+    bad = split_clean(batch)[1]
+    stored = None if replace else read_optional(batch.sparkSession, path)
+    if stored is not None:
+        bad = bad.join(stored.where(F.col("batch_id") != batch_id).select("txn_id"), "txn_id", "left_anti")
+    _write_batch(bad, batch_id, path, mode="static" if replace else "dynamic")
+
+
+def landed_rows(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The transactions landed at ``path``, of the given days only if there are any given."""
+    stored = read_optional(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], POINT_TXNS)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(days))
+    return stored.select(*TXN_COLUMNS)
+
+
+def _landed(spark: SparkSession, path: str, batch_id: int) -> int:
+    """Rows that a batch added to the table at ``path``."""
+    stored = read_optional(spark, path)
+    return 0 if stored is None else stored.where(F.col("batch_id") == batch_id).count()
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """Row counts of one ingest run."""
@@ -50,34 +108,22 @@ class IngestReport:
     collapsed_repeats: int
 
 
-def ingest_point_txns(spark: SparkSession, raw: DataFrame, clean_path: str,
-                      quarantine_path: str) -> IngestReport:
-    """Write the clean and quarantine tables, replacing previous versions.
+def ingest_point_txns(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str,
+                      report_path: str | None = None) -> IngestReport:
+    """Write the clean and quarantine tables, replacing previous versions; read them with :func:`landed_rows`.
 
     Rerunning on the same input writes the same tables.  Returns how many
-    redelivered repeats were collapsed.
+    redelivered repeats were collapsed, and adds that report to the table at ``report_path`` if given.
     """
-    clean, quarantine = split_clean(raw)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    counts = raw.agg(F.count(F.lit(1)).alias("n"),
-                     F.count(F.when(quarantine_reason().isNull(), 1)).alias("usable")).first()
-    clean_rows = spark.read.parquet(clean_path).count()
-    quarantined = spark.read.parquet(quarantine_path).count()
-    return IngestReport(counts["n"], clean_rows, quarantined, counts["usable"] - clean_rows)
-
-
-def _new_ids_only(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows of ``batch`` whose ``txn_id`` is not yet in ``stored``.
-
-    The stored table is only probed for the batch's ids (semi join), then the batch is anti-joined with the
-    few ids found, so the large table is scanned once, ``txn_id`` column only.
-    """
-    if stored is None:
-        return batch
-    ids = batch.select("txn_id")
-    present = stored.select("txn_id").join(ids, "txn_id", "left_semi").distinct()
-    return batch.join(present, "txn_id", "left_anti")
+    raw = check_schema(raw, POINT_TXNS, "point_txns")
+    land_batch(raw, 0, clean_path, replace=True)
+    quarantine_batch(raw, 0, quarantine_path, replace=True)
+    counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(quarantine_reason().isNull()).alias("usable")).first()
+    clean_rows = _landed(spark, clean_path, 0)
+    report = IngestReport(counts["n"], clean_rows, _landed(spark, quarantine_path, 0), counts["usable"] - clean_rows)
+    if report_path:
+        spark.createDataFrame([asdict(report)]).coalesce(1).write.mode("append").parquet(report_path)
+    return report
 
 
 @dataclass(frozen=True)
@@ -97,30 +143,21 @@ def merge_new_point_txns(spark: SparkSession, raw: DataFrame, clean_path: str,
     A ``txn_id`` not yet present is inserted; one already present is left as
     it is.  Unusable rows go to the quarantine table, once per distinct row.
     The new watermark (the latest ``ingested_at`` seen) is stored only after
-    both appends have committed, and a repeated run inserts nothing.
+    both have been written.  A run that stopped before is replaced by the next, and a repeated run inserts nothing.
     """
     previous = read_watermark(spark, watermark_path)
     batch = check_schema(raw, POINT_TXNS, "point_txns")
     if previous is not None:
         batch = batch.where(F.col("ingested_at") >= F.lit(previous).cast("timestamp_ntz"))
-    batch = batch.persist()
-    try:
-        top = batch.agg(F.max("ingested_at").alias("w")).first()["w"]
-        if top is None:
-            return MergeReport(previous, previous, 0, 0)
-        clean, quarantine = split_clean(batch)
-        shared_dir(spark)
-        # The rows to add are derived from the tables they are appended to, so
-        # their lineage is cut (reliable checkpoint) before writing.
-        inserts = _new_ids_only(clean, read_optional(spark, clean_path)).checkpoint()
-        bad = _new_ids_only(quarantine, read_optional(spark, quarantine_path)).checkpoint()
-        n_ins, n_bad = inserts.count(), bad.count()
-        inserts.write.mode("append").parquet(clean_path)
-        bad.write.mode("append").parquet(quarantine_path)
-        store_watermark(spark, watermark_path, top)
-        return MergeReport(previous, top, n_ins, n_bad)
-    finally:
-        batch.unpersist()
+    top = batch.agg(F.max("ingested_at").alias("w")).first()["w"]
+    if top is None:
+        return MergeReport(previous, previous, 0, 0)
+    # Runs from the same watermark are the same batch.
+    batch_id = 1 if previous is None else (previous - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+    land_batch(batch, batch_id, clean_path)
+    quarantine_batch(batch, batch_id, quarantine_path)
+    store_watermark(spark, watermark_path, top)
+    return MergeReport(previous, top, _landed(spark, clean_path, batch_id), _landed(spark, quarantine_path, batch_id))
 
 
 def quality_report(tx: DataFrame, lines: DataFrame, products: DataFrame,

@@ -10,11 +10,14 @@ from pulsekit.session import fresh_path
 
 
 def ingest_point_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads the raw export into a clean table (quarantining unusable rows) and reads it back."""
-    clean_path = fresh_path(spark, "point_txns_clean")
-    ingest.ingest_point_txns(spark, spark.read.parquet(f"{data_dir.rstrip('/')}/point_txns.parquet"),
-                             clean_path, fresh_path(spark, "point_txns_quarantine"))
-    return spark.read.parquet(clean_path)
+    """Loads the raw export into a clean table and reads it back.
+
+    Beside it lie the quarantined rows and a report with the number of collapsed repeats.
+    """
+    path = fresh_path(spark, "point_txns_landed")
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/point_txns.parquet")
+    ingest.ingest_point_txns(spark, raw, f"{path}/clean", f"{path}/quarantine", f"{path}/report")
+    return ingest.landed_rows(spark, f"{path}/clean")
 
 
 def point_txns_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,13 +98,18 @@ def ledger_path(path: str) -> str:
     return f"{path.rstrip('/')}/_ledger"
 
 
-def committed_dates(spark: SparkSession, path: str) -> set[dt.date]:
-    """Dates whose latest entry in the ledger says that they are fully written to the table at ``path``."""
+def ledger_dates(spark: SparkSession, path: str) -> dict[dt.date, bool]:
+    """Every date in the ledger of the table at ``path``, and whether its latest entry says that it is fully written."""
     ledger = read_optional(spark, ledger_path(path))
     if ledger is None:
-        return set()
+        return {}
     latest = ledger.groupBy("ref_date").agg(F.max_by("complete", "logged_at").alias("complete"))
-    return {r["ref_date"] for r in latest.where("complete").collect()}
+    return {r["ref_date"]: r["complete"] for r in latest.collect()}
+
+
+def committed_dates(spark: SparkSession, path: str) -> set[dt.date]:
+    """Dates fully written to the table at ``path``, by its ledger."""
+    return {day for day, complete in ledger_dates(spark, path).items() if complete}
 
 
 def record_dates(spark: SparkSession, path: str, dates: list[dt.date], complete: bool = True) -> None:

@@ -16,16 +16,15 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsekit.operators.activity import daily_active_users
-from pulsekit.operators.ingest import TXN_COLUMNS, quarantine_reason
+from pulsekit.operators.ingest import land_batch, landed_rows, quarantine_batch
 from pulsekit.operators.lifecycle import SNAPSHOT_COLUMNS
 from pulsekit.operators.transactions import customer_day_summary
 from pulsekit.plans.backfill import backfill_lifecycle
 from pulsekit.schemas import POINT_TXNS
-from pulsekit.sources.partitioned import committed_dates, read_optional, write_partitions
+from pulsekit.sources.partitioned import ledger_dates, write_partitions
 
 
 def point_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,34 +42,6 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
     return writer.start()
 
 
-def _write_batch(rows: DataFrame, batch_id: int, path: str, *by: str) -> None:
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, "batch_id").parquet(path))
-
-
-def land_batch(batch: DataFrame, batch_id: int, path: str) -> list[dt.date]:
-    """Add the batch's valid rows that are not in the table at ``path`` yet; return the batch's days."""
-    rows = (batch.where(quarantine_reason().isNull()).select(*TXN_COLUMNS).dropDuplicates(["txn_id"])
-            .withColumn("day", F.to_date("created_at")))
-    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
-    stored = read_optional(batch.sparkSession, path)
-    if stored is not None:
-        known = stored.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-        rows = rows.join(known.select("day", "txn_id"), ["day", "txn_id"], "left_anti")
-    _write_batch(rows.repartition("day", F.pmod("txn_id", F.lit(8))), batch_id, path, "day")
-    return days
-
-
-def landed_rows(spark: SparkSession, path: str, days: list[dt.date] | None = None) -> DataFrame:
-    """The transactions landed at ``path``, of the given days only if there are any given."""
-    stored = read_optional(spark, path)
-    if stored is None:
-        return spark.createDataFrame([], POINT_TXNS)
-    if days is not None:
-        stored = stored.where(F.col("day").isin(days))
-    return stored.select(*TXN_COLUMNS)
-
-
 def ingest_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Continuously land the feed: one row per ``txn_id`` over the whole stream.
@@ -80,11 +51,7 @@ def ingest_stream(stream: DataFrame, clean_path: str, quarantine_path: str,
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, batch_id, clean_path)
-        bad = batch.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull()).dropDuplicates(["txn_id"])
-        stored = read_optional(batch.sparkSession, quarantine_path)
-        if stored is not None:
-            bad = bad.join(stored.where(F.col("batch_id") != batch_id).select("txn_id"), "txn_id", "left_anti")
-        _write_batch(bad, batch_id, quarantine_path)
+        quarantine_batch(batch, batch_id, quarantine_path)
 
     return _run(stream, sink, checkpoint, available_now)
 
@@ -136,9 +103,10 @@ def lifecycle_snapshot_stream(stream: DataFrame, clean_path: str, history_path:
         days = land_batch(batch, batch_id, clean_path)
         if not days:
             return
-        done = committed_dates(spark, history_path)
-        last = max(days[-1], max(done) + day) if done else days[-1]  # the newest midnight passed
-        start = min(days[0] + day, max(done) + 2 * day) if done else days[0] + day
+        known = ledger_dates(spark, history_path)  # whether each date is complete
+        last = max([days[-1], *(d + day for d in known)])  # the newest midnight passed
+        unfinished = [d + day for d, complete in known.items() if not complete]
+        start = min([days[0] + day, *unfinished, *([max(known) + 2 * day] if known else [])])
         start = max(start, first_cutoff or start)
         if start <= last:
             backfill_lifecycle(spark, landed_rows(spark, clean_path), start, last, history_path)

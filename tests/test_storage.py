@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from pulsekit.operators.ingest import ingest_point_txns, merge_new_point_txns, split_clean
+from pulsekit.operators.ingest import ingest_point_txns, landed_rows, merge_new_point_txns, split_clean
 from pulsekit.operators.lifecycle import lifecycle_history
 from pulsekit.plans.backfill import backfill_lifecycle, refresh_late_rows
 from pulsekit.sources.partitioned import committed_dates, store_watermark
@@ -76,16 +77,18 @@ def test_late_row_refresh_equals_full_rebuild(spark):
 
 
 def test_merge_is_idempotent_and_matches_full_ingest(spark):
-    raw = make_tx(spark, ROWS + [(3, "c3", ROWS[2][2], ROWS[2][3]), (500, None, "2025-09-01 00:00:00", 1)])
+    raw = make_tx(spark, ROWS + [ROWS[1], ROWS[2], (500, None, "2025-09-01 00:00:00", 1)])
     clean, quarantine, wm = f"{_scratch()}/c", f"{_scratch()}/q", f"{_scratch()}/w"
     mark = ts("2025-08-20 00:00:00")
-    ingest_point_txns(spark, raw.where(F.col("ingested_at") < F.lit(mark)), clean, quarantine)
+    early, report = raw.where(F.col("ingested_at") < F.lit(mark)), f"{_scratch()}/r"
+    found = ingest_point_txns(spark, early, clean, quarantine, report)
+    assert found.collapsed_repeats == spark.read.parquet(report).first().collapsed_repeats == 1
     store_watermark(spark, wm, mark)
     first = merge_new_point_txns(spark, raw, clean, quarantine, wm)
     second = merge_new_point_txns(spark, raw, clean, quarantine, wm)
     assert first.inserted > 0 and second.inserted == 0 and second.quarantined == 0
     expect, _ = split_clean(raw)
-    assert _same(spark.read.parquet(clean), expect)
+    assert _same(landed_rows(spark, clean), expect)
     assert spark.read.parquet(quarantine).count() == 1
 
 
@@ -196,6 +199,29 @@ def test_batch_replay_replaces_its_own_rows(spark):
     assert _same(st.landed_rows(spark, path), split_clean(batch)[0])
 
 
+def test_merge_reads_only_the_days_of_its_batch(spark):
+    clean, quarantine, wm = f"{_scratch()}/c", f"{_scratch()}/q", f"{_scratch()}/w"
+    merge_new_point_txns(spark, make_tx(spark, ROWS), clean, quarantine, wm)
+    stored = spark.read.parquet(clean)
+    gone = next(f for f in stored.inputFiles() if "day=2025-08-05" in f)
+    os.remove(gone.removeprefix("file://"))  # reading this day would now fail
+    spark.catalog.refreshByPath(clean)
+    assert merge_new_point_txns(spark, make_tx(spark, [(900, "new", "2025-12-01 10:00:00", 1)]), clean, quarantine, wm).inserted == 1
+
+
+def test_stream_rewrites_unfinished_dates(spark):
+    from pulsekit.sources.partitioned import committed_dates, record_dates
+    landing, path = _scratch(), _scratch()
+    run = lambda: st.lifecycle_snapshot_stream(st.point_stream(spark, f"{landing}/*"), f"{path}/l", f"{path}/h", f"{path}/k").awaitTermination()
+    make_tx(spark, [(1, "a", "2025-01-05 10:00:00", 5), (2, "b", "2025-01-09 10:00:00", 7)]).write.parquet(f"{landing}/1")
+    run()
+    done = committed_dates(spark, f"{path}/h")
+    record_dates(spark, f"{path}/h", [dt.date(2025, 1, 7), dt.date(2025, 1, 8)], complete=False)  # as a stopped rewrite leaves them
+    make_tx(spark, [(3, "a", "2025-01-09 11:00:00", 5)]).write.parquet(f"{landing}/2")
+    run()
+    assert committed_dates(spark, f"{path}/h") == done
+
+
 def test_stopped_rebuild_resumes(spark):
     from pulsekit.sources.partitioned import committed_dates, record_dates
     path, tx = f"{_scratch()}/h", make_tx(spark, ROWS)
