@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsekit.functions.time import as_date, date_range
+from pulsekit.functions.time import as_date, date_range, date_spine
 from pulsekit.operators.education import education_features_series
 from pulsekit.operators.lifecycle import lifecycle_history
 from pulsekit.operators.transactions import usable
@@ -98,7 +98,8 @@ def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_p
     A valid row created on day ``X`` changes every snapshot dated ``X`` or
     later, so the affected ref dates run from the earliest such day to
     ``stop - 1``; earlier dates are not touched, nor any before the cutoff
-    ``start`` at which the history begins. The new watermark, just after the latest
+    ``start`` at which the history begins. With ``start``, dates from there on that have never been completed
+    are written too, so the history grows with ``stop``. The new watermark, just after the latest
     ``ingested_at`` seen, is stored after the rewrite commits, so a run with
     nothing new rewrites nothing. Returns ``ref_date, rows`` for the rewritten dates.
     """
@@ -108,8 +109,11 @@ def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_p
     found = tx.where(new).agg(F.min(F.when(valid, F.to_date("created_at"))).alias("first_day"),
                               F.max("ingested_at").alias("top")).first()
     first, last = found["first_day"], as_date(stop) - dt.timedelta(days=1)
-    if first is not None and start is not None:
-        first = max(first, as_date(start) - dt.timedelta(days=1))
+    if start is not None:
+        done = committed_dates(spark, path)
+        missing = date_spine(spark, start, stop).where(~F.col("ref_date").isin(*done)) if done else date_spine(spark, start, stop)
+        dates = [d for d in (first, missing.agg(F.min("ref_date")).first()[0]) if d is not None]
+        first = max(min(dates), as_date(start) - dt.timedelta(days=1)) if dates else None
     affected = first is not None and first <= last
     if affected:
         backfill_lifecycle(spark, tx, first + dt.timedelta(days=1), stop, path)
