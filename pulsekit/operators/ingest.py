@@ -62,14 +62,17 @@ def land_batch(batch: DataFrame, batch_id: int, path: str, replace: bool = False
     rows = batch.where(quarantine_reason().isNull()).select(*TXN_COLUMNS, F.to_date("created_at").alias("day"))
     sizes = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
     days = sorted(sizes)
-    # One shuffle: copies share day and id, and a busy day is spread over several files.
+    # One shuffle serves both the repeats, which share day and id, and the files, several for a busy day.
     files = -(-max(sizes.values(), default=1) // ROWS_PER_FILE)
-    rows = rows.repartition("day", F.pmod(F.xxhash64("txn_id"), F.lit(files))).dropDuplicates(["day", "txn_id"])
+    tasks = max(2 * sum(sizes.values()) // ROWS_PER_FILE, int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_file = (tasks, "day", "file")
+    rows = (rows.withColumn("file", F.pmod(F.xxhash64("txn_id"), F.lit(files))).repartition(*by_file)
+            .dropDuplicates(["day", "file", "txn_id"]))
     stored = None if replace else read_optional(batch.sparkSession, path)
     if stored is not None:
         known = stored.where(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-        rows = rows.join(known.select("day", "txn_id"), ["day", "txn_id"], "left_anti")
-    _write_batch(rows, batch_id, path, "day", mode="static" if replace else "dynamic")
+        rows = rows.join(known.select("day", "txn_id"), ["day", "txn_id"], "left_anti").repartition(*by_file)
+    _write_batch(rows.drop("file"), batch_id, path, "day", mode="static" if replace else "dynamic")
     return days
 
 
