@@ -49,6 +49,8 @@ LOOSE_NAMES = frozenset(["widget"])
 HEAD_NAMES = frozenset("header masthead".split())
 ARTICLE_TAGS = frozenset("article main".split())
 
+UNFINISHED = re.compile("<[a-zA-Z/!?]")
+
 #: Counts assumed before any page is seen: traits by state, and (parent, child) states by what the link lies in.
 PRIOR = {("names", "aside", 0): 50.0, ("names", "aside", 1): 0.1, ("names", "article", 0): 0.1, ("names", "article", 1): 20.0,
          ("names", "none", 0): 10.0, ("names", "none", 1): 10.0, ("words", "many", 0): 1.0, ("words", "many", 1): 5.0,
@@ -62,6 +64,18 @@ PRIOR = {("names", "aside", 0): 50.0, ("names", "aside", 1): 0.1, ("names", "art
 LEAST = 0.03
 
 
+def closed_markup(html: str) -> str:
+    """A page in which every comment, declaration and tag ends, so that the parser passes over it once.
+
+    A comment or marked section without its own end goes up to the next ``>``; a tag without one is left out with all after it.
+    """
+    last = html.rfind("-->") + 1
+    html = (html[:last] + html[last:].replace("<!--", "<! ")).replace("<![", "<! ")
+    tail = html.rfind(">") + 1
+    cut = UNFINISHED.search(html, tail)
+    return html[:cut.start()] if cut else html
+
+
 class Page(HTMLParser):
     """Nodes of a page in document order: parents, traits, marks from the markup, and texts (None for elements)."""
 
@@ -72,10 +86,11 @@ class Page(HTMLParser):
         self.named, self.heads = [False], [False]  # elements named as aside, and those that tell where the article is
         self.marked = False  # whether the markup says where the article is
         self.open: list[tuple[str, int]] = [("", 0)]  # open elements, each with the node that holds its text
+        self.depth: Counter = Counter()  # open elements by tag
         self.unseen = self.links = 0
         self.buffer: list[str] = []
         self.linked = 0
-        self.feed(html)
+        self.feed(closed_markup(html))
         self.close()
         self.end_block()
         self.apart = asides(self)  # nodes that are no article text whatever they hold
@@ -105,6 +120,7 @@ class Page(HTMLParser):
 
     def pop(self, size: int) -> None:
         for tag, _ in self.open[size:]:
+            self.depth[tag] -= 1
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
         del self.open[size:]
@@ -122,10 +138,11 @@ class Page(HTMLParser):
             self.buffer.append(" ")
             return
         # A page fragment that annotates a formula does not break up the text around it.
-        if tag not in BLOCKS or self.unseen and any(name == "annotation-xml" for name, _ in self.open):
+        if tag not in BLOCKS or self.depth["annotation-xml"]:
             self.unseen += tag in UNSEEN
             self.links += tag == "a"
             self.open.append((tag, self.open[-1][1]))
+            self.depth[tag] += 1
             return
         self.end_block()
         ended = SIBLINGS.get(tag, ("p",))
@@ -151,11 +168,14 @@ class Page(HTMLParser):
         self.add((("tag", tag), ("names", kind)), mark, None, kind, tag in ASIDE_TAGS or bool(names & ASIDE_NAMES - LOOSE_NAMES),
                  tag == "h1" or tag in ARTICLE_TAGS or kind == "article")
         self.open.append((tag, len(self.parents) - 1))
+        self.depth[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.depth[tag]:
+            return
         block = tag in BLOCKS
         for k in range(len(self.open) - 1, 0, -1):
             has_node = self.open[k][1] != self.open[k - 1][1]

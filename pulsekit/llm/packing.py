@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 
 import numpy as np
@@ -26,6 +27,8 @@ from pulsekit.llm.common import arrow_schema
 
 #: How the byte-level vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of that pattern. It looks ahead from the end of a run, which fails on very long ones.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Special token of the vocabulary. Its id follows the ranks, and text that holds the string gets it.
 END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, tokens binary"
@@ -39,6 +42,18 @@ def load_encoder(path: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
+def token_ids(encoder: tiktoken.Encoding, text: str, longest: int = 100_000) -> np.ndarray:
+    """Ids of a text. Runs of over ``longest`` white-space characters are cut out where the pattern cuts, and encoded alone."""
+    ids, start = [], 0
+    for run in re.finditer(f"[{WHITE}]{{{longest + 1},}}", text) if len(text) > longest else ():
+        # The last character goes with what follows, unless the run ends the text or a special token follows.
+        end = run.end() - (run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end()))
+        alone = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=encoder._mergeable_ranks, special_tokens={})
+        ids += [encoder.encode_to_numpy(text[start:run.start()], allowed_special="all"), alone.encode_to_numpy(text[run.start():end])]
+        start = end
+    return np.concatenate((*ids, encoder.encode_to_numpy(text[start:], allowed_special="all")))
+
+
 def serve(sizes: list[int], sources: list, credit: dict, window: int) -> list[int]:
     """Packing order of a bin's documents, by deficit round-robin over source queues."""
     queues: dict = {}
@@ -124,7 +139,7 @@ def pack(docs: DataFrame, encoder: tiktoken.Encoding, length: int = 2048, window
 
     def pack_group(texts: pa.Table, credits: pa.Table) -> pa.Table:
         texts = texts.sort_by([("spread", "ascending"), ("doc_id", "ascending")])
-        ids = [np.append(shared.value.encode_to_numpy(text or "", allowed_special="all"), np.uint32(end_id))
+        ids = [np.append(token_ids(shared.value, text or ""), np.uint32(end_id))
                for text in texts["text"].to_pylist()]
         sizes = [len(x) for x in ids]
         per_byte = sum(sizes) / credits["all"][0].as_py()
