@@ -32,7 +32,7 @@ WORDS = 1 << 18
 OWN = "block long, shard long, keys binary, target binary, background binary"
 SUMS = "block long, shard long, target binary, background binary"
 #: Blocks for each shard.
-BLOCKS_PER_SHARD = 4
+BLOCKS_PER_SHARD = 2
 SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 
 
@@ -130,19 +130,20 @@ def score_block(docs: pa.Table, sums: pa.Table, shards: int) -> list:
 
     singles, pairs = in_own_text(block.words, texts), in_own_text(block.pairs, texts)
     own = singles, pairs, with_start(singles, 1), block.sizes[texts]
-    models = []
+    means, size = [], None
     for name, left_out in (("target", chosen[texts]), ("background", 1)):
-        model = unpacked(sums[name], np.float32).astype(float)
-        counts = model[block.words], model[block.pairs], with_start(model[block.words], model[1]), model[0]
-        models.append([np.maximum(count - left_out * mine, 0) for count, mine in zip(counts, own)])
-    target, background = models
-    scale = target[3] / np.maximum(background[3], 1)  # matched to the size of the target text
-    means = []
-    for model in (target, [count * scale for count in background]):
+        model = unpacked(sums[name], np.float32)
+        counts = model[block.words], model[block.pairs], with_start(model[block.words], model[1]), float(model[0])
+        counts = [np.maximum(count - left_out * mine, 0) for count, mine in zip(counts, own)]
+        if size is None:
+            size = counts[3]
+        else:  # matched to the size of the target text
+            counts = [count * (size / np.maximum(counts[3], 1)) for count in counts]
         mean = np.zeros(len(full))
         if len(starts):
-            mean[full] = np.add.reduceat(losses(*model), starts) / block.sizes[full]
+            mean[full] = np.add.reduceat(losses(*counts), starts) / block.sizes[full]
         means.append(pa.array(mean, mask=~full))
+        del counts
     return [docs["doc_id"], block.sizes, *means]
 
 
