@@ -10,10 +10,11 @@ of cutoffs is computed in one job rather than one job per date:
    calendar day, however active a customer is) give spans of dates on which
    the latest active days, frequency and value are constant.
 2. The spans are expanded to one row per date last, and recency, state and
-   segment are column rules on those rows.
+   segment are column rules on those rows. For a table by date, spans are
+   first moved to the task that writes their dates.
 
-No window or shuffle sees the dense rows, and no step shuffles by anything
-but the customer, after the customer-day aggregate.
+No window or shuffle sees the dense rows, and no other step shuffles by
+anything but the customer, after the customer-day aggregate.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from pulsekit.schemas import HISTORY
 SNAPSHOT_COLUMNS = ["ref_date", "customer_id", "days_since_first", "days_since_last",
                     "days_since_previous", "state", "frequency", "value", "segment"]
 
+#: History rows that one task writes, few enough to be sorted by date in memory.
+ROWS_PER_TASK = 2_000_000
+
 
 def _days_to(as_of: dt.date, day_col: str) -> F.Column:
     """Whole calendar days from ``day_col`` to the cutoff date."""
@@ -141,16 +145,21 @@ def snapshot_from_days(days: DataFrame, as_of, window_days: int = 28,
 def lifecycle_history(tx: DataFrame, start: dt.date | str, stop: dt.date | str,
                       window_days: int = 28,
                       lifecycle: LifecycleThresholds = LifecycleThresholds(),
-                      segments: SegmentThresholds = SegmentThresholds()) -> DataFrame:
+                      segments: SegmentThresholds = SegmentThresholds(), customers: int | None = None,
+                      count_once: bool = True) -> DataFrame:
     """Snapshots for every cutoff ``D`` in ``[start, stop]``, in one job.
 
-    Equal to the union of :func:`lifecycle_snapshot` over those cutoffs.
+    Equal to the union of :func:`lifecycle_snapshot` over those cutoffs. With ``customers``, their
+    approximate number, the rows are laid out for a table by date, see :func:`spans_by_date`.
+    ``count_once`` may be off if no ``txn_id`` repeats, which saves a shuffle of all transactions.
     """
     start, stop = as_date(start), as_date(stop)
     if stop < start:
         return tx.sparkSession.createDataFrame([], HISTORY)
-    days = customer_days(tx, stop).select("customer_id", "day", "earned")
+    days = customer_days(tx, stop, count_once=count_once).select("customer_id", "day", "earned")
     spans = activity_spans(days, start, stop, window_days)
+    if customers is not None:
+        spans = spans_by_date(spans, start - dt.timedelta(days=1), stop - dt.timedelta(days=1), customers)
     dense = spans.withColumn("segment", segment_expr(F.col("frequency"), F.col("value"), segments)).select(
         "*", F.explode(F.sequence("span_start", "span_end")).alias("ref_date"))
 
@@ -192,6 +201,26 @@ def activity_spans(days: DataFrame, start, stop, window_days: int = 28) -> DataF
     return levels.where("span_start <= span_end")
 
 
+def spans_by_date(spans: DataFrame, first: dt.date, last: dt.date, customers: int) -> DataFrame:
+    """The spans cut and moved so that a task holds a few consecutive dates of ``first..last``, for all or part of the customers.
+
+    Expanded to one row per date, a task has about :data:`ROWS_PER_TASK` rows. Writing them by date gives few
+    files per date, and only spans are shuffled, not the many more rows they stand for.
+    """
+    dates = min(64, max(8, ROWS_PER_TASK // max(customers, 1)))
+    parts = -(-customers * dates // ROWS_PER_TASK) or 1
+    blocks = (last - first).days // dates + 1
+
+    def block(day: str) -> F.Column:
+        return F.floor(F.datediff(day, F.lit(first)) / dates).cast("int")
+
+    begin = F.date_add(F.lit(first), F.col("_block") * dates)
+    task = F.col("_block") * parts + F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")
+    return (spans.withColumn("_block", F.explode(F.sequence(block("span_start"), block("span_end"))))
+            .withColumns({"span_start": F.greatest("span_start", begin), "span_end": F.least("span_end", F.date_add(begin, dates - 1))})
+            .repartitionById(blocks * parts, task).drop("_block"))
+
+
 def state_spans(tx: DataFrame, start, stop,
                 lifecycle: LifecycleThresholds = LifecycleThresholds()) -> DataFrame:
     """``customer_id, state, span_start, span_end``: runs of one state in the history.

@@ -54,7 +54,8 @@ def files_per_date(tx: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
 
 
 def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: str,
-                       resume: bool = False, chunk_days: int | None = None) -> list[dt.date]:
+                       resume: bool = False, chunk_days: int | None = None,
+                       count_once: bool = True) -> list[dt.date]:
     """Write the lifecycle snapshots for cutoffs ``start..stop`` to ``path``.
 
     Each cutoff ``D`` is stored under ``ref_date = D - 1``.  Only the dates in
@@ -62,7 +63,8 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
     one full run.  A date in range that now has no rows is cleared.  With
     ``resume`` the dates already recorded in the ledger are skipped.  Each
     chunk of ``chunk_days`` cutoffs (all of them by default) is one Spark job
-    computing its snapshots together.  Returns the ref dates written.
+    computing its snapshots together.  ``count_once`` may be off if no ``txn_id``
+    repeats in ``tx``, as in the clean table.  Returns the ref dates written.
     """
     cutoffs = date_range(start, stop)
     if resume:
@@ -74,15 +76,15 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
     # Until they are written again, the dates do not count as complete, so a
     # stopped rebuild resumes where it stopped.
     record_dates(spark, path, [d - dt.timedelta(days=1) for d in cutoffs], complete=False)
-    # One pass: customers (to size files per date) and the first active day
+    # One pass: customers (to size write tasks) and the first active day
     # (a ref date before it has no rows and must not keep older ones).
     stats = (usable(tx).where(F.col("created_at") < F.lit(cutoffs[-1]).cast("timestamp_ntz"))
              .agg(F.approx_count_distinct("customer_id").alias("n"),
                   F.min(F.to_date("created_at")).alias("first")).first())
-    files = max(1, -(-(stats["n"] or 0) // ROWS_PER_FILE))
     for run in _contiguous_runs(cutoffs):
         for chunk in _chunks(run, chunk_days):
-            write_partitions(lifecycle_history(tx, chunk[0], chunk[-1]), path, files_per_partition=files)
+            write_partitions(lifecycle_history(tx, chunk[0], chunk[-1], customers=stats["n"] or 0,
+                                               count_once=count_once), path)
             ref_dates = [d - dt.timedelta(days=1) for d in chunk]
             first = stats["first"]
             clear_partitions(spark, path, HISTORY, [d for d in ref_dates if first is None or d < first])
@@ -92,7 +94,7 @@ def backfill_lifecycle(spark: SparkSession, tx: DataFrame, start, stop, path: st
 
 
 def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_path: str,
-                      stop, start=None) -> DataFrame:
+                      stop, start=None, count_once: bool = True) -> DataFrame:
     """Rewrite the history dates that rows ingested since the watermark can change.
 
     A valid row created on day ``X`` changes every snapshot dated ``X`` or
@@ -101,7 +103,7 @@ def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_p
     ``start`` at which the history begins. With ``start``, dates from there on that have never been completed
     are written too, so the history grows with ``stop``. The new watermark, just after the latest
     ``ingested_at`` seen, is stored after the rewrite commits, so a run with
-    nothing new rewrites nothing. Returns ``ref_date, rows`` for the rewritten dates.
+    nothing new rewrites nothing. ``count_once`` is that of :func:`backfill_lifecycle`. Returns ``ref_date, rows`` for the rewritten dates.
     """
     mark = read_watermark(spark, watermark_path)
     new = F.lit(True) if mark is None else F.col("ingested_at") >= F.lit(mark).cast("timestamp_ntz")
@@ -116,7 +118,7 @@ def refresh_late_rows(spark: SparkSession, tx: DataFrame, path: str, watermark_p
         first = max(min(dates), as_date(start) - dt.timedelta(days=1)) if dates else None
     affected = first is not None and first <= last
     if affected:
-        backfill_lifecycle(spark, tx, first + dt.timedelta(days=1), stop, path)
+        backfill_lifecycle(spark, tx, first + dt.timedelta(days=1), stop, path, count_once=count_once)
     if found["top"] is not None:
         store_watermark(spark, watermark_path, found["top"] + dt.timedelta(microseconds=1))
     if not affected:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pulsekit.operators.ingest import ingest_point_txns, landed_rows, merge_new_point_txns, split_clean
-from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.operators.lifecycle import lifecycle_history, spans_by_date
 from pulsekit.plans.backfill import backfill_lifecycle, refresh_late_rows
 from pulsekit.sources.partitioned import committed_dates, store_watermark
 from pulsekit.streaming import transactions as st
@@ -42,6 +42,19 @@ def test_backfill_rerun_and_resume(spark):
     assert len(committed_dates(spark, partial)) == 42
 
 
+def test_history_is_moved_as_spans_and_laid_out_by_date(spark):
+    first, last = dt.date(2025, 1, 1), dt.date(2025, 3, 31)
+    spans = spark.createDataFrame([(f"c{i}", first + dt.timedelta(days=i % 50), last) for i in range(200)],
+                                  "customer_id string, span_start date, span_end date")
+    moved = spans_by_date(spans, first, last, customers=200_000).withColumn("task", F.spark_partition_id())
+    expand = F.explode(F.sequence("span_start", "span_end")).alias("day")
+    assert _same(moved.select("customer_id", expand), spans.select("customer_id", expand))
+    dates = moved.select("task", expand).distinct()
+    assert dates.groupBy("day").count().where("count > 1").count() == 0
+    assert dates.groupBy("task").count().agg(F.max("count")).first()[0] == 10
+    assert moved.count() < 200 * 10  # not one row per customer and date
+
+
 def test_rerun_clears_dates_that_became_empty(spark):
     path = f"{_scratch()}/h"
     early = make_tx(spark, [(1, "a", "2025-09-01 10:00:00", 5), (2, "b", "2025-09-12 10:00:00", 5)])
