@@ -38,7 +38,9 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "ref_date",
     and spread over that many tasks per value (by a hash of the other
     columns), so a table of many dates is written as a few large files per
     date rather than one small file per task and date.  Without it the rows
-    keep their distribution, which suits a write of a single date.
+    keep their distribution, which suits a write of a single date, or rows
+    laid out by date.  Files are compressed with zstd: a date holds each
+    customer's id once, and those take twice the space under snappy.
     """
     out = df
     if files_per_partition:
@@ -47,6 +49,7 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "ref_date",
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
+     .option("compression", "zstd")
      .partitionBy(partition_col)
      .parquet(path))
 

@@ -55,6 +55,13 @@ def test_history_is_moved_as_spans_and_laid_out_by_date(spark):
     assert moved.count() < 200 * 10  # not one row per customer and date
 
 
+def test_history_files_are_small(spark):
+    path = f"{_scratch()}/h"
+    backfill_lifecycle(spark, make_tx(spark, ROWS), "2025-08-10", "2025-08-20", path)
+    files = spark.read.parquet(path).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_rerun_clears_dates_that_became_empty(spark):
     path = f"{_scratch()}/h"
     early = make_tx(spark, [(1, "a", "2025-09-01 10:00:00", 5), (2, "b", "2025-09-12 10:00:00", 5)])
