@@ -109,7 +109,7 @@ def lifecycle_snapshot_stream(stream: DataFrame, clean_path: str, history_path:
         start = min([days[0] + day, *unfinished, *([max(known) + 2 * day] if known else [])])
         start = max(start, first_cutoff or start)
         if start <= last:
-            backfill_lifecycle(spark, landed_rows(spark, clean_path), start, last, history_path)
+            backfill_lifecycle(spark, landed_rows(spark, clean_path), start, last, history_path, count_once=False)
 
     return _run(stream, sink, checkpoint, available_now)
 

@@ -62,6 +62,13 @@ def test_history_files_are_small(spark):
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
+def test_history_of_clean_rows_does_not_shuffle_transactions(spark):
+    tx = make_tx(spark, ROWS)
+    clean = lifecycle_history(tx, "2025-08-10", "2025-09-20", count_once=False)
+    assert "txn_id" not in clean._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert _same(clean, lifecycle_history(tx, "2025-08-10", "2025-09-20"))
+
+
 def test_rerun_clears_dates_that_became_empty(spark):
     path = f"{_scratch()}/h"
     early = make_tx(spark, [(1, "a", "2025-09-01 10:00:00", 5), (2, "b", "2025-09-12 10:00:00", 5)])
