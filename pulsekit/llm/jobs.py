@@ -17,8 +17,19 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a training mix takes from each document, with sources at their target weights."""
-    return mixing.mix_plan(read(spark, data_dir, "documents"), mixing.ramped(SOURCE_WEIGHTS))
+    """Words that a training mix takes from each document, with sources at their target weights, and where they stand in it.
+
+    The texts are mixed in training order, and the words counted there.
+    """
+    # A row is known by its place in the stored table, as ids may repeat.
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "source", "text", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth"))
+    docs = docs.select("doc_id", "source", "text", F.struct("file", "nth").alias("row"))
+    plan = Scratch(spark).save(mixing.mix_plan(docs, mixing.ramped(SOURCE_WEIGHTS), keep=("row",)), "mix-plan")
+    mixed = mixing.places(mixing.mix(docs.select("row", "doc_id", "text"), plan=plan, key="row"), "row")
+    return plan.drop("taken").join(mixed, "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", "copies", F.coalesce("taken", F.lit(0)).alias("taken"), "times",
+        F.coalesce("places", F.array().cast("array<bigint>")).alias("places"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

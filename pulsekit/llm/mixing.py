@@ -67,7 +67,7 @@ def demand_time(part: F.Column) -> F.Column:
 
 
 def mix_plan(docs: DataFrame, schedules: dict | None = None, default: Schedule = ((0.0, 1.0), (1.0, 1.0)),
-             most: float = 3.0) -> DataFrame:
+             most: float = 3.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often, and when, a mix of the corpus' own size takes each document.
 
     ``schedules`` maps a source (or None for documents without one) to its
@@ -76,8 +76,8 @@ def mix_plan(docs: DataFrame, schedules: dict | None = None, default: Schedule =
 
     Returns one row per input row: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` (tokens wanted from the source), ``copies``,
-    ``taken`` (``copies`` times ``size``) and ``times`` (a moment for each
-    copy). Documents are taken whole, in an order fixed by a hash of their id,
+    ``taken`` (``copies`` times ``size``), ``times`` (a moment for each
+    copy) and the columns of ``keep``. Documents are taken whole, in an order fixed by a hash of their id,
     as often as the target asks; one more document per source is added or left
     out where that brings the sum closer. Null and empty texts have size 0 and
     are taken once. Only one row per source comes to the driver.
@@ -85,7 +85,7 @@ def mix_plan(docs: DataFrame, schedules: dict | None = None, default: Schedule =
     scratch = Scratch(docs.sparkSession)
     spread = F.xxhash64("doc_id", "size")
     sized = scratch.save(
-        docs.select("doc_id", "source", word_count("text").alias("size"))
+        docs.select("doc_id", "source", word_count("text").alias("size"), *keep)
         .withColumns({"spread": spread, "part": F.pmod(spread, F.lit(PARTS))}), "document-sizes")
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"))
     sizes = {r.source: r.words for r in parts.groupBy("source").agg(F.sum("words").alias("words")).collect()}
@@ -128,22 +128,36 @@ def mix_plan(docs: DataFrame, schedules: dict | None = None, default: Schedule =
 
     times = F.when(F.col("copies") > 0, F.transform(F.expr("sequence(0L, copies - 1)"), moment)).otherwise(F.array())
     return mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
-                        (F.col("copies") * F.col("size")).alias("taken"), times.alias("times"))
+                        (F.col("copies") * F.col("size")).alias("taken"), times.alias("times"), *keep)
 
 
-def mix(docs: DataFrame, schedules: dict | None = None, most: float = 3.0) -> DataFrame:
+def mix(docs: DataFrame, schedules: dict | None = None, most: float = 3.0, plan: DataFrame | None = None,
+        key: str = "doc_id") -> DataFrame:
     """The documents in training order: each as often as :func:`mix_plan` takes it, range-sorted by moment.
 
-    Columns are those of ``docs``. Rows that share a ``doc_id`` are mixed as
-    that id's rows are.
+    Columns are those of ``docs``. Rows that share a ``key`` are mixed as that
+    key's rows are. A ``plan`` made before must hold the key.
     """
-    plan = mix_plan(docs, schedules, most=most).filter("copies > 0")
-    plan = plan.groupBy("doc_id").agg(F.first("times").alias("_times"))
+    plan = (mix_plan(docs, schedules, most=most) if plan is None else plan).filter("copies > 0")
+    plan = plan.groupBy(key).agg(F.first("times").alias("_times"))
     # The plan grows with the corpus, so it is never broadcast.
-    placed = docs.join(plan.hint("merge"), "doc_id").withColumn("_time", F.explode("_times"))
+    placed = docs.join(plan.hint("merge"), key).withColumn("_time", F.explode("_times"))
     return placed.sort("_time", "doc_id").select(docs.columns)
 
 
+def places(mixed: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` of a :func:`mix`: ``taken``, its words in the mix, and ``places``, the words before each of its copies."""
+    # Only keys and counts are stored; the number of a task and of a row in it tell the order.
+    rows = Scratch(mixed.sparkSession).save(mixed.select(
+        key, word_count("text").alias("words"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")), "mix-order")
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)  # one row per task
+    parts = rows.groupBy("part").agg(F.sum("words").alias("all"))
+    parts = parts.select("part", F.coalesce(F.sum("all").over(before), F.lit(0)).alias("start"))
+    within = F.coalesce(F.sum("words").over(W.partitionBy("part").orderBy("at").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    return (rows.withColumn("within", within).join(F.broadcast(parts), "part").groupBy(key)
+            .agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.col("start") + F.col("within"))).alias("places")))
+
+
 def ramped(weights: list[float]):
     """Schedules for sources in order: the given weights in turn, heavier sources early and lighter ones late.
 

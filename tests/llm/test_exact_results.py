@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pulsekit.llm import (html_text, language_id, line_dedup, lm_scoring, mixing, neighbours, packing, quality_rules, simhash,
+from pulsekit.llm import (html_text, jobs, language_id, line_dedup, lm_scoring, mixing, neighbours, packing, quality_rules, simhash,
                           toxicity)
 
 
@@ -123,6 +123,20 @@ def test_mix_reaches_capped_targets(spark):
     assert times.mean()["a"] < 0.5 < times.mean()["b"]  # the heavy source comes early
 
 
+def test_source_mix_places_every_copy_in_training_order(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i // 2, "w " * rng.randrange(0, 40), rng.choice(["a", "b", "b", None])) for i in range(300)]  # every id twice
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.source_mix(spark, str(tmp_path)).toPandas()
+    assert len(found) == 300 and (found.taken == found.copies * found["size"]).all()
+    copies = sorted((time, place, row.size_) for row in found.rename(columns={"size": "size_"}).itertuples()
+                    for time, place in zip(row.times, row.places, strict=True) if row.size_)
+    at = 0
+    for _, place, size in copies:
+        assert place == at
+        at += size
+
+
 def test_curriculum_inverts_the_integral(spark):
     schedule = [(0.0, 1.0), (0.4, 3.0), (0.4, 0.0), (0.6, 0.0), (1.0, 2.0)]
     table = spark.createDataFrame([(k / 50, mixing.pieces(schedule)) for k in range(51)],
