@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, elapsed_micros, in_window)
-from pulsekit.operators.transactions import UTC_OFFSET, active_days, customer_days, valid_transactions
+    MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, before, elapsed_micros, in_window)
+from pulsekit.operators.transactions import UTC_OFFSET, active_days, customer_days, usable, valid_transactions
 
 
 @dataclass(frozen=True)
@@ -242,9 +242,10 @@ def transaction_features(tx: DataFrame, lines: DataFrame, products: DataFrame, a
 
 
 def _product_days(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
-                  rules: tuple[ProductRule, ...]) -> DataFrame:
+                  rules: tuple[ProductRule, ...], count_once: bool = True) -> DataFrame:
     """Joined product rows and rule matches per (customer_id, day)."""
-    txns = valid_transactions(tx, as_of)
+    txns = valid_transactions(tx, as_of) if count_once else (
+        usable(tx).where(before("created_at", as_of)).select("txn_id", "customer_id", "created_at"))
     catalogue = products.select("product_id", "name", "category")
     joined = (txns.join(lines.select("txn_id", "product_id"), "txn_id", "left")
               .join(catalogue, "product_id", "left"))
@@ -279,14 +280,15 @@ def transaction_features_series(tx: DataFrame, lines: DataFrame, products: DataF
 
 
 def customer_day_table(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
-                       rules: tuple[ProductRule, ...] = DEFAULT_RULES) -> DataFrame:
+                       rules: tuple[ProductRule, ...] = DEFAULT_RULES, count_once: bool = True) -> DataFrame:
     """Customer-days before ``as_of`` with their sums and product-rule matches.
 
     The grain every transaction and lifecycle feature derives from; a job
     that needs several of them can build it once and cut its lineage.
+    ``count_once`` may be off if no ``txn_id`` repeats, as in the clean table.
     """
-    return (customer_days(tx, as_of)
-            .join(_product_days(tx, lines, products, as_of, rules), ["customer_id", "day"], "left"))
+    return (customer_days(tx, as_of, count_once=count_once)
+            .join(_product_days(tx, lines, products, as_of, rules, count_once), ["customer_id", "day"], "left"))
 
 
 def features_from_days(table: DataFrame, cutoffs: list,

@@ -42,10 +42,11 @@ def refresh_engagement(spark: SparkSession, data_dir: str, destination: str, as_
     merge_new_point_txns(spark, arrived, at["clean_point_txns"], at["quarantine"], f"{at['watermarks']}/clean")
 
     clean = landed_rows(spark, at["clean_point_txns"]).where(before("ingested_at", as_of))
-    refresh_late_rows(spark, clean, at["lifecycle_history"], f"{at['watermarks']}/history", as_of, start)
+    refresh_late_rows(spark, clean, at["lifecycle_history"], f"{at['watermarks']}/history", as_of, start, False)
 
     shared_dir(spark)
-    days = tf.customer_day_table(clean, load(spark, data_dir, "txn_products"), load(spark, data_dir, "products"), as_of).checkpoint()
+    days = tf.customer_day_table(clean, load(spark, data_dir, "txn_products"), load(spark, data_dir, "products"), as_of,
+                                 count_once=False).checkpoint()
     history = spark.read.parquet(at["lifecycle_history"])
     shares = span_state_shares(spans_from_days(days, start, as_of), as_of)
     features = {

@@ -15,6 +15,7 @@ from pulsekit.operators.lifecycle import lifecycle_history
 from pulsekit.operators.lifecycle_features import lifecycle_features
 from pulsekit.plans.common import load
 from pulsekit.plans.nightly import TABLES, refresh_engagement, stored_rows
+from tests.conftest import make_table, make_tx
 
 START, NIGHTS = dt.date(2025, 9, 1), [dt.date(2025, 10, 1), dt.date(2025, 10, 2)]
 
@@ -96,3 +97,12 @@ def test_stopped_run_is_finished_by_the_next(spark, stored, tmp_path, monkeypatc
     refresh_engagement(spark, data, str(tmp_path), NIGHTS[1], START)
     for name in ("clean_point_txns", "lifecycle_history"):
         assert same(spark.read.parquet(f"{path}/{name}").drop("batch_id"), spark.read.parquet(f"{tmp_path}/{name}").drop("batch_id"))
+
+
+def test_customer_days_of_clean_rows_need_no_removal_of_repeats(spark):
+    tx = make_tx(spark, [(1, "a", "2025-09-02 10:00:00", 5), (2, "a", "2025-09-02 11:00:00", -3),
+                         (3, "b", "2025-09-03 10:00:00", 7), (4, "b", "2025-10-01 00:00:00", 9)])
+    lines = make_table(spark, "txn_products", [])
+    products = make_table(spark, "products", [])
+    whole, clean = (tf.customer_day_table(tx, lines, products, "2025-10-01", count_once=once) for once in (True, False))
+    assert clean.exceptAll(whole).count() == 0 and clean.count() == whole.count() == 2
