@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pulsekit.operators import clustering
@@ -91,6 +93,29 @@ def test_kmeans_cost_close_to_best_of_ten(spark, sf001):
     assert cost <= best * 1.10 + 1e-12
 
 
+def test_kmeans_needs_few_jobs_for_many_points(spark):
+    # Two smooth hills: late rounds move the centres by very little, and there are many of them.
+    rng = np.random.default_rng(1)
+    points = np.abs(np.concatenate([rng.normal(0.3, 0.2, (9000, 2)), rng.exponential(0.2, (9000, 2))]))
+    df = spark.createDataFrame(pd.DataFrame(points, columns=["frequency_scaled", "value_scaled"]))
+    spark.sparkContext.setJobGroup("kmeans", "fit")
+    try:
+        centres = clustering.fit_centres(df, ("frequency_scaled", "value_scaled"), n_init=2)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    nearest = ((points[:, None] - np.array(centres)) ** 2).sum(2).argmin(1)
+    means = [points[nearest == i].mean(0) for i in range(5)]
+    assert np.allclose(means, centres, atol=1e-12)
+    assert jobs < 70
+
+
+def test_kmeans_stops_after_the_given_rounds(spark):
+    df = spark.createDataFrame([(float(i * i), 0.0) for i in range(60)], "x double, y double")
+    once, settled = (clustering.fit_centres(df, ("x", "y"), max_iter=n, n_init=1) for n in (1, 1000))
+    assert len(once) == len(settled) == 5 and once != settled
+
+
 def test_clusters_of_separate_groups_have_the_groups_sizes(spark):
     from pulsekit.operators.clustering import kmeans_clusters
     from pulsekit.operators.segments import cluster_sizes, crosstab_counts
