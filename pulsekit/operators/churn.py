@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsekit.functions.rules import STATE_SHARES, ZUMBI
@@ -26,40 +26,53 @@ HORIZON = 28
 
 
 def lifecycle_features_series(spans: DataFrame, frequency: DataFrame, cutoffs: list, horizon: int = HORIZON) -> DataFrame:
-    """Lifecycle features and ``churned`` per customer for many cutoffs in one job.
+    """Lifecycle features and ``churned`` per customer seen before each of many cutoffs, in one job.
 
-    ``spans`` comes from :func:`pulsekit.operators.lifecycle.state_spans` and must reach ``horizon`` days past a
-    cutoff for its label to be whole; ``frequency`` has ``ref_date, customer_id, frequency``.
+    ``spans`` comes from :func:`pulsekit.operators.lifecycle.state_spans`. It must reach the day before the last cutoff, and
+    ``horizon`` days past a cutoff for its label to be whole; ``frequency`` has ``ref_date, customer_id, frequency``.
     The feature columns equal those of :func:`pulsekit.operators.lifecycle_features.lifecycle_features`.
+
+    A span is sent only to the cutoffs near it: each counts the days since the cutoff before, and a running sum over a
+    customer's cutoffs gives the days of its whole past.
     """
-    cutoff, start, end = F.col("cutoff"), F.col("span_start"), F.col("span_end")
-    reached = F.filter(F.array(*[F.lit(as_date(c)) for c in cutoffs]), lambda c: F.date_add(c, horizon) > start)
-    past = F.greatest(F.datediff(F.least(end, F.date_sub(cutoff, 1)), start) + 1, F.lit(0))
+    cutoffs = sorted({as_date(c) for c in cutoffs})
+    cutoff, since, start, end = F.col("cutoff"), F.col("since"), F.col("span_start"), F.col("span_end")
+    # States are numbered, since texts would make Spark sort all rows to aggregate them.
+    labels = F.array(*[F.lit(label) for _, label in STATE_SHARES])
+    code = {label: i for i, (_, label) in enumerate(STATE_SHARES, 1)}
+    steps = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(before).cast("date").alias("since"))
+                      for before, c in zip([None, *cutoffs], cutoffs)])
+    near = F.filter(steps, lambda x: (F.date_add(x.cutoff, horizon) > start)
+                    & F.coalesce(end >= F.least(x.since, F.date_sub(x.cutoff, 29)), F.lit(True)))
+    days = F.greatest(F.datediff(F.least(end, F.date_sub(cutoff, 1)), F.greatest(start, since)) + 1, F.lit(0))
 
     def state_on(days_before: int) -> Column:
-        return F.max(F.when(F.date_sub(cutoff, days_before).between(start, end), F.col("state")))
-
-    found = (spans.withColumn("cutoff", F.explode(reached)).groupBy("customer_id", "cutoff").agg(
-        state_on(1).alias("state"), state_on(29).alias("state_d28"),
-        *[(F.sum(F.when(F.col("state") == label, past).otherwise(0)) / F.nullif(F.sum(past), F.lit(0)))
-          .alias(f"share_{name}") for name, label in STATE_SHARES],
-        F.max(F.coalesce((F.col("state") == ZUMBI) & (end >= cutoff), F.lit(False))).alias("churned")))
-    # A frequency exists only for customers seen before the cutoff, so the inner join drops later ones.
-    rows = found.withColumn("ref_date", F.date_sub("cutoff", 1)).drop("cutoff").join(frequency, ["ref_date", "customer_id"])
+        return F.max(F.when(F.date_sub(cutoff, days_before).between(start, end), F.col("code")))
+
+    found = (spans.select("customer_id", F.array_position(labels, F.col("state")).cast("int").alias("code"), "span_start", "span_end",
+                          F.explode(near).alias("step")).select("*", "step.*").groupBy("customer_id", "cutoff").agg(
+        state_on(1).alias("now"), state_on(29).alias("d28"), F.sum(days).alias("days"),
+        *[F.sum(F.when(F.col("code") == code[label], days).otherwise(0)).alias(f"days_{name}") for name, label in STATE_SHARES],
+        F.max(F.coalesce((F.col("code") == code[ZUMBI]) & (end >= cutoff), F.lit(False))).alias("churned")))
+    upto = Window.partitionBy("customer_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)
+    past = F.sum("days").over(upto)
+    found = found.select(
+        F.date_sub("cutoff", 1).alias("ref_date"), "customer_id", F.try_element_at(labels, F.col("now")).alias("state"),
+        F.try_element_at(labels, F.col("d28")).alias("state_d28"),
+        *[(F.sum(f"days_{name}").over(upto) / F.nullif(past, F.lit(0))).alias(f"share_{name}") for name, _ in STATE_SHARES],
+        "churned", past.alias("past")).where("past > 0").drop("past")
+    rows = found.join(frequency, ["ref_date", "customer_id"], "left")
     peers = rows.where("state is not null").groupBy("ref_date", "state").agg(F.avg("frequency").alias("peer_frequency"))
     # One row per cutoff and state label, so the broadcast is bounded.
     return rows.join(F.broadcast(peers), ["ref_date", "state"], "left").withColumn(
         "peer_ratio", F.try_divide(F.col("frequency").cast("double"), F.col("peer_frequency")))
 
 
-def labelled_features(transactions: DataFrame, spans: DataFrame, cutoffs: list, horizon: int = HORIZON) -> DataFrame:
+def labelled_features(transactions: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """Transaction and lifecycle features with ``churned``, for customers not churned at each cutoff.
 
-    ``transactions`` holds the transaction features of the same cutoffs.
+    ``transactions`` holds the transaction features and ``lifecycle`` the :func:`lifecycle_features_series` of the same cutoffs.
     """
-    active = F.col("active_days_d28")
-    frequency = transactions.select("ref_date", "customer_id", F.when(active > 0, active).alias("frequency"))
-    lifecycle = lifecycle_features_series(spans, frequency, cutoffs, horizon)
     return (transactions.join(lifecycle, ["ref_date", "customer_id"])
             .where(F.col("state").isNull() | (F.col("state") != ZUMBI)))
 

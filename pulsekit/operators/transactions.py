@@ -95,10 +95,17 @@ def customer_days(tx: DataFrame, as_of: dt.date | str | None = None,
     With ``count_once`` off, repeats of a ``txn_id`` are not removed first, which saves a
     shuffle of all transactions; use it when only days and times are read.
     """
-    if count_once:
-        rows = valid_transactions(tx, as_of)
-    else:
-        rows = usable(tx) if as_of is None else usable(tx).where(before("created_at", as_of))
+    return summarise_days(valid_transactions(tx, as_of) if count_once else repeated_transactions(tx, as_of), utc_offset)
+
+
+def repeated_transactions(tx: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+    """:func:`valid_transactions` with the repeats of a ``txn_id`` left in, which needs no shuffle."""
+    rows = usable(tx)
+    return (rows if as_of is None else rows.where(before("created_at", as_of))).select(*CORE_COLUMNS)
+
+
+def summarise_days(rows: DataFrame, utc_offset: int = UTC_OFFSET, more: tuple[F.Column, ...] = ()) -> DataFrame:
+    """The columns of :func:`customer_days` from rows of one transaction each, followed by the aggregates in ``more``."""
     points = F.col("points")
     summary = (
         rows.groupBy("customer_id", F.to_date("created_at").alias("day"))
@@ -110,6 +117,7 @@ def customer_days(tx: DataFrame, as_of: dt.date | str | None = None,
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
             *_daypart_counts(F.hour("created_at"), utc_offset),
+            *more,
         )
     )
     return summary.withColumn("span_micros", elapsed_micros("last_at", "first_at"))

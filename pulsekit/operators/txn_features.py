@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from pulsekit.functions.time import (
     MICROS_PER_DAY, MICROS_PER_HOUR, WINDOWS, as_date, before, elapsed_micros, in_window)
-from pulsekit.operators.transactions import UTC_OFFSET, active_days, customer_days, usable, valid_transactions
+from pulsekit.operators.transactions import (
+    UTC_OFFSET, active_days, customer_days, repeated_transactions, summarise_days, valid_transactions)
 
 
 @dataclass(frozen=True)
@@ -241,17 +242,13 @@ def transaction_features(tx: DataFrame, lines: DataFrame, products: DataFrame, a
             .select(F.lit(as_of - dt.timedelta(days=1)).alias("ref_date"), "*"))
 
 
-def _product_days(tx: DataFrame, lines: DataFrame, products: DataFrame, as_of,
-                  rules: tuple[ProductRule, ...], count_once: bool = True) -> DataFrame:
-    """Joined product rows and rule matches per (customer_id, day)."""
-    txns = valid_transactions(tx, as_of) if count_once else (
-        usable(tx).where(before("created_at", as_of)).select("txn_id", "customer_id", "created_at"))
+def _products_by_transaction(lines: DataFrame, products: DataFrame, rules: tuple[ProductRule, ...]) -> DataFrame:
+    """Joined product rows and rule matches per ``txn_id`` with lines."""
     catalogue = products.select("product_id", "name", "category")
-    joined = (txns.join(lines.select("txn_id", "product_id"), "txn_id", "left")
-              .join(catalogue, "product_id", "left"))
-    return (joined.groupBy("customer_id", F.to_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count(F.when(F.col(r.field) == F.lit(r.value), 1)).alias(f"_n_{r.name}") for r in rules]))
+    joined = lines.select("txn_id", "product_id").repartition("txn_id").join(catalogue, "product_id", "left")
+    return joined.groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.when(F.col(r.field) == F.lit(r.value), 1)).alias(f"_n_{r.name}") for r in rules])
 
 
 _WINDOWED = [w for w, n in WINDOWS.items() if n is not None]
@@ -287,8 +284,24 @@ def customer_day_table(tx: DataFrame, lines: DataFrame, products: DataFrame, as_
     that needs several of them can build it once and cut its lineage.
     ``count_once`` may be off if no ``txn_id`` repeats, as in the clean table.
     """
-    return (customer_days(tx, as_of, count_once=count_once)
-            .join(_product_days(tx, lines, products, as_of, rules, count_once), ["customer_id", "day"], "left"))
+    rows = valid_transactions(tx, as_of) if count_once else repeated_transactions(tx, as_of)
+    # Lines are counted per transaction first, so the join repeats none and one aggregate gives sums and matches.
+    found = rows.join(_products_by_transaction(lines, products, rules), "txn_id", "left")
+    return summarise_days(found, more=(
+        F.sum(F.coalesce("_rows", F.lit(1))).alias("_rows"),  # a transaction without lines is one row without a product
+        *[F.sum(F.coalesce(f"_n_{r.name}", F.lit(0))).alias(f"_n_{r.name}") for r in rules]))
+
+
+def active_days_series(table: DataFrame, cutoffs: list, window_days: int = 28) -> DataFrame:
+    """``ref_date, customer_id, frequency``: active days in the window before each cutoff, for customers with any.
+
+    ``table`` has one row per ``customer_id`` and ``day``. Much less work than :func:`features_from_days`, whose
+    ``active_days_d28`` it equals.
+    """
+    day = F.col("day")
+    near = F.filter(F.array(*[F.lit(as_date(c)) for c in cutoffs]), lambda c: (c > day) & (c <= F.date_add(day, window_days)))
+    return (table.select("customer_id", F.explode(near).alias("cutoff")).groupBy("customer_id", "cutoff")
+            .agg(F.count(F.lit(1)).alias("frequency")).select(F.date_sub("cutoff", 1).alias("ref_date"), "customer_id", "frequency"))
 
 
 def features_from_days(table: DataFrame, cutoffs: list,

@@ -41,8 +41,9 @@ def churn_model(spark: SparkSession, data_dir: str, path: str) -> tuple[Pipeline
     after = AS_OF + dt.timedelta(days=churn.HORIZON)
     days = _customer_days(spark, data_dir, after)
     cutoffs = past + [AS_OF]
-    churn.labelled_features(tf.features_from_days(days, cutoffs), spans_from_days(days, HISTORY_START, after),
-                            cutoffs).write.parquet(f"{path}/features")
+    lifecycle = churn.lifecycle_features_series(
+        spans_from_days(days, HISTORY_START, after), tf.active_days_series(days, cutoffs), cutoffs)
+    churn.labelled_features(tf.features_from_days(days, cutoffs), lifecycle).write.parquet(f"{path}/features")
     rows = spark.read.parquet(f"{path}/features")
     known = rows.where(F.col("ref_date") <= F.lit(AS_OF - dt.timedelta(days=churn.HORIZON + 1)))
     churn.held_out_quality(known, past[-1] - dt.timedelta(days=1), f"{path}/trial_model").write.parquet(f"{path}/quality")
@@ -70,9 +71,8 @@ def labelled_feature_history(spark: SparkSession, data_dir: str, path: str | Non
     cutoffs = month_starts(HISTORY_START, HISTORY_STOP)
     days = _customer_days(spark, data_dir, HISTORY_STOP)
     transactions = tf.features_from_days(days, cutoffs)
-    active = F.col("active_days_d28")
-    frequency = transactions.select("ref_date", "customer_id", F.when(active > 0, active).alias("frequency"))
-    lifecycle = churn.lifecycle_features_series(spans_from_days(days, HISTORY_START, HISTORY_STOP), frequency, cutoffs)
+    lifecycle = churn.lifecycle_features_series(
+        spans_from_days(days, HISTORY_START, HISTORY_STOP), tf.active_days_series(days, cutoffs), cutoffs)
     education = education_features_series(**education_tables(spark, data_dir), cutoffs=cutoffs)
     churned = churn.known_outcomes(F.col("churned"), F.date_add("ref_date", 1), HISTORY_STOP - dt.timedelta(days=1))
     store = customer_feature_store(transactions, lifecycle, education).drop("linked_users").withColumn("churned", churned)

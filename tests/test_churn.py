@@ -9,12 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from pulsekit.functions.rules import ZUMBI
+from pulsekit.functions.rules import STATE_SHARES, ZUMBI
 from pulsekit.operators import churn
-from pulsekit.operators.lifecycle import lifecycle_history
+from pulsekit.operators import txn_features as tf
+from pulsekit.operators.lifecycle import lifecycle_history, spans_from_days
 from pulsekit.plans import churn as jobs
 from pulsekit.plans.churn import churn_risk_scores
 from pulsekit.plans.common import AS_OF, lifecycle_features_at, load
+from tests.conftest import make_table, make_tx
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +103,25 @@ def test_labelled_history_and_reports(spark, sf001, scored, monkeypatch):
     assert drivers.separation["active_days_d28"] < 0.4
     moved = jobs.feature_drift_report(spark, sf001).toPandas()
     assert len(moved) == 3 * 96 and moved.drift.dropna().between(0, 1).all()
+
+
+def test_series_counts_the_whole_past_at_uneven_cutoffs_without_sorting(spark):
+    seen = {"a": range(0, 120, 3), "b": [0, 1, 40, 41, 100], "c": [70], "d": [20, 48, 49, 77, 110]}
+    first = dt.date(2025, 1, 10)
+    rows = [(10 * n + i, c, f"{first + dt.timedelta(days=day)} 12:00:00", 5) for n, c in enumerate(seen, 10) for i, day in enumerate(seen[c], 900 * n)]
+    tx, cutoffs = make_tx(spark, rows), [dt.date(2025, 2, 1), dt.date(2025, 2, 5), dt.date(2025, 3, 1), dt.date(2025, 5, 20)]
+    days = tf.customer_day_table(tx, make_table(spark, "txn_products", []), make_table(spark, "products", []), "2025-07-01")
+    series = churn.lifecycle_features_series(spans_from_days(days, "2025-01-01", "2025-07-01"), tf.active_days_series(days, cutoffs), cutoffs)
+    assert "SortAggregate" not in series._jdf.queryExecution().executedPlan().toString()
+    got = {(r.ref_date, r.customer_id): r for r in series.collect()}
+    history = lifecycle_history(tx, "2025-01-01", "2025-07-01").collect()
+    state = {(r.ref_date, r.customer_id): r for r in history}
+    assert set(got) == {k for k in state if k[0] + dt.timedelta(days=1) in cutoffs}
+    for (day, customer), r in got.items():
+        past = [h.state for h in history if h.customer_id == customer and h.ref_date <= day]
+        after = [state[day + dt.timedelta(days=i), customer].state for i in range(1, 29)]
+        before = state.get((day - dt.timedelta(days=28), customer))
+        assert (r.state, r.frequency, r.churned) == (state[day, customer].state, state[day, customer].frequency, ZUMBI in after)
+        assert r.state_d28 == (before and before.state)
+        for name, label in STATE_SHARES:
+            assert r[f"share_{name}"] == pytest.approx(past.count(label) / len(past))
